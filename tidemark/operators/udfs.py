@@ -148,18 +148,29 @@ def keyed_process(
     process: Callable[[tuple, pd.DataFrame, dict], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
-    """Run ``process(key, rows, state)`` over each key's rows sorted by
-    ``order_col``; ``state`` is a dict the function may keep values and timers
-    in. For a stream, :func:`tidemark.streaming.keyed.keyed_process_stream` runs
-    the same function with checkpointed state across micro-batches."""
+    """Run ``process(key, rows, state)`` over each key's rows in ``order_col``
+    order; ``state`` is a per-key dict that survives from one call to the next.
+
+    Rows are hash-partitioned by key and sorted within partitions, then streamed
+    through in Arrow batches, so a key's rows are never gathered in memory at
+    once: only the key's state is kept. Logic that is sequential per key runs
+    its key in one task by nature; associative logic belongs in :func:`fold` or
+    the prefix scans. On a stream, the same function runs with checkpointed
+    state through ``transformWithStateInPandas``.
+    """
     key_list = list(keys)
+    laid_out = df.repartition(*key_list).sortWithinPartitions(*key_list, order_col)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col, kind="stable")
-        key = tuple(pdf[k].iloc[0] for k in key_list)
-        return process(key, pdf, {})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict[tuple, dict] = {}
+        for pdf in batches:
+            for key, part in pdf.groupby(key_list, sort=False, dropna=False):
+                key = key if isinstance(key, tuple) else (key,)
+                out = process(key, part, states.setdefault(key, {}))
+                if out is not None and len(out):
+                    yield out
 
-    return df.groupBy(*key_list).applyInPandas(run, schema=schema)
+    return laid_out.mapInPandas(run, schema=schema)
 
 
 def co_process(

@@ -59,6 +59,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_stream_path(data_dir: str, name: str) -> str:
+    """A file-stream path for one table file of ``data_dir``.
+
+    File streams read folders or glob patterns, not single files; the pattern
+    ``name[x].parquet`` matches exactly the table's own file.
+    """
+    return os.path.join(data_dir, f"{name[:-1]}[{name[-1]}].parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the data folder as a batch DataFrame."""
     return spark.read.parquet(table_path(data_dir, name))

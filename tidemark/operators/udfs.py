@@ -116,29 +116,58 @@ def fold(
     return partials.groupBy(*key_list).applyInPandas(combine, schema=schema)
 
 
+def _frame(results: list) -> pd.DataFrame:
+    """One DataFrame from per-group results given as DataFrames or row dicts."""
+    if all(isinstance(r, dict) for r in results):
+        return pd.DataFrame(results)
+    return pd.concat([pd.DataFrame([r]) if isinstance(r, dict) else r for r in results], ignore_index=True)
+
+
 def apply_to_windows(
     df: DataFrame,
     keys: Sequence[str],
     time_col: str,
     size: str,
-    fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame | dict],
     schema: str,
     slide: str | None = None,
 ) -> DataFrame:
     """Call ``fn(key, start, end, rows)`` once per key and window (no keys: one
-    global window per time bucket). The window's rows are one group, which is
-    what a function over a whole window needs."""
+    global window per time bucket). ``fn`` returns a DataFrame, or a dict for
+    one output row.
+
+    Rows are hash-partitioned by (key, window) and sorted, then streamed through
+    in Arrow batches; a window's rows are handed to ``fn`` together (what a
+    function over a whole window needs), and only one window is held at a time.
+    Many small windows cost one Python call each, not one task round trip each.
+    """
     w = F.window(F.col(time_col), size, slide) if slide else F.window(F.col(time_col), size)
     framed = df.withColumn("_w", w).withColumns(
         {"_ws": F.col("_w.start"), "_we": F.col("_w.end")}
     ).drop("_w")
+    group = [*keys, "_ws", "_we"]
+    laid_out = framed.repartition(*group).sortWithinPartitions(*group)
     key_list = list(keys)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = tuple(pdf[k].iloc[0] for k in key_list)
-        return fn(key, pdf["_ws"].iloc[0], pdf["_we"].iloc[0], pdf.drop(columns=["_ws", "_we"]))
+    def call(rows: pd.DataFrame) -> pd.DataFrame:
+        key = tuple(rows[k].iloc[0] for k in key_list)
+        return fn(key, rows["_ws"].iloc[0], rows["_we"].iloc[0], rows.drop(columns=["_ws", "_we"]))
 
-    return framed.groupBy(*key_list, "_ws", "_we").applyInPandas(run, schema=schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: pd.DataFrame | None = None
+        for pdf in batches:
+            if pending is not None:
+                pdf = pd.concat([pending, pdf], ignore_index=True)
+            ids = pdf.groupby(group, sort=False, dropna=False).ngroup()
+            last = ids.iloc[-1]
+            done, pending = pdf[ids != last], pdf[ids == last]
+            outs = [call(part) for _, part in done.groupby(group, sort=False, dropna=False)]
+            if outs:
+                yield _frame(outs)
+        if pending is not None and len(pending):
+            yield _frame([call(pending)])
+
+    return laid_out.mapInPandas(run, schema=schema)
 
 
 def keyed_process(

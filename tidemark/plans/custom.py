@@ -104,19 +104,17 @@ def stats_finish(acc: LevelStats) -> dict:
     }
 
 
-def window_summary(key: tuple, start, end, rows: pd.DataFrame) -> pd.DataFrame:
+def window_summary(key: tuple, start, end, rows: pd.DataFrame) -> dict:
     """Per window: row count, level range (max - min) and the first seq."""
     vc = rows["vc"]
-    return pd.DataFrame(
-        {
-            "sensor_id": [key[0]],
-            "window_start": [start],
-            "window_end": [end],
-            "n": [len(rows)],
-            "vc_range": [int(vc.max() - vc.min())],
-            "first_seq": [int(rows["seq"].min())],
-        }
-    )
+    return {
+        "sensor_id": key[0],
+        "window_start": start,
+        "window_end": end,
+        "n": len(rows),
+        "vc_range": int(vc.max() - vc.min()),
+        "first_seq": int(rows["seq"].min()),
+    }
 
 
 def jump_process(key: tuple, rows: pd.DataFrame, state: dict) -> pd.DataFrame:

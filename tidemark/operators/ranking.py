@@ -50,33 +50,37 @@ def window_top_n(
     )
 
 
-def _misra_gries_trim(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest, drop <= 0."""
-    if len(counts) <= k:
+def _misra_gries_trim(counts: pd.DataFrame, group: list[str], k: int) -> pd.DataFrame:
+    """Keep at most ``k`` counters per group: subtract each group's (k+1)-th
+    largest counter from all of its counters and drop those left at or below 0."""
+    counts = counts.sort_values([*group, "_c"], ascending=[True] * len(group) + [False])
+    rank = counts.groupby(group, sort=False).cumcount()
+    cut = counts.loc[rank == k, [*group, "_c"]].rename(columns={"_c": "_cut"})
+    if cut.empty:
         return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
+    counts = counts.merge(cut, on=group, how="left")
+    counts["_c"] = counts["_c"] - counts["_cut"].fillna(0).astype("int64")
+    return counts.loc[counts["_c"] > 0].drop(columns="_cut")
 
 
 def _summaries(window_cols: Sequence[str], value_col: str, k: int):
+    group = list(window_cols)
+    keys = [*group, value_col]
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict[tuple, pd.Series] = {}
+        state = pd.DataFrame({c: pd.Series(dtype="int64") for c in [*keys, "_c"]})
+        limit = 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            grouped = pdf.groupby(list(window_cols) + [value_col], sort=False).size()
-            for wkey, part in grouped.groupby(level=list(range(len(window_cols))), sort=False):
-                wkey = wkey if isinstance(wkey, tuple) else (wkey,)
-                part = part.droplevel(list(range(len(window_cols))))
-                current = state.get(wkey)
-                merged = part if current is None else current.add(part, fill_value=0)
-                state[wkey] = _misra_gries_trim(merged, k)
-        rows = []
-        for wkey, counters in state.items():
-            for value, c in counters.items():
-                rows.append((*wkey, value, int(c)))
-        yield pd.DataFrame(rows, columns=[*window_cols, value_col, "_c"])
+            counted = pdf.groupby(keys, sort=False).size().rename("_c").reset_index()
+            state = pd.concat([state, counted], ignore_index=True).groupby(keys, sort=False)["_c"].sum().reset_index()
+            # trim once the summary outgrows k counters per window by a margin,
+            # so memory stays bounded by the counters plus one batch
+            limit = max(limit, 4 * k * state[group].drop_duplicates().shape[0])
+            if len(state) > limit:
+                state = _misra_gries_trim(state, group, k)
+        yield _misra_gries_trim(state, group, k)[[*keys, "_c"]]
 
     return summarize
 

@@ -9,6 +9,7 @@ from tidemark.operators.joins import history_join as join_all
 from tidemark.operators.joins import interval_join as join_interval
 from tidemark.operators.joins import joint_watermark
 from tidemark.operators.joins import window_join as join_window
+from tidemark.operators.scan import cut_lineage
 from tidemark.plans.common import (
     VALID_PUMP_LINES_SQL,
     gauge_key_times,
@@ -79,7 +80,8 @@ def interval_join_late(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     marked = joint_watermark(merged, "side", "ts", ["landed_us", "side_rank", "line_id"], DELAY_S)
     late = F.col("wm_s").isNotNull() & (F.col("ts") < F.col("wm_s"))
-    marked = marked.withColumn("late", late)
+    # three outputs read the marked rows: materialise them once
+    marked = cut_lineage(marked.withColumn("late", late))
     on_left = marked.where((F.col("side") == "left") & ~F.col("late")).select(
         "sensor_id", F.col("line_id").alias("left_line_id"), F.col("ts").alias("left_ts")
     )

@@ -13,6 +13,7 @@ otherwise rejected lines are kept for the quarantine output.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -78,9 +79,18 @@ def parse_lines(
     Typed fields are null on invalid lines. ``keep`` lists input columns to carry.
     """
     value = F.col(value_col)
+    last = max(pos for _, pos, _ in rule.fields)
+    kinds = {pos: kind for _, pos, kind in rule.fields}
     if rule.whole:
         parts = F.array(value)
         n_fields = F.lit(1)
+    elif kinds.get(rule.min_fields, "string") != "string" and last <= rule.min_fields:
+        # The last required field is a number, which is never empty when valid,
+        # so no required field can be a dropped trailing one: splitting at the
+        # first separators only gives the same fields, without scanning or
+        # splitting the rest of a (possibly very long) line.
+        parts = F.split(value, re.escape(rule.sep), last + 1)
+        n_fields = F.size(parts)
     else:
         parts = split_fields(value, rule.sep)
         n_fields = F.size(parts)

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.common import VALID_GAUGE_LINES_SQL
+from tidemark.plans.common import VALID_GAUGE_LINES_SQL, VALID_PUMP_LINES_SQL
 from tidemark.plans.words import WORD_COUNT_SQL
 from tidemark.session import run_folder
 from tidemark.sources.tables import rate_micro_batch_source, read_table, table_stream_path
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, watermarked
 
 
 def land_gauge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,24 @@ def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.alert_tables(spark, paths)
 
 
+def window_top_n_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two most frequent levels per sliding window from the streamed gauge lines,
+    with lines dropped per window by the watermark (3 s delay) they met."""
+    paths = jobs.StreamPaths(run_folder(spark, "top-levels"))
+    watermarked.top_levels_stream(spark, table_stream_path(data_dir, "gauge_lines"), paths)
+    return watermarked.top_levels_final(spark, paths)
+
+
+def window_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed gauge and pump lines joined per gauge and 10 s window, rows behind
+    the joint watermark dropped."""
+    paths = jobs.StreamPaths(run_folder(spark, "window-join"))
+    watermarked.window_join_stream(
+        spark, table_stream_path(data_dir, "gauge_lines"), table_stream_path(data_dir, "pump_lines"), paths
+    )
+    return watermarked.window_join_pairs(spark, paths)
+
+
 def rate_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """A numbered, labelled stream with one row per gauge reading per batch,
     collected after a fixed number of micro-batches (a repeatable rate source)."""
@@ -85,3 +103,32 @@ ALERT_STREAM_SQL = f"""
     UNION ALL
     SELECT 'warning', line_id, sensor_id, vc, NULL FROM v WHERE vc > 10
 """
+
+WINDOW_TOP_N_STREAM_SQL = f"""
+    WITH v AS (SELECT *, max(ts) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm
+               FROM ({VALID_GAUGE_LINES_SQL})),
+    w AS (SELECT v.*, s.ws FROM v, LATERAL (SELECT unnest([ts - (ts % 5 + 5) % 5, ts - (ts % 5 + 5) % 5 - 5]) AS ws) s),
+    c AS (SELECT ws, vc, count(*) AS n FROM w WHERE wm IS NULL OR wm < ws + 10 GROUP BY ws, vc)
+    SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 10) AS window_end, CAST(rank AS INTEGER) AS rank, vc, n
+    FROM (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY n DESC, vc ASC) AS rank FROM c)
+    WHERE rank <= 2
+"""
+
+WINDOW_JOIN_STREAM_SQL = f"""
+    WITH l AS (
+      SELECT line_id, f[1] AS sensor_id, CAST(f[2] AS INTEGER) AS ts, landed_at
+      FROM (SELECT line_id, landed_at, value, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM gauge_lines)
+      WHERE len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL),
+    r AS ({VALID_PUMP_LINES_SQL}),
+    m AS (SELECT 0 AS side, line_id, sensor_id, ts, NULL::INTEGER AS n, landed_at FROM l
+          UNION ALL SELECT 1, line_id, sensor_id, ts, n, landed_at FROM r),
+    w AS (SELECT *,
+            max(CASE WHEN side = 0 THEN ts END) OVER o AS wa,
+            max(CASE WHEN side = 1 THEN ts END) OVER o AS wb,
+            ts - (ts % 10 + 10) % 10 AS ws
+          FROM m WINDOW o AS (ORDER BY landed_at, side, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+    k AS (SELECT * FROM w WHERE wa IS NULL OR wb IS NULL OR least(wa, wb) < ws + 10)
+    SELECT a.sensor_id, to_timestamp(a.ws) AS window_start, a.line_id AS left_line_id, a.ts AS left_ts,
+           b.line_id AS right_line_id, b.ts AS right_ts, b.n
+    FROM k a JOIN k b ON a.side = 0 AND b.side = 1 AND a.sensor_id = b.sensor_id AND a.ws = b.ws
+"""

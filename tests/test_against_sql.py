@@ -72,6 +72,8 @@ CASES = [
     (streams.word_count_stream, streams.WORD_COUNT_STREAM_SQL),
     (streams.rolling_sum_table, streams.ROLLING_SUM_TABLE_SQL),
     (streams.alert_stream, streams.ALERT_STREAM_SQL),
+    (streams.window_top_n_stream, streams.WINDOW_TOP_N_STREAM_SQL),
+    (streams.window_join_stream, streams.WINDOW_JOIN_STREAM_SQL),
     (custom.custom_scalar_map, custom.CUSTOM_SCALAR_MAP_SQL),
     (custom.custom_row_expand, routing.CONDITIONAL_EXPAND_SQL),
     (custom.custom_fold, custom.CUSTOM_FOLD_SQL),

@@ -8,14 +8,15 @@ import tempfile
 from pyspark.sql import functions as F
 
 from oracle import compare
-from tidemark.plans import ingest, words
-from tidemark.streaming import jobs
+from tidemark.plans import ingest, streams, words
+from tidemark.streaming import jobs, watermarked
 
 
-def _land_in_parts(spark, source, folder, parts, key):
+def _land_in_parts(spark, source, folder, parts, key, bounds=None):
     """Split a table into ``parts`` files by arrival order (the landing folder)."""
     df = spark.read.parquet(source)
-    bounds = df.approxQuantile(key, [i / parts for i in range(1, parts)], 0.0)
+    if bounds is None:
+        bounds = df.approxQuantile(key, [i / parts for i in range(1, parts)], 0.0)
     edges = [None, *bounds, None]
     paths = []
     for i in range(parts):
@@ -64,3 +65,45 @@ def test_alerts_survive_restarts(spark, sf001):
     paths = _restart_run(spark, sf001, "gauge_lines", "line_id", lambda s, src, p: jobs.alert_stream(s, src, p, 1))
     ok, msg = compare(jobs.alert_tables(spark, paths), ALERT_STREAM_SQL, sf001)
     assert ok, msg
+
+
+def test_gauge_totals_survive_restarts(spark, sf001):
+    paths = _restart_run(
+        spark, sf001, "gauge_readings", "seq", lambda s, src, p: jobs.gauge_totals_stream(s, src, p, 1)
+    )
+    ok, msg = compare(jobs.gauge_totals_table(spark, paths), streams.ROLLING_SUM_TABLE_SQL, sf001)
+    assert ok, msg
+
+
+def test_streamed_top_levels_survive_restarts(spark, sf001):
+    paths = _restart_run(
+        spark, sf001, "gauge_lines", "line_id", lambda s, src, p: watermarked.top_levels_stream(s, src, p, max_files_per_trigger=1)
+    )
+    ok, msg = compare(watermarked.top_levels_final(spark, paths), streams.WINDOW_TOP_N_STREAM_SQL, sf001)
+    assert ok, msg
+
+
+def test_streamed_window_join_survives_restarts(spark, sf001):
+    """Both feeds land in three files cut at the same landing times, so every
+    micro-batch holds one time slice of each feed."""
+    gauge = os.path.join(sf001, "gauge_lines.parquet")
+    pump = os.path.join(sf001, "pump_lines.parquet")
+    micros = spark.read.parquet(gauge).select(F.unix_micros("landed_at").alias("us"))
+    cuts = micros.approxQuantile("us", [1 / 3, 2 / 3], 0.0)
+    landings = []
+    for source in (gauge, pump):
+        staged = tempfile.mkdtemp(prefix="staged-")
+        table = spark.read.parquet(source).withColumn("_us", F.unix_micros("landed_at"))
+        folder = tempfile.mkdtemp(prefix="cut-")
+        table.write.parquet(os.path.join(folder, "t"))
+        pieces = _land_in_parts(spark, os.path.join(folder, "t"), staged, 3, "_us", bounds=cuts)
+        landings.append((tempfile.mkdtemp(prefix="landing-"), pieces))
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="job-"))
+    for i in range(3):
+        for landing, pieces in landings:
+            for name in os.listdir(pieces[i]):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(pieces[i], name), os.path.join(landing, f"{i:03d}-{name}"))
+        watermarked.window_join_stream(spark, landings[0][0], landings[1][0], paths, max_files_per_trigger=1)
+    ok, msg = compare(watermarked.window_join_pairs(spark, paths), streams.WINDOW_JOIN_STREAM_SQL, sf001)
+    assert ok, msg

@@ -91,7 +91,7 @@ LAND_GAUGE_STREAM_SQL = VALID_GAUGE_LINES_SQL
 WORD_COUNT_STREAM_SQL = WORD_COUNT_SQL
 
 ROLLING_SUM_TABLE_SQL = """
-    SELECT sensor_id, arg_min(ts, seq) AS ts, CAST(sum(vc) AS BIGINT) AS vc_sum, count(*) AS n
+    SELECT sensor_id, arg_min_null(ts, seq) AS ts, CAST(sum(vc) AS BIGINT) AS vc_sum, count(*) AS n
     FROM gauge_readings WHERE vc IS NOT NULL GROUP BY sensor_id
 """
 

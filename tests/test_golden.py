@@ -179,3 +179,36 @@ def test_stateless_operators(spark):
     assert values == [1, 2, 2, 2, 2, 2, 3, 3, 3]
     labels = [r["label"] for r in sequence_source(spark, 10).orderBy("index").collect()]
     assert labels == [f"Number{i}" for i in range(10)]
+
+
+def test_window_function_per_window_and_batched_agree(spark):
+    """Both call forms see each window whole, with its bounds."""
+    import calendar
+
+    from tidemark.operators.udfs import apply_to_windows
+    from tidemark.plans.custom import window_summaries, window_summary
+
+    rows = [
+        (1, "a", 5, 0), (2, "a", 7, 3), (3, "a", 1, 9), (4, "a", 4, 10),
+        (5, "b", 2, 1), (6, None, 3, 2), (7, None, 8, 4), (8, "b", 6, 19),
+    ]
+    df = spark.createDataFrame(rows, "seq bigint, sensor_id string, vc int, ts bigint").select(
+        "seq", "sensor_id", "vc", F.timestamp_seconds("ts").alias("et")
+    )
+    schema = "sensor_id string, window_start timestamp, window_end timestamp, n bigint, vc_range int, first_seq bigint"
+    # many small Arrow batches, so windows straddle batch edges
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        one = apply_to_windows(df, ["sensor_id"], "et", "10 seconds", window_summary, schema)
+        many = apply_to_windows(df, ["sensor_id"], "et", "10 seconds", window_summaries, schema, batched=True)
+        a = sorted((tuple(r) for r in one.collect()), key=lambda r: (r[0] or "", r[1]))
+        b = sorted((tuple(r) for r in many.collect()), key=lambda r: (r[0] or "", r[1]))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert a == b
+    got = {(r[0], calendar.timegm(r[1].timetuple())): r[3:] for r in a}
+    assert got[("a", 0)] == (3, 6, 1)
+    assert got[("a", 10)] == (1, 0, 4)
+    assert got[(None, 0)] == (2, 5, 6)
+    assert got[("b", 10)] == (1, 0, 8)
+    assert len(a) == 5

@@ -22,6 +22,7 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -128,44 +129,66 @@ def apply_to_windows(
     keys: Sequence[str],
     time_col: str,
     size: str,
-    fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame | dict],
+    fn: Callable[..., pd.DataFrame | dict],
     schema: str,
     slide: str | None = None,
+    batched: bool = False,
 ) -> DataFrame:
-    """Call ``fn(key, start, end, rows)`` once per key and window (no keys: one
-    global window per time bucket). ``fn`` returns a DataFrame, or a dict for
-    one output row.
+    """Run a user function over all rows of each key and window (no keys: one
+    global window per time bucket).
+
+    Per window (default): ``fn(key, start, end, rows)`` returns a DataFrame, or
+    a dict for one output row. Batched: ``fn(rows)`` receives many *whole*
+    windows at once, with ``window_start`` and ``window_end`` columns beside the
+    keys, and returns a DataFrame; vectorised logic (``rows.groupby(...)``) then
+    costs one Python call per Arrow batch instead of one per window.
 
     Rows are hash-partitioned by (key, window) and sorted, then streamed through
-    in Arrow batches; a window's rows are handed to ``fn`` together (what a
-    function over a whole window needs), and only one window is held at a time.
-    Many small windows cost one Python call each, not one task round trip each.
+    in Arrow batches; a window is never split between calls, and only the
+    windows of the current batch are held in memory.
     """
     w = F.window(F.col(time_col), size, slide) if slide else F.window(F.col(time_col), size)
     framed = df.withColumn("_w", w).withColumns(
-        {"_ws": F.col("_w.start"), "_we": F.col("_w.end")}
+        {"window_start": F.col("_w.start"), "window_end": F.col("_w.end")}
     ).drop("_w")
-    group = [*keys, "_ws", "_we"]
+    group = [*keys, "window_start", "window_end"]
     laid_out = framed.repartition(*group).sortWithinPartitions(*group)
     key_list = list(keys)
 
-    def call(rows: pd.DataFrame) -> pd.DataFrame:
-        key = tuple(rows[k].iloc[0] for k in key_list)
-        return fn(key, rows["_ws"].iloc[0], rows["_we"].iloc[0], rows.drop(columns=["_ws", "_we"]))
+    def per_window(part: pd.DataFrame) -> list:
+        ids = part.groupby(group, sort=False, dropna=False).ngroup().to_numpy()
+        cuts = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(part)]
+        rows = part.drop(columns=["window_start", "window_end"])
+        starts, ends = part["window_start"].to_numpy(), part["window_end"].to_numpy()
+        outs = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            key = tuple(rows[k].iat[a] for k in key_list)
+            outs.append(fn(key, pd.Timestamp(starts[a]), pd.Timestamp(ends[a]), rows.iloc[a:b]))
+        return outs
+
+    def handle(part: pd.DataFrame) -> pd.DataFrame | None:
+        if batched:
+            return fn(part.reset_index(drop=True))
+        outs = per_window(part)
+        return _frame(outs) if outs else None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending: pd.DataFrame | None = None
         for pdf in batches:
             if pending is not None:
                 pdf = pd.concat([pending, pdf], ignore_index=True)
-            ids = pdf.groupby(group, sort=False, dropna=False).ngroup()
-            last = ids.iloc[-1]
-            done, pending = pdf[ids != last], pdf[ids == last]
-            outs = [call(part) for _, part in done.groupby(group, sort=False, dropna=False)]
-            if outs:
-                yield _frame(outs)
+            # the last window may go on in the next batch: hold it back
+            ids = pdf.groupby(group, sort=False, dropna=False).ngroup().to_numpy()
+            tail = int(np.flatnonzero(ids != ids[-1])[-1]) + 1 if (ids != ids[-1]).any() else 0
+            done, pending = pdf.iloc[:tail], pdf.iloc[tail:]
+            if len(done):
+                out = handle(done)
+                if out is not None and len(out):
+                    yield out
         if pending is not None and len(pending):
-            yield _frame([call(pending)])
+            out = handle(pending)
+            if out is not None and len(out):
+                yield out
 
     return laid_out.mapInPandas(run, schema=schema)
 

@@ -117,6 +117,17 @@ def window_summary(key: tuple, start, end, rows: pd.DataFrame) -> dict:
     }
 
 
+def window_summaries(rows: pd.DataFrame) -> pd.DataFrame:
+    """:func:`window_summary` for many whole windows in one call, vectorised."""
+    by = rows.groupby(["sensor_id", "window_start", "window_end"], sort=False, dropna=False)
+    out = by.agg(n=("vc", "size"), vc_max=("vc", "max"), vc_min=("vc", "min"), first_seq=("seq", "min"))
+    out = out.reset_index()
+    # a group of null gauge ids comes back as NaN; hand it on as a null string
+    out["sensor_id"] = out["sensor_id"].astype(object).where(out["sensor_id"].notna(), None)
+    out["vc_range"] = (out["vc_max"] - out["vc_min"]).astype("int32")
+    return out[["sensor_id", "window_start", "window_end", "n", "vc_range", "first_seq"]]
+
+
 def jump_process(key: tuple, rows: pd.DataFrame, state: dict) -> pd.DataFrame:
     """Keyed logic with value state: alert when the level moves by more than 10
     from the previous one (0 before the first)."""
@@ -199,9 +210,10 @@ def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
         ["sensor_id"],
         "et",
         "10 seconds",
-        window_summary,
+        window_summaries,
         "sensor_id string, window_start timestamp, window_end timestamp, n bigint, "
         "vc_range int, first_seq bigint",
+        batched=True,
     )
 
 

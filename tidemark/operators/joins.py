@@ -2,28 +2,123 @@
 and an interval join whose late rows go to per-side outputs.
 
 All are inner equi-joins that keep duplicates (m x n pairs). A hot key would put
-all its pairs into one task, so the time-bounded joins add a time bucket to the
-join key: the window start for window joins, and for interval joins a bucket of
-the interval's width, with the left side copied into the (at most two) buckets
-its interval reaches. Over-all-history joins rely on adaptive execution's skew
-handling, which splits an oversized partition of one side and replicates the
-matching partition of the other.
+all its pairs into one task, so:
+
+* the time-bounded joins add a time bucket to the join key: the window start for
+  window joins, and for interval joins a bucket of the interval's width, with
+  the left side copied into the (at most two) buckets its interval reaches;
+* every join then salts the keys that are still hot (:func:`salted_join`): a
+  map-side-combined count per key finds keys with more than ``rows_per_split``
+  left rows; each such key's left rows are spread over several salts by a hash
+  of the row, and its right rows are copied once per salt. Every pair still meets
+  exactly once, and no task gets more than about ``rows_per_split`` left rows of
+  one key. Cold keys join as usual, with salt 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import tumbling_start_seconds
 from tidemark.operators.scan import MAX, prefix_scan
 
 
-def history_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every pair of rows with equal keys, over all history."""
-    return left.join(right, on=list(keys), how="inner")
+#: Left rows of one key that one join task should get at most (a salt's share).
+ROWS_PER_SPLIT = 1_000_000
+#: Hottest keys salted at most; the rest join unsalted, which is still exact.
+MAX_HOT_KEYS = 1024
+#: Most salts one key is spread over.
+MAX_SALTS = 4096
+
+SALT = "_salt"
+
+
+def hot_key_salts(
+    df: DataFrame,
+    keys: Sequence[str],
+    rows_per_split: int = ROWS_PER_SPLIT,
+    max_hot: int = MAX_HOT_KEYS,
+    max_salts: int = MAX_SALTS,
+) -> DataFrame:
+    """Keys of ``df`` with more than ``rows_per_split`` rows and the number of
+    salts each needs: ``keys..., _salts``. At most ``max_hot`` rows (the
+    hottest keys), so the result is safe to broadcast whatever the data size."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > F.lit(rows_per_split)).orderBy(F.col("_rows").desc()).limit(max_hot)
+    salts = F.least(F.ceil(F.col("_rows") / F.lit(rows_per_split)), F.lit(max_salts))
+    return hot.select(*keys, salts.cast("int").alias("_salts"))
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    condition: Callable[[Callable[[str], Column], Callable[[str], Column]], Column] | None = None,
+    rows_per_split: int = ROWS_PER_SPLIT,
+    max_hot: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Inner equi-join on ``keys`` that spreads hot keys over several tasks.
+
+    Without ``condition`` the result has the columns of ``left.join(right,
+    keys)``. With it, ``condition(l, r)`` adds a predicate over columns of the
+    two sides (``l("x")``, ``r("y")``) and the result is the aliased pair
+    (``_l.*``, ``_r.*``) for the caller to select from.
+    """
+    keys = list(keys)
+    spark = left.sparkSession
+    # at most max_hot rows reach the driver; none at all means no key is hot
+    hot_rows = hot_key_salts(left, keys, rows_per_split, max_hot).collect()
+    if not hot_rows:
+        if condition is None:
+            return left.join(right, on=keys, how="inner")
+        return _plain_join(left, right, keys, condition)
+    hot_schema = hot_key_salts(left, keys, rows_per_split, max_hot).schema
+    hot = F.broadcast(spark.createDataFrame(hot_rows, hot_schema))
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    ls = left.join(hot, on=keys, how="left").withColumn(SALT, F.pmod(row_hash, salts).cast("int")).drop("_salts")
+    rs = right.join(hot, on=keys, how="left").withColumn(
+        SALT, F.explode(F.sequence(F.lit(0), salts - F.lit(1)))
+    ).drop("_salts")
+    if condition is None:
+        return ls.join(rs, on=[*keys, SALT], how="inner").drop(SALT)
+    la, ra = ls.alias("_l"), rs.alias("_r")
+
+    def lcol(c: str) -> Column:
+        return F.col(f"_l.{c}")
+
+    def rcol(c: str) -> Column:
+        return F.col(f"_r.{c}")
+
+    cond = lcol(SALT) == rcol(SALT)
+    for k in keys:
+        cond = cond & (lcol(k) == rcol(k))
+    return la.join(ra, on=cond & condition(lcol, rcol), how="inner")
+
+
+def _plain_join(left: DataFrame, right: DataFrame, keys: list[str], condition) -> DataFrame:
+    la, ra = left.alias("_l"), right.alias("_r")
+
+    def lcol(c: str) -> Column:
+        return F.col(f"_l.{c}")
+
+    def rcol(c: str) -> Column:
+        return F.col(f"_r.{c}")
+
+    cond = condition(lcol, rcol)
+    for k in keys:
+        cond = cond & (lcol(k) == rcol(k))
+    return la.join(ra, on=cond, how="inner")
+
+
+def history_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT
+) -> DataFrame:
+    """Every pair of rows with equal keys, over all history; hot keys salted."""
+    return salted_join(left, right, keys, rows_per_split=rows_per_split)
 
 
 def window_join(
@@ -33,15 +128,16 @@ def window_join(
     left_ts: str,
     right_ts: str,
     size_s: int,
+    rows_per_split: int = ROWS_PER_SPLIT,
 ) -> DataFrame:
     """Pairs with equal key whose event times fall in the same tumbling window.
 
     Adds ``window_start_s``; the window is part of the join key, so a busy key is
-    spread over its windows.
+    spread over its windows, and a window still too busy is salted.
     """
     lw = left.withColumn("window_start_s", tumbling_start_seconds(F.col(left_ts), size_s))
     rw = right.withColumn("window_start_s", tumbling_start_seconds(F.col(right_ts), size_s))
-    return lw.join(rw, on=[key, "window_start_s"], how="inner")
+    return salted_join(lw, rw, [key, "window_start_s"], rows_per_split=rows_per_split)
 
 
 def interval_join(
@@ -52,6 +148,7 @@ def interval_join(
     right_ts: str,
     lower_s: int,
     upper_s: int,
+    rows_per_split: int = ROWS_PER_SPLIT,
 ) -> DataFrame:
     """Pairs with equal key and ``left_ts + lower <= right_ts <= left_ts + upper``.
 
@@ -63,8 +160,13 @@ def interval_join(
     width = max(upper_s - lower_s, 1)
     lo = F.floor((F.col(left_ts) + F.lit(lower_s)) / F.lit(width))
     hi = F.floor((F.col(left_ts) + F.lit(upper_s)) / F.lit(width))
-    lb = left.withColumn("_bucket", F.explode(F.sequence(lo, hi))).alias("_l")
-    rb = right.withColumn("_bucket", F.floor(F.col(right_ts) / F.lit(width))).alias("_r")
+    lb = left.withColumn("_bucket", F.explode(F.sequence(lo, hi)))
+    rb = right.withColumn("_bucket", F.floor(F.col(right_ts) / F.lit(width)))
+
+    def in_range(lcol, rcol):
+        return (rcol(right_ts) >= lcol(left_ts) + F.lit(lower_s)) & (rcol(right_ts) <= lcol(left_ts) + F.lit(upper_s))
+
+    joined = salted_join(lb, rb, [key, "_bucket"], condition=in_range, rows_per_split=rows_per_split)
 
     def lcol(c: str):
         return F.col(f"_l.{c}")
@@ -72,13 +174,6 @@ def interval_join(
     def rcol(c: str):
         return F.col(f"_r.{c}")
 
-    cond = (
-        (lcol(key) == rcol(key))
-        & (lcol("_bucket") == rcol("_bucket"))
-        & (rcol(right_ts) >= lcol(left_ts) + F.lit(lower_s))
-        & (rcol(right_ts) <= lcol(left_ts) + F.lit(upper_s))
-    )
-    joined = lb.join(rb, on=cond, how="inner")
     return joined.select(
         lcol(key).alias(key),
         *[lcol(c).alias(c) for c in left.columns if c != key],

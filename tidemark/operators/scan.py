@@ -110,16 +110,19 @@ def _is_exclusive(spec: tuple, default: bool) -> bool:
     return default
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and read it back.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as parquet under the shared checkpoint folder and read it back.
 
-    Used between chained scans, each of which reads its input twice; without it
-    the work before a chain of scans would be repeated for every level.
+    Used where several outputs or chained scans read one intermediate result;
+    without it the work before it would be repeated for every reader. Parquet
+    (rather than an RDD checkpoint) lets each reader prune columns and push its
+    filters into the scan, and survives the loss of any executor.
     """
-    from tidemark.session import checkpoint_root
+    from tidemark.session import run_folder
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def prefix_scan(

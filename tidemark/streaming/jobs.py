@@ -30,7 +30,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tidemark.functions.text import tokens
 from tidemark.sources.lines import GAUGE_LINE, parse_lines
 from tidemark.sources.tables import SCHEMAS, read_table_stream
-from tidemark.streaming.sinks import append_batch, read_appended, read_latest_snapshot, write_snapshot
+from tidemark.streaming.sinks import append_batch, append_changes, read_appended, read_latest_per_key
 
 
 @dataclass(frozen=True)
@@ -118,20 +118,20 @@ def count_words_stream(
     paths: StreamPaths,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Maintain ``word -> n`` over streamed notes; one row per word per snapshot."""
+    """Maintain ``word -> n`` over streamed notes; each batch logs the words it changed."""
     notes = read_table_stream(spark, source, SCHEMAS["shift_notes"], max_files_per_trigger)
     counts = notes.select(F.explode(tokens(F.col("value"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, batch_id, paths.table("word_counts"))
+        append_changes(batch, batch_id, paths.table("word_counts"))
 
-    _run(counts, paths, on_batch, output_mode="complete")
+    _run(counts, paths, on_batch, output_mode="update")
 
 
 def word_counts_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_latest_snapshot(spark, paths.table("word_counts"))
+    return read_latest_per_key(spark, paths.table("word_counts"), ["word"])
 
 
 # --- per-gauge totals ----------------------------------------------------------
@@ -157,13 +157,13 @@ def gauge_totals_stream(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, batch_id, paths.table("gauge_totals"))
+        append_changes(batch, batch_id, paths.table("gauge_totals"))
 
-    _run(totals, paths, on_batch, output_mode="complete")
+    _run(totals, paths, on_batch, output_mode="update")
 
 
 def gauge_totals_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_latest_snapshot(spark, paths.table("gauge_totals"))
+    return read_latest_per_key(spark, paths.table("gauge_totals"), ["sensor_id"])
 
 
 # --- alerts --------------------------------------------------------------------

@@ -7,8 +7,12 @@ nothing is lost or duplicated.
 
 * :func:`append_batch`: one folder per batch; readers see the union.
 * :func:`write_snapshot`: a complete table per batch (copy-on-write upsert of a
-  small keyed result such as counts per word or per gauge); readers take the
-  newest snapshot.
+  small keyed result); readers take the newest snapshot.
+* :func:`append_changes` with :func:`read_latest_per_key`: an upserted keyed
+  table (counts per word or per gauge) kept as a log of changed rows, one folder
+  per batch; readers take each key's row from its newest batch. A batch writes
+  only the keys it changed, so the cost per batch follows the batch, not the
+  table.
 """
 
 from __future__ import annotations
@@ -42,3 +46,17 @@ def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     latest = df.select(F.max(BATCH).alias("_latest"))
     return df.join(latest, df[BATCH] == latest["_latest"]).drop(BATCH, "_latest")
+
+
+def append_changes(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write the rows an update-mode batch changed (see :func:`read_latest_per_key`)."""
+    append_batch(batch, batch_id, path)
+
+
+def read_latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The upserted table: for each key, its row from the newest batch."""
+    df = spark.read.parquet(path)
+    values = [c for c in df.columns if c not in keys and c != BATCH]
+    packed = F.struct(F.col(BATCH), *[F.col(c) for c in values])
+    latest = df.groupBy(*keys).agg(F.max(packed).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -45,6 +45,8 @@ CASES = [
     (joins.history_join, joins.HISTORY_JOIN_SQL),
     (joins.window_join, joins.WINDOW_JOIN_SQL),
     (joins.interval_join, joins.INTERVAL_JOIN_SQL),
+    (joins.station_activity, joins.STATION_ACTIVITY_SQL),
+    (joins.pump_level_windows, joins.PUMP_LEVEL_WINDOWS_SQL),
     (keyed_state.jump_alert, keyed_state.JUMP_ALERT_SQL),
     (keyed_state.ttl_last_value, keyed_state.TTL_LAST_VALUE_SQL),
     (keyed_state.ttl_write_only, keyed_state.TTL_WRITE_ONLY_SQL),

@@ -1,10 +1,12 @@
-"""Join jobs: station tags with crew visits, and gauge readings with pump strokes."""
+"""Join jobs: station tags with crew visits, and gauge readings with pump strokes,
+as matched pairs or as per-key summaries side by side."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timecols import tumbling_start_seconds
 from tidemark.operators.joins import history_join as join_all
 from tidemark.operators.joins import interval_join as join_interval
 from tidemark.operators.joins import joint_watermark
@@ -129,3 +131,77 @@ INTERVAL_JOIN_SQL = f"""
     FROM {_READS} r JOIN {_PUMPS} p
       ON r.sensor_id = p.sensor_id AND p.pump_ts BETWEEN r.reading_ts - 2 AND r.reading_ts + 2
 """
+
+
+def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: its tag rows and crew visits side by side, without pairing
+    them. Each table is summed per station first (combined map-side, so a busy
+    station costs one partial row per task) and the two small summaries are
+    then joined, keeping stations found in only one table.
+
+    Columns: ``station_no, tag_rows, tags`` (rows with a tag), ``visit_rows,
+    visits_total`` (sum of the non-null visit counts; null when none).
+    """
+    tags = read_table(spark, data_dir, "station_tags").groupBy("station_no").agg(
+        F.count(F.lit(1)).alias("tag_rows"), F.count("tag").alias("tags")
+    )
+    visits = read_table(spark, data_dir, "station_visits").groupBy("station_no").agg(
+        F.count(F.lit(1)).alias("visit_rows"), F.sum(F.col("visits").cast("bigint")).alias("visits_total")
+    )
+    both = tags.join(visits, on="station_no", how="full_outer")
+    return both.select(
+        "station_no",
+        F.coalesce("tag_rows", F.lit(0)).alias("tag_rows"),
+        F.coalesce("tags", F.lit(0)).alias("tags"),
+        F.coalesce("visit_rows", F.lit(0)).alias("visit_rows"),
+        "visits_total",
+    )
+
+
+def pump_level_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gauge and 10 s event-time window: readings and level sum next to pump
+    lines and strokes, to relate pumping to water level.
+
+    Both feeds are aggregated per (gauge, window) on their own and the summaries
+    joined in full, so a window with readings but no pumping (or the other way
+    round) is kept with zero counts and a null sum on the missing side.
+    """
+    reads = readings(spark, data_dir).where(F.col("ts").isNotNull() & F.col("vc").isNotNull())
+    levels = reads.groupBy("sensor_id", tumbling_start_seconds(F.col("ts"), 10).alias("ws")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum(F.col("vc").cast("bigint")).alias("vc_sum")
+    )
+    pumps = pump_strokes(spark, data_dir)
+    strokes = pumps.groupBy("sensor_id", tumbling_start_seconds(F.col("ts").cast("bigint"), 10).alias("ws")).agg(
+        F.count(F.lit(1)).alias("pump_lines"), F.sum(F.col("n").cast("bigint")).alias("strokes")
+    )
+    both = levels.join(strokes, on=["sensor_id", "ws"], how="full_outer")
+    return both.select(
+        "sensor_id",
+        F.timestamp_seconds("ws").alias("window_start"),
+        F.coalesce("readings", F.lit(0)).alias("readings"),
+        "vc_sum",
+        F.coalesce("pump_lines", F.lit(0)).alias("pump_lines"),
+        "strokes",
+    )
+
+
+STATION_ACTIVITY_SQL = """
+    WITH t AS (SELECT station_no, count(*) AS tag_rows, count(tag) AS tags FROM station_tags GROUP BY 1),
+    v AS (SELECT station_no, count(*) AS visit_rows, CAST(sum(visits) AS BIGINT) AS visits_total
+          FROM station_visits GROUP BY 1)
+    SELECT coalesce(t.station_no, v.station_no) AS station_no, coalesce(tag_rows, 0) AS tag_rows,
+           coalesce(tags, 0) AS tags, coalesce(visit_rows, 0) AS visit_rows, visits_total
+    FROM t FULL OUTER JOIN v ON t.station_no = v.station_no
+"""
+
+PUMP_LEVEL_WINDOWS_SQL = f"""
+    WITH l AS (SELECT sensor_id, ts - (ts % 10 + 10) % 10 AS ws, count(*) AS readings,
+                      CAST(sum(vc) AS BIGINT) AS vc_sum
+               FROM gauge_readings WHERE ts IS NOT NULL AND vc IS NOT NULL GROUP BY 1, 2),
+    p AS (SELECT sensor_id, ts - (ts % 10 + 10) % 10 AS ws, count(*) AS pump_lines,
+                 CAST(sum(n) AS BIGINT) AS strokes
+          FROM ({VALID_PUMP_LINES_SQL}) GROUP BY 1, 2)
+    SELECT coalesce(l.sensor_id, p.sensor_id) AS sensor_id, to_timestamp(coalesce(l.ws, p.ws)) AS window_start,
+           coalesce(readings, 0) AS readings, vc_sum, coalesce(pump_lines, 0) AS pump_lines, strokes
+    FROM l FULL OUTER JOIN p ON l.sensor_id = p.sensor_id AND l.ws = p.ws
+"""

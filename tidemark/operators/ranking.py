@@ -6,10 +6,12 @@ Spark plans the limit as a ``WindowGroupLimit`` below the shuffle.
 
 Approximate: each task keeps, per window, a Misra-Gries summary of at most ``k``
 counters while it reads its rows in Arrow batches; summaries are merged in Spark
-by adding counters and subtracting the (k+1)-th largest (a mergeable summary),
-so every reported count ``n`` satisfies ``c - W/(k+1) <= n <= c`` for a window of
-``W`` rows, and no task ever holds more than ``k`` counters plus one batch per
-window. With ``k >= 1/eps`` the error is at most ``eps * W``.
+by adding counters, keeping the k largest and lowering them by the (k+1)-th
+largest, floored at 0 (a mergeable summary), so every reported count ``n``
+satisfies ``c - W/(k+1) <= n <= c`` for a window of ``W`` rows, a window with at
+least ``n`` values always reports ``n``, and no task holds more than a few
+summaries of ``k`` counters per window. With ``k >= 1/eps`` the error is at most
+``eps * W``.
 """
 
 from __future__ import annotations
@@ -51,35 +53,48 @@ def window_top_n(
 
 
 def _misra_gries_trim(counts: pd.DataFrame, group: list[str], k: int) -> pd.DataFrame:
-    """Keep at most ``k`` counters per group: subtract each group's (k+1)-th
-    largest counter from all of its counters and drop those left at or below 0."""
+    """Keep the ``k`` largest counters per group, each lowered by the group's
+    (k+1)-th largest counter and floored at 0. A window thus never loses all of
+    its values (ties can leave counters at 0), and memory stays ``k`` per window."""
     counts = counts.sort_values([*group, "_c"], ascending=[True] * len(group) + [False])
     rank = counts.groupby(group, sort=False).cumcount()
     cut = counts.loc[rank == k, [*group, "_c"]].rename(columns={"_c": "_cut"})
     if cut.empty:
         return counts
-    counts = counts.merge(cut, on=group, how="left")
-    counts["_c"] = counts["_c"] - counts["_cut"].fillna(0).astype("int64")
-    return counts.loc[counts["_c"] > 0].drop(columns="_cut")
+    counts = counts.loc[rank < k].merge(cut, on=group, how="left")
+    counts["_c"] = (counts["_c"] - counts["_cut"].fillna(0).astype("int64")).clip(lower=0)
+    return counts.drop(columns="_cut")
 
 
 def _summaries(window_cols: Sequence[str], value_col: str, k: int):
     group = list(window_cols)
     keys = [*group, value_col]
 
+    def consolidate(frames: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.concat(frames, ignore_index=True).groupby(keys, sort=False)["_c"].sum().reset_index()
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = pd.DataFrame({c: pd.Series(dtype="int64") for c in [*keys, "_c"]})
+        buffered: list[pd.DataFrame] = []
+        buffered_rows = 0
         limit = 0
         for pdf in batches:
             if pdf.empty:
                 continue
             counted = pdf.groupby(keys, sort=False).size().rename("_c").reset_index()
-            state = pd.concat([state, counted], ignore_index=True).groupby(keys, sort=False)["_c"].sum().reset_index()
-            # trim once the summary outgrows k counters per window by a margin,
-            # so memory stays bounded by the counters plus one batch
-            limit = max(limit, 4 * k * state[group].drop_duplicates().shape[0])
-            if len(state) > limit:
-                state = _misra_gries_trim(state, group, k)
+            buffered.append(counted)
+            buffered_rows += len(counted)
+            # fold the buffered batch counts in once they outgrow the summary
+            # (amortised linear); trim once the summary outgrows k counters per
+            # window by a margin, so memory stays bounded by a few summaries
+            if buffered_rows > max(len(state), 4 * k):
+                state = consolidate([state, *buffered])
+                buffered, buffered_rows = [], 0
+                limit = max(limit, 4 * k * state[group].drop_duplicates().shape[0])
+                if len(state) > limit:
+                    state = _misra_gries_trim(state, group, k)
+        if buffered:
+            state = consolidate([state, *buffered])
         yield _misra_gries_trim(state, group, k)[[*keys, "_c"]]
 
     return summarize
@@ -113,9 +128,10 @@ def approx_window_top_n(
     by_count = Window.partitionBy("_ws", "_we").orderBy(F.col("_c").desc())
     ranked = added.withColumn("_r", F.row_number().over(by_count))
     cut = ranked.where(F.col("_r") == F.lit(k + 1)).select("_ws", "_we", F.col("_c").alias("_cut"))
-    merged = ranked.join(cut, on=["_ws", "_we"], how="left").select(
-        "_ws", "_we", value_col, (F.col("_c") - F.coalesce(F.col("_cut"), F.lit(0))).alias("n")
-    ).where(F.col("n") > 0)
+    lowered = F.greatest(F.col("_c") - F.coalesce(F.col("_cut"), F.lit(0)), F.lit(0))
+    merged = ranked.where(F.col("_r") <= F.lit(k)).join(cut, on=["_ws", "_we"], how="left").select(
+        "_ws", "_we", value_col, lowered.alias("n")
+    )
     top = rank_top_n(merged, ["_ws", "_we"], value_col, "n", n)
     return top.select(
         F.timestamp_micros("_ws").alias("window_start"),

@@ -23,9 +23,11 @@ from tidemark.operators.lateness import (
 from tidemark.operators.ranking import approx_window_top_n as approx_top_n
 from tidemark.operators.ranking import window_top_n as exact_top_n
 from tidemark.operators.windows import window_aggregate
+from tidemark.operators.scan import add_chunks, chunk_splits
 from tidemark.plans.common import (
     VALID_GAUGE_LINES_SQL,
     VALID_TICKS_SQL,
+    gauge_lines,
     parsed_gauge_lines,
     readings,
     ticks,
@@ -37,7 +39,10 @@ LATENESS_S = 2
 
 
 def _classified_lines(spark: SparkSession, data_dir: str, delay_s: int, lateness_s: int) -> DataFrame:
-    lines = parsed_gauge_lines(spark, data_dir)
+    # chunk the arrival order at cut points of the raw line ids: a scan of one
+    # column, where cutting the parsed lines would parse every line once more
+    splits = chunk_splits(gauge_lines(spark, data_dir).select("line_id"), "line_id")
+    lines = add_chunks(parsed_gauge_lines(spark, data_dir), "line_id", splits=splits)
     with_wm = watermark_seconds(lines, "ts", ["line_id"], delay_s)
     return classify(with_wm, "ts", WINDOW_S, lateness_s)
 

@@ -8,8 +8,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from oracle import compare
-from tidemark.plans import ingest, streams, words
-from tidemark.streaming import jobs, watermarked
+from tidemark.plans import ingest, keyed_state, streams, words
+from tidemark.plans.custom import jump_process
+from tidemark.sources.tables import SCHEMAS, read_table_stream
+from tidemark.streaming import jobs, keyed, watermarked
 
 
 def _land_in_parts(spark, source, folder, parts, key, bounds=None):
@@ -107,3 +109,16 @@ def test_streamed_window_join_survives_restarts(spark, sf001):
         watermarked.window_join_stream(spark, landings[0][0], landings[1][0], paths, max_files_per_trigger=1)
     ok, msg = compare(watermarked.window_join_pairs(spark, paths), streams.WINDOW_JOIN_STREAM_SQL, sf001)
     assert ok, msg
+
+
+def test_user_keyed_process_on_a_stream_matches_the_batch_rows(spark, sf001):
+    schema = "seq bigint, sensor_id string, vc int, previous int"
+
+    def run(s, src, p):
+        stream = read_table_stream(s, src, SCHEMAS["gauge_readings"], 1)
+        counted = stream.where(F.col("vc").isNotNull()).select("seq", "sensor_id", "vc")
+        keyed.run_keyed_process(counted, ["sensor_id"], "seq", jump_process, schema, p)
+
+    paths = _restart_run(spark, sf001, "gauge_readings", "seq", run)
+    ok, msg = compare(keyed.keyed_process_output(spark, paths, schema), keyed_state.JUMP_ALERT_SQL, sf001)
+    assert ok, msg

@@ -208,7 +208,7 @@ def keyed_process(
     once: only the key's state is kept. Logic that is sequential per key runs
     its key in one task by nature; associative logic belongs in :func:`fold` or
     the prefix scans. On a stream, the same function runs with checkpointed
-    state through ``transformWithStateInPandas``.
+    state through :func:`tidemark.streaming.keyed.keyed_process_stream`.
     """
     key_list = list(keys)
     laid_out = df.repartition(*key_list).sortWithinPartitions(*key_list, order_col)

@@ -9,12 +9,14 @@ a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans.common import VALID_GAUGE_LINES_SQL, VALID_PUMP_LINES_SQL
+from tidemark.plans.custom import jump_process
 from tidemark.plans.words import WORD_COUNT_SQL
 from tidemark.session import run_folder
-from tidemark.sources.tables import rate_micro_batch_source, read_table, table_stream_path
-from tidemark.streaming import jobs, watermarked
+from tidemark.sources.tables import SCHEMAS, rate_micro_batch_source, read_table, read_table_stream, table_stream_path
+from tidemark.streaming import jobs, keyed, watermarked
 
 
 def land_gauge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +65,18 @@ def window_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return watermarked.window_join_pairs(spark, paths)
 
 
+def custom_keyed_process_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-gauge user logic of the batch keyed process (level jumps of more
+    than 10, state = the previous level) run on streamed readings, with the
+    user's state checkpointed between micro-batches."""
+    paths = jobs.StreamPaths(run_folder(spark, "keyed-process"))
+    schema = "seq bigint, sensor_id string, vc int, previous int"
+    stream = read_table_stream(spark, table_stream_path(data_dir, "gauge_readings"), SCHEMAS["gauge_readings"])
+    counted = stream.where(F.col("vc").isNotNull()).select("seq", "sensor_id", "vc")
+    keyed.run_keyed_process(counted, ["sensor_id"], "seq", jump_process, schema, paths)
+    return keyed.keyed_process_output(spark, paths, schema)
+
+
 def rate_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """A numbered, labelled stream with one row per gauge reading per batch,
     collected after a fixed number of micro-batches (a repeatable rate source)."""

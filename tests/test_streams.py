@@ -122,3 +122,27 @@ def test_user_keyed_process_on_a_stream_matches_the_batch_rows(spark, sf001):
     paths = _restart_run(spark, sf001, "gauge_readings", "seq", run)
     ok, msg = compare(keyed.keyed_process_output(spark, paths, schema), keyed_state.JUMP_ALERT_SQL, sf001)
     assert ok, msg
+
+
+def test_history_join_stream_pairs_each_match_once_across_restarts(spark, sf001):
+    """Both station tables land in three parts; stops between parts and salting
+    must neither lose nor repeat a pair."""
+    from tidemark.plans.joins import HISTORY_JOIN_SQL
+
+    landings = []
+    for table in ("station_tags", "station_visits"):
+        staged = tempfile.mkdtemp(prefix="staged-")
+        src = os.path.join(sf001, f"{table}.parquet")
+        numbered = spark.read.parquet(src).withColumn("_n", F.monotonically_increasing_id())
+        folder = tempfile.mkdtemp(prefix="num-")
+        numbered.write.parquet(os.path.join(folder, "t"))
+        landings.append((tempfile.mkdtemp(prefix="landing-"), _land_in_parts(spark, os.path.join(folder, "t"), staged, 3, "_n")))
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="job-"))
+    for i in range(3):
+        for landing, pieces in landings:
+            for name in os.listdir(pieces[i]):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(pieces[i], name), os.path.join(landing, f"{i:03d}-{name}"))
+        jobs.history_join_stream(spark, landings[0][0], landings[1][0], paths, salts=3, max_files_per_trigger=1)
+    ok, msg = compare(jobs.history_pairs(spark, paths), HISTORY_JOIN_SQL, sf001)
+    assert ok, msg

@@ -77,6 +77,20 @@ def custom_keyed_process_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return keyed.keyed_process_output(spark, paths, schema)
 
 
+def history_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station tags and crew visits streamed in and paired over all history;
+    a busy station's tag rows are spread over four salts."""
+    paths = jobs.StreamPaths(run_folder(spark, "history-join"))
+    jobs.history_join_stream(
+        spark,
+        table_stream_path(data_dir, "station_tags"),
+        table_stream_path(data_dir, "station_visits"),
+        paths,
+        salts=4,
+    )
+    return jobs.history_pairs(spark, paths)
+
+
 def rate_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """A numbered, labelled stream with one row per gauge reading per batch,
     collected after a fixed number of micro-batches (a repeatable rate source)."""

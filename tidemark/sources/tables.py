@@ -46,7 +46,20 @@ SHIFT_NOTES_SCHEMA = T.StructType(
     ]
 )
 
+STATION_TAGS_SCHEMA = T.StructType(
+    [T.StructField("station_no", T.LongType()), T.StructField("tag", T.StringType())]
+)
+STATION_VISITS_SCHEMA = T.StructType(
+    [
+        T.StructField("station_no", T.LongType()),
+        T.StructField("crew", T.StringType()),
+        T.StructField("visits", T.IntegerType()),
+    ]
+)
+
 SCHEMAS = {
+    "station_tags": STATION_TAGS_SCHEMA,
+    "station_visits": STATION_VISITS_SCHEMA,
     "gauge_lines": GAUGE_LINES_SCHEMA,
     "pump_lines": RAW_LINES_SCHEMA,
     "tick_lines": RAW_LINES_SCHEMA,

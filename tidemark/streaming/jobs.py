@@ -255,3 +255,41 @@ def alert_tables(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_appended(spark, paths.table("jumps"), schema).unionByName(
         read_appended(spark, paths.table("warnings"), schema)
     )
+
+
+# --- history join of two streams ------------------------------------------------
+
+
+def history_join_stream(
+    spark: SparkSession,
+    tags_source: str,
+    visits_source: str,
+    paths: StreamPaths,
+    salts: int = 1,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Pair streamed station tags with streamed crew visits of the same station
+    over all history: each pair is written once, in the micro-batch where its
+    second row arrives (a stream-stream inner join without a watermark, so both
+    sides stay in the join state for good, as the join over all history asks).
+
+    With ``salts > 1`` a busy station's tag rows are spread over ``salts`` state
+    partitions by a hash of the row, and each visit row is copied to all of them:
+    the tag state and the pairing work of a hot station are split, at the cost
+    of keeping the visit state ``salts`` times.
+    """
+    tags = read_table_stream(spark, tags_source, SCHEMAS["station_tags"], max_files_per_trigger)
+    visits = read_table_stream(spark, visits_source, SCHEMAS["station_visits"], max_files_per_trigger)
+    salt = F.pmod(F.xxhash64("station_no", "tag"), F.lit(salts)).cast("int")
+    left = tags.withColumn("_salt", salt)
+    right = visits.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    pairs = left.join(right, on=["station_no", "_salt"], how="inner").select("station_no", "tag", "crew", "visits")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, batch_id, paths.table("pairs"))
+
+    _run(pairs, paths, on_batch)
+
+
+def history_pairs(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return read_appended(spark, paths.table("pairs"), "station_no bigint, tag string, crew string, visits int")

@@ -11,6 +11,7 @@ from tidemark.plans import (
     ingest,
     joins,
     keyed_state,
+    layout,
     processing_windows,
     rolling,
     routing,
@@ -45,6 +46,7 @@ CASES = [
     (joins.history_join, joins.HISTORY_JOIN_SQL),
     (joins.window_join, joins.WINDOW_JOIN_SQL),
     (joins.interval_join, joins.INTERVAL_JOIN_SQL),
+    (joins.interval_join_late, joins.INTERVAL_JOIN_LATE_SQL),
     (joins.station_activity, joins.STATION_ACTIVITY_SQL),
     (joins.pump_level_windows, joins.PUMP_LEVEL_WINDOWS_SQL),
     (keyed_state.jump_alert, keyed_state.JUMP_ALERT_SQL),
@@ -82,6 +84,8 @@ CASES = [
     (custom.custom_window_function, custom.CUSTOM_WINDOW_FUNCTION_SQL),
     (custom.custom_keyed_process, keyed_state.JUMP_ALERT_SQL),
     (custom.custom_join_pair, custom.CUSTOM_JOIN_PAIR_SQL),
+    (custom.custom_two_input, custom.CUSTOM_TWO_INPUT_SQL),
+    (layout.partition_custom, layout.PARTITION_CUSTOM_SQL),
 ]
 
 

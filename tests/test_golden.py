@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 import pytest
@@ -183,8 +184,6 @@ def test_stateless_operators(spark):
 
 def test_window_function_per_window_and_batched_agree(spark):
     """Both call forms see each window whole, with its bounds."""
-    import calendar
-
     from tidemark.operators.udfs import apply_to_windows
     from tidemark.plans.custom import window_summaries, window_summary
 
@@ -212,3 +211,65 @@ def test_window_function_per_window_and_batched_agree(spark):
     assert got[(None, 0)] == (2, 5, 6)
     assert got[("b", 10)] == (1, 0, 8)
     assert len(a) == 5
+
+
+def test_running_histogram_matches_a_sequential_model(spark):
+    """Every row's map equals the counts of its gauge's levels so far; the rows
+    are spread over several chunks so chunk starts are exercised."""
+    from tidemark.operators.rolling import running_histogram as histogram_scan
+
+    rows = []
+    levels = [3, 3, 5, None, 3, 7, 5, 5, 9, 3, 1, 1]
+    for i, vc in enumerate(levels * 5):
+        rows.append((i, "hot" if i % 3 else None, vc))
+    rows += [(1000 + i, "cold", 2) for i in range(4)]
+    df = spark.createDataFrame(rows, "seq bigint, sensor_id string, vc int").where("vc IS NOT NULL")
+    out = histogram_scan(df, ["sensor_id"], "seq", "vc", "seq bigint, sensor_id string, histogram map<int,bigint>", ["seq", "sensor_id"])
+    got = {r["seq"]: dict(r["histogram"]) for r in out.collect()}
+    want, seen = {}, {}
+    for seq, sensor, vc in sorted(rows):
+        if vc is None:
+            continue
+        hist = seen.setdefault(sensor, {})
+        hist[vc] = hist.get(vc, 0) + 1
+        want[seq] = dict(hist)
+    assert got == want
+
+
+def test_window_firings_match_a_sequential_model_with_null_keys(spark):
+    """Firings under a 3 s delay and 2 s lateness, keys including null."""
+    rows = [
+        (1, "a", 1, 4), (2, None, 2, 5), (3, "a", 12, 1), (4, None, 8, 2), (5, "a", 9, 3),
+        (6, None, 14, 6), (7, "a", 7, 2), (8, None, 3, 7), (9, "a", 30, 1), (10, None, 9, 8),
+        (11, "a", 14, 4), (12, None, 12, 9),
+    ]
+    delay, size, lateness = 3, 10, 2
+    df = spark.createDataFrame(rows, "line_id bigint, sensor_id string, ts bigint, vc int")
+    classified = classify(watermark_seconds(df, "ts", ["line_id"], delay), "ts", size, lateness)
+    out = window_firings(classified, ["sensor_id"], "line_id", "vc")
+    got = sorted(
+        ((r["sensor_id"] or "", calendar.timegm(r["window_start"].timetuple()), r["firing"], r["n"], r["vc_sum"], tuple(r["ids"])) for r in out.collect())
+    )
+    # sequential model: the watermark each line met, then firings per window
+    high, on_time, refires = None, {}, []
+    for line_id, sensor, ts, vc in rows:
+        wm = None if high is None else high - delay
+        start = ts - ts % size
+        end = start + size
+        win = (sensor or "", start)
+        if wm is None or wm < end:
+            on_time.setdefault(win, []).append((line_id, vc))
+        elif wm < end + lateness:
+            refires.append((win, line_id, vc))
+        high = ts if high is None else max(high, ts)
+    want = []
+    for win, members in on_time.items():
+        want.append((*win, 0, len(members), sum(v for _, v in members), tuple(sorted(i for i, _ in members))))
+    grown = {}
+    for win, line_id, vc in refires:
+        members = grown.setdefault(win, list(on_time.get(win, [])))
+        members.append((line_id, vc))
+        firing = len(members) - len(on_time.get(win, []))
+        want.append((*win, firing, len(members), sum(v for _, v in members), tuple(sorted(i for i, _ in members))))
+    assert got == sorted(want)
+    assert any(w[0] == "" and w[2] > 0 for w in want)

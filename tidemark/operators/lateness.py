@@ -121,8 +121,11 @@ def window_firings(
         F.sum(F.col(value_col).cast("bigint")).over(running).alias("_s"),
         F.collect_list(order_col).over(running).alias("_ids"),
     )
-    later = refire.join(on_time, on=wkeys, how="left").select(
-        *wkeys,
+    # null-safe on the keys, so a window of a null key finds its on-time rows
+    on_time_keyed = on_time.select(*[F.col(c).alias(f"_ok{i}") for i, c in enumerate(wkeys)], "_n0", "_s0", "_ids0")
+    cond = [refire[c].eqNullSafe(on_time_keyed[f"_ok{i}"]) for i, c in enumerate(wkeys)]
+    later = refire.join(on_time_keyed, on=cond, how="left").select(
+        *[refire[c] for c in wkeys],
         F.col("firing"),
         (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("firing")).alias("n"),
         (F.coalesce(F.col("_s0"), F.lit(0)) + F.col("_s")).alias("vc_sum"),

@@ -142,7 +142,10 @@ def running_histogram(
         return pd.DataFrame(rows, columns=[*keys, CHUNK, "_start"])
 
     start = counts.groupBy(*keys).applyInPandas(carry_counts, schema=start_schema)
-    rows = d.join(start, on=[*keys, CHUNK], how="inner")
+    # null-safe on the keys, so rows with a null key keep their histogram
+    s = start.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)], F.col(CHUNK).alias("_sc"), "_start")
+    cond = [d[k].eqNullSafe(s[f"_sk{i}"]) for i, k in enumerate(keys)] + [d[CHUNK] == s["_sc"]]
+    rows = d.join(s, on=cond, how="inner").drop(*[f"_sk{i}" for i in range(len(keys))], "_sc")
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order_col, kind="stable")

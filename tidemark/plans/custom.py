@@ -21,7 +21,14 @@ from tidemark.operators.udfs import (
     map_column,
     project_pairs,
 )
-from tidemark.plans.common import HUB_GAUGE, SECOND_GAUGE, counted_readings, pump_strokes, readings
+from tidemark.plans.common import (
+    HUB_GAUGE,
+    SECOND_GAUGE,
+    VALID_PUMP_LINES_SQL,
+    counted_readings,
+    pump_strokes,
+    readings,
+)
 
 # --- user functions ------------------------------------------------------------
 
@@ -286,6 +293,21 @@ CUSTOM_WINDOW_FUNCTION_SQL = """
     FROM gauge_readings WHERE vc IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2, 3
 """
 
+CUSTOM_TWO_INPUT_SQL = f"""
+    WITH m AS (
+      SELECT sensor_id, CAST(ts AS BIGINT) AS ts, 0 AS side, seq AS id, NULL::INTEGER AS n
+      FROM gauge_readings WHERE ts IS NOT NULL
+      UNION ALL
+      SELECT sensor_id, CAST(ts AS BIGINT), 1, line_id, n FROM ({VALID_PUMP_LINES_SQL})),
+    g AS (SELECT *, sum(CASE WHEN side = 0 THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY sensor_id ORDER BY ts, side, id ROWS UNBOUNDED PRECEDING) AS grp
+          FROM m),
+    s AS (SELECT sensor_id, grp, sum(n) AS strokes FROM g WHERE side = 1 GROUP BY 1, 2)
+    SELECT g.sensor_id, g.id AS seq, CAST(coalesce(s.strokes, 0) AS BIGINT) AS strokes
+    FROM g LEFT JOIN s ON g.sensor_id = s.sensor_id AND s.grp = g.grp - 1
+    WHERE g.side = 0
+"""
+
 CUSTOM_JOIN_PAIR_SQL = """
     WITH p AS (
       SELECT line_id, f[1] AS sensor_id, CAST(f[2] AS INTEGER) AS pump_ts, CAST(f[3] AS INTEGER) AS n

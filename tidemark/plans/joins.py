@@ -11,9 +11,11 @@ from tidemark.operators.joins import history_join as join_all
 from tidemark.operators.joins import interval_join as join_interval
 from tidemark.operators.joins import joint_watermark
 from tidemark.operators.joins import window_join as join_window
-from tidemark.operators.scan import cut_lineage
+from tidemark.operators.scan import add_chunks, chunk_splits, cut_lineage
 from tidemark.plans.common import (
+    SPLIT_FIELDS_SQL,
     VALID_PUMP_LINES_SQL,
+    strict_int_sql,
     gauge_key_times,
     pump_strokes,
     readings,
@@ -80,6 +82,13 @@ def interval_join_late(spark: SparkSession, data_dir: str) -> DataFrame:
             "n", F.unix_micros("landed_at").alias("landed_us"),
         )
     )
+    # chunk the merged arrival order at cut points of the raw landing times (two
+    # one-column scans) rather than parsing both feeds once more for them
+    landed = F.unix_micros("landed_at").alias("landed_us")
+    raw_times = read_table(spark, data_dir, "gauge_lines").select(landed).unionByName(
+        read_table(spark, data_dir, "pump_lines").select(landed)
+    )
+    merged = add_chunks(merged, "landed_us", splits=chunk_splits(raw_times, "landed_us"))
     marked = joint_watermark(merged, "side", "ts", ["landed_us", "side_rank", "line_id"], DELAY_S)
     late = F.col("wm_s").isNotNull() & (F.col("ts") < F.col("wm_s"))
     # three outputs read the marked rows: materialise them once
@@ -185,6 +194,32 @@ def pump_level_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+INTERVAL_JOIN_LATE_SQL = f"""
+    WITH l AS (
+      SELECT line_id, f[1] AS sensor_id, CAST(f[2] AS INTEGER) AS ts, landed_at
+      FROM (SELECT line_id, landed_at, value, {SPLIT_FIELDS_SQL} AS f FROM gauge_lines)
+      WHERE len(f) >= 2 AND {strict_int_sql('f[2]', 'INTEGER')}),
+    r AS ({VALID_PUMP_LINES_SQL}),
+    m AS (SELECT 0 AS side, line_id, sensor_id, ts, NULL::INTEGER AS n, landed_at FROM l
+          UNION ALL SELECT 1, line_id, sensor_id, ts, n, landed_at FROM r),
+    w AS (SELECT *,
+            max(CASE WHEN side = 0 THEN ts END) OVER o AS wa,
+            max(CASE WHEN side = 1 THEN ts END) OVER o AS wb
+          FROM m WINDOW o AS (ORDER BY landed_at, side, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+    k AS (SELECT *, coalesce(wa IS NOT NULL AND wb IS NOT NULL AND ts < least(wa, wb) - 3, false) AS late FROM w)
+    SELECT 'match' AS kind, a.sensor_id, a.line_id AS left_line_id, a.ts AS left_ts,
+           b.line_id AS right_line_id, b.ts AS right_ts, b.n
+    FROM k a JOIN k b
+      ON a.side = 0 AND b.side = 1 AND NOT a.late AND NOT b.late
+     AND a.sensor_id = b.sensor_id AND b.ts BETWEEN a.ts - 2 AND a.ts + 2
+    UNION ALL
+    SELECT CASE WHEN side = 0 THEN 'left_late' ELSE 'right_late' END, sensor_id,
+           CASE WHEN side = 0 THEN line_id END, CASE WHEN side = 0 THEN ts END,
+           CASE WHEN side = 1 THEN line_id END, CASE WHEN side = 1 THEN ts END,
+           CASE WHEN side = 1 THEN n END
+    FROM k WHERE late
+"""
+
 STATION_ACTIVITY_SQL = """
     WITH t AS (SELECT station_no, count(*) AS tag_rows, count(tag) AS tags FROM station_tags GROUP BY 1),
     v AS (SELECT station_no, count(*) AS visit_rows, CAST(sum(visits) AS BIGINT) AS visits_total

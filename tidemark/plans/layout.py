@@ -10,7 +10,7 @@ from tidemark.operators.partitioning import (
     partition_modulo,
     partition_random as at_random,
 )
-from tidemark.plans.common import readings, ticks
+from tidemark.plans.common import VALID_TICKS_SQL, readings, ticks
 
 PARTITIONS = 64
 SEED = 42
@@ -34,3 +34,8 @@ def partition_even(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid counter tick sent to partition ``tick mod 2``."""
     return partition_modulo(ticks(spark, data_dir).select("line_id", "tick"), "tick", 2)
+
+
+PARTITION_CUSTOM_SQL = f"""
+    SELECT line_id, tick, CAST(((tick % 2) + 2) % 2 AS INTEGER) AS part FROM ({VALID_TICKS_SQL})
+"""

@@ -159,12 +159,12 @@ def test_parsing_rule(spark):
 
 
 def test_tokens_and_word_count(spark):
-    df = spark.createDataFrame([(0, " a  b "), (1, ""), (2, "   "), (3, "hello flink")], "note_id long, value string")
+    df = spark.createDataFrame([(0, " a  b "), (1, ""), (2, "   "), (3, "hello gauge")], "note_id long, value string")
     toks = tokenize(df, "value", carry=["note_id"])
     got = sorted((r["note_id"], r["pos"], r["word"]) for r in toks.collect())
-    assert got == [(0, 0, ""), (0, 1, "a"), (0, 2, ""), (0, 3, "b"), (1, 0, ""), (3, 0, "hello"), (3, 1, "flink")]
+    assert got == [(0, 0, ""), (0, 1, "a"), (0, 2, ""), (0, 3, "b"), (1, 0, ""), (3, 0, "hello"), (3, 1, "gauge")]
     counts = {r["word"]: r["n"] for r in word_count(df, "value").collect()}
-    assert counts == {"": 3, "a": 1, "b": 1, "hello": 1, "flink": 1}
+    assert counts == {"": 3, "a": 1, "b": 1, "hello": 1, "gauge": 1}
 
 
 def test_stateless_operators(spark):

@@ -78,6 +78,9 @@ CASES = [
     (streams.alert_stream, streams.ALERT_STREAM_SQL),
     (streams.window_top_n_stream, streams.WINDOW_TOP_N_STREAM_SQL),
     (streams.window_join_stream, streams.WINDOW_JOIN_STREAM_SQL),
+    (streams.rolling_sum_stream, rolling.ROLLING_SUM_SQL),
+    (streams.running_top3_stream, rolling.RUNNING_TOP3_SQL),
+    (streams.ttl_last_value_stream, keyed_state.TTL_LAST_VALUE_SQL),
     (custom.custom_scalar_map, custom.CUSTOM_SCALAR_MAP_SQL),
     (custom.custom_row_expand, routing.CONDITIONAL_EXPAND_SQL),
     (custom.custom_fold, custom.CUSTOM_FOLD_SQL),

@@ -146,3 +146,23 @@ def test_history_join_stream_pairs_each_match_once_across_restarts(spark, sf001)
         jobs.history_join_stream(spark, landings[0][0], landings[1][0], paths, salts=3, max_files_per_trigger=1)
     ok, msg = compare(jobs.history_pairs(spark, paths), HISTORY_JOIN_SQL, sf001)
     assert ok, msg
+
+
+def test_streamed_folds_carry_state_across_restarts(spark, sf001):
+    from tidemark.plans import rolling
+    from tidemark.streaming import folds
+
+    cases = [
+        (["seq", "sensor_id", "ts", "vc"], folds.rolling_sum_fold, "seq bigint, sensor_id string, ts bigint, vc_sum bigint", rolling.ROLLING_SUM_SQL),
+        (["seq", "sensor_id", "vc", "arrived_at"], folds.ttl_value_fold, "seq bigint, sensor_id string, vc int, stored int", keyed_state.TTL_LAST_VALUE_SQL),
+    ]
+    for cols, fold, schema, sql in cases:
+
+        def run(s, src, p, cols=cols, fold=fold, schema=schema):
+            stream = read_table_stream(s, src, SCHEMAS["gauge_readings"], 1)
+            counted = stream.where(F.col("vc").isNotNull()).select(*cols)
+            keyed.run_keyed_process(counted, ["sensor_id"], "seq", fold, schema, p)
+
+        paths = _restart_run(spark, sf001, "gauge_readings", "seq", run)
+        ok, msg = compare(keyed.keyed_process_output(spark, paths, schema), sql, sf001)
+        assert ok, msg

@@ -16,7 +16,7 @@ from tidemark.plans.custom import jump_process
 from tidemark.plans.words import WORD_COUNT_SQL
 from tidemark.session import run_folder
 from tidemark.sources.tables import SCHEMAS, rate_micro_batch_source, read_table, read_table_stream, table_stream_path
-from tidemark.streaming import jobs, keyed, watermarked
+from tidemark.streaming import folds, jobs, keyed, watermarked
 
 
 def land_gauge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,42 @@ def custom_keyed_process_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return keyed.keyed_process_output(spark, paths, schema)
 
 
+def _folded_readings(spark: SparkSession, data_dir: str, name: str, cols: list[str], fold, schema: str) -> DataFrame:
+    """Stream the readings with a level through a per-gauge fold in seq order."""
+    paths = jobs.StreamPaths(run_folder(spark, name))
+    stream = read_table_stream(spark, table_stream_path(data_dir, "gauge_readings"), SCHEMAS["gauge_readings"])
+    counted = stream.where(F.col("vc").isNotNull()).select(*cols)
+    keyed.run_keyed_process(counted, ["sensor_id"], "seq", fold, schema, paths)
+    return keyed.keyed_process_output(spark, paths, schema)
+
+
+def rolling_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running level sum per gauge, computed on streamed readings with the
+    running total (and first ``ts``) as checkpointed per-gauge state."""
+    return _folded_readings(
+        spark, data_dir, "rolling-sum", ["seq", "sensor_id", "ts", "vc"], folds.rolling_sum_fold,
+        "seq bigint, sensor_id string, ts bigint, vc_sum bigint",
+    )
+
+
+def running_top3_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three highest levels so far per gauge on streamed readings; the state
+    is the current top three only."""
+    return _folded_readings(
+        spark, data_dir, "running-top3", ["seq", "sensor_id", "vc"], folds.top_k_fold(3),
+        "seq bigint, sensor_id string, top array<int>",
+    )
+
+
+def ttl_last_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored high level with a 5 s read-and-write expiry on streamed
+    readings; the state is the value and its last touch time."""
+    return _folded_readings(
+        spark, data_dir, "ttl-value", ["seq", "sensor_id", "vc", "arrived_at"], folds.ttl_value_fold,
+        "seq bigint, sensor_id string, vc int, stored int",
+    )
+
+
 def history_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station tags and crew visits streamed in and paired over all history;
     a busy station's tag rows are spread over four salts."""

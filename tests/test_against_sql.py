@@ -81,6 +81,7 @@ CASES = [
     (streams.rolling_sum_stream, rolling.ROLLING_SUM_SQL),
     (streams.running_top3_stream, rolling.RUNNING_TOP3_SQL),
     (streams.ttl_last_value_stream, keyed_state.TTL_LAST_VALUE_SQL),
+    (streams.ttl_write_only_stream, keyed_state.TTL_WRITE_ONLY_SQL),
     (custom.custom_scalar_map, custom.CUSTOM_SCALAR_MAP_SQL),
     (custom.custom_row_expand, routing.CONDITIONAL_EXPAND_SQL),
     (custom.custom_fold, custom.CUSTOM_FOLD_SQL),

@@ -113,6 +113,15 @@ def ttl_last_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ttl_write_only_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored high level with a 5 s expiry renewed by writes only, on
+    streamed readings; the state is the value and its write time."""
+    return _folded_readings(
+        spark, data_dir, "ttl-write-only", ["seq", "sensor_id", "vc", "arrived_at"], folds.ttl_write_only_fold,
+        "seq bigint, sensor_id string, vc int, stored int",
+    )
+
+
 def history_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station tags and crew visits streamed in and paired over all history;
     a busy station's tag rows are spread over four salts."""

@@ -68,3 +68,24 @@ def ttl_value_fold(key: tuple, rows: pd.DataFrame, state: dict) -> pd.DataFrame:
         "vc": rows["vc"].astype("int32"),
         "stored": pd.array(stored, dtype="Int32"),
     })
+
+
+def ttl_write_only_fold(key: tuple, rows: pd.DataFrame, state: dict) -> pd.DataFrame:
+    """As :func:`ttl_value_fold`, but only writes renew the stored level: it
+    expires ``TTL_US`` after it was written, however often it is read."""
+    value, written = state.get("value"), state.get("written")
+    arrived = rows["arrived_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
+    stored = []
+    for vc, pt in zip(rows["vc"].astype("int64").tolist(), arrived):
+        if value is not None and pt - written >= TTL_US:
+            value = None
+        stored.append(value)
+        if vc > HIGH_LEVEL:
+            value, written = vc, pt
+    state["value"], state["written"] = value, written
+    return pd.DataFrame({
+        "seq": rows["seq"].astype("int64"),
+        "sensor_id": key[0],
+        "vc": rows["vc"].astype("int32"),
+        "stored": pd.array(stored, dtype="Int32"),
+    })

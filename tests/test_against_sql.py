@@ -1,7 +1,10 @@
-"""Each job at sf0.01 against its reference SQL run by DuckDB on the same files."""
+"""Each job against its reference SQL run by DuckDB on the same files: at sf0.01,
+and on the odd copy of the tables (nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from oracle import compare
@@ -93,7 +96,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf001, job, sql):
-    ok, message = compare(job(spark, sf001), sql, sf001)
+def test_job_matches_sql(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"{folder} is not present")
+    ok, message = compare(job(spark, data_dir), sql, data_dir)
     assert ok, message

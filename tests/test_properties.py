@@ -80,3 +80,27 @@ def test_ttl_matches_state_machine(spark, rows):
             if vc > 10:
                 value, touch = vc, pt
             state[key] = (value, touch)
+
+
+@SETTINGS
+@given(rows=ROWS)
+def test_scan_with_only_hot_keys_chunked_matches_sequential_model(spark, rows):
+    from tidemark.operators.scan import CHUNK, add_key_chunks
+
+    base = dt.datetime(2026, 6, 1)
+    data = [(i, key, vc, base) for i, (key, vc, _) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, k string, vc int, pt timestamp")
+    chunked = add_key_chunks(df, ["k"], "seq", chunks=5, rows_per_chunk=4)
+    per_key = {}
+    for r in chunked.select("k", CHUNK).collect():
+        per_key.setdefault(r["k"], set()).add(r[CHUNK])
+    sizes = {k: sum(1 for row in data if row[1] == k) for k in per_key}
+    for k, found in per_key.items():
+        if sizes[k] <= 4:
+            assert found == {0}
+    out = prefix_scan(chunked, ["k"], ["seq"], {"s": ("sum", F.col("vc").cast("bigint"))})
+    got = {r["seq"]: r["s"] for r in out.collect()}
+    totals = {}
+    for seq, key, vc, _ in data:
+        totals[key] = totals.get(key, 0) + vc
+        assert got[seq] == totals[key]

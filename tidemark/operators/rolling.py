@@ -22,7 +22,7 @@ from tidemark.operators.scan import (
     MAX,
     MIN,
     SUM,
-    add_chunks,
+    add_key_chunks,
     cut_lineage,
     prefix_scan,
 )
@@ -91,7 +91,7 @@ def running_top_k(
     "before" value is the same running maximum with the row left out. So the
     list takes ``k`` hot-key-safe scans, each computing both frames at once.
     """
-    cur = df if CHUNK in df.columns else add_chunks(df, order_col)
+    cur = df if CHUNK in df.columns else add_key_chunks(df, keys, order_col)
     v = F.col(value_col)
     names = []
     cand = v
@@ -125,7 +125,7 @@ def running_histogram(
     then folded in order from that start. No task holds more than one chunk of
     rows, and the output is one map per row, the size of the result itself.
     """
-    d = df if CHUNK in df.columns else add_chunks(df, order_col)
+    d = df if CHUNK in df.columns else add_key_chunks(df, keys, order_col)
     counts = d.groupBy(*keys, CHUNK, value_col).agg(F.count(F.lit(1)).alias("_c"))
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in d.schema if f.name in keys)
     value_type = d.schema[value_col].dataType.simpleString()

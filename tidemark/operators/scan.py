@@ -16,6 +16,11 @@ The combination is exact for any associative ``sum``, ``max`` or ``min`` (the
 latter two also over structs, which gives first/last/arg-max). The number of
 chunks grows with ``spark.sql.shuffle.partitions``, i.e. with the cluster and data
 size, so a hot key is split into pieces of bounded size.
+
+Only hot keys are cut (:func:`add_key_chunks`): a map-side-combined count finds
+the keys with more than ``ROWS_PER_CHUNK`` rows (at most ``MAX_HOT_KEYS`` of them
+reach the driver), and every other key stays one chunk. The per-chunk totals
+table is then about one row per key instead of one per key and chunk.
 """
 
 from __future__ import annotations
@@ -34,6 +39,11 @@ CHUNK = "_chunk"
 
 SUM, MAX, MIN = "sum", "max", "min"
 
+#: A key with more rows than this is cut into chunks; others stay whole.
+ROWS_PER_CHUNK = 1_000_000
+#: Hottest keys cut into chunks at most (the rest stay whole, still exact).
+MAX_HOT_KEYS = 1024
+
 _AGG = {SUM: F.sum, MAX: F.max, MIN: F.min}
 
 
@@ -80,6 +90,36 @@ def add_chunks(
     return bucketed.drop("_o").withColumn(CHUNK, F.col(CHUNK).cast("int"))
 
 
+def add_key_chunks(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    chunks: int | None = None,
+    rows_per_chunk: int = ROWS_PER_CHUNK,
+    max_hot: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Add ``_chunk`` for a scan per key: range buckets of ``order_col`` for
+    the hot keys (more than ``rows_per_chunk`` rows), 0 for every other key."""
+    keys = list(keys)
+    if not keys:
+        return add_chunks(df, order_col, chunks)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > F.lit(rows_per_chunk)).orderBy(F.col("_rows").desc()).limit(max_hot)
+    hot_rows = hot.select(*keys).collect()
+    if not hot_rows:
+        return df.withColumn(CHUNK, F.lit(0))
+    schema = T.StructType([df.schema[k] for k in keys])
+    marks = df.sparkSession.createDataFrame(hot_rows, schema).select(
+        *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], F.lit(True).alias("_hot")
+    )
+    chunked = add_chunks(df, order_col, chunks)
+    cond = [chunked[k].eqNullSafe(marks[f"_hk{i}"]) for i, k in enumerate(keys)]
+    marked = chunked.join(F.broadcast(marks), on=cond, how="left")
+    return marked.withColumn(CHUNK, F.when(F.col("_hot"), F.col(CHUNK)).otherwise(F.lit(0))).drop(
+        "_hot", *[f"_hk{i}" for i in range(len(keys))]
+    )
+
+
 def _surrogate_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Non-null stand-ins for the keys, so equi-joins keep null-keyed rows."""
     names = []
@@ -146,7 +186,7 @@ def prefix_scan(
     ``_chunk`` column it is reused.
     """
     if CHUNK not in df.columns:
-        df = add_chunks(df, order[0], chunks)
+        df = add_key_chunks(df, keys, order[0], chunks)
     d, kcols = _surrogate_keys(df, keys)
     names = list(aggs)
     d = d.select("*", *[aggs[n][1].alias(f"_in_{n}") for n in names])

@@ -68,15 +68,14 @@ def salted_join(
     (``_l.*``, ``_r.*``) for the caller to select from.
     """
     keys = list(keys)
-    spark = left.sparkSession
+    hot_table = hot_key_salts(left, keys, rows_per_split, max_hot)
     # at most max_hot rows reach the driver; none at all means no key is hot
-    hot_rows = hot_key_salts(left, keys, rows_per_split, max_hot).collect()
+    hot_rows = hot_table.collect()
     if not hot_rows:
         if condition is None:
             return left.join(right, on=keys, how="inner")
-        return _plain_join(left, right, keys, condition)
-    hot_schema = hot_key_salts(left, keys, rows_per_split, max_hot).schema
-    hot = F.broadcast(spark.createDataFrame(hot_rows, hot_schema))
+        return _aliased_join(left, right, keys, condition)
+    hot = F.broadcast(left.sparkSession.createDataFrame(hot_rows, hot_table.schema))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     ls = left.join(hot, on=keys, how="left").withColumn(SALT, F.pmod(row_hash, salts).cast("int")).drop("_salts")
@@ -85,21 +84,12 @@ def salted_join(
     ).drop("_salts")
     if condition is None:
         return ls.join(rs, on=[*keys, SALT], how="inner").drop(SALT)
-    la, ra = ls.alias("_l"), rs.alias("_r")
-
-    def lcol(c: str) -> Column:
-        return F.col(f"_l.{c}")
-
-    def rcol(c: str) -> Column:
-        return F.col(f"_r.{c}")
-
-    cond = lcol(SALT) == rcol(SALT)
-    for k in keys:
-        cond = cond & (lcol(k) == rcol(k))
-    return la.join(ra, on=cond & condition(lcol, rcol), how="inner")
+    return _aliased_join(ls, rs, [*keys, SALT], condition)
 
 
-def _plain_join(left: DataFrame, right: DataFrame, keys: list[str], condition) -> DataFrame:
+def _aliased_join(left: DataFrame, right: DataFrame, keys: list[str], condition) -> DataFrame:
+    """Inner join of ``left`` as ``_l`` and ``right`` as ``_r`` on equal ``keys``
+    and ``condition(l, r)``."""
     la, ra = left.alias("_l"), right.alias("_r")
 
     def lcol(c: str) -> Column:

@@ -217,6 +217,7 @@ def test_running_histogram_matches_a_sequential_model(spark):
     """Every row's map equals the counts of its gauge's levels so far; the rows
     are spread over several chunks so chunk starts are exercised."""
     from tidemark.operators.rolling import running_histogram as histogram_scan
+    from tidemark.operators.scan import add_chunks
 
     rows = []
     levels = [3, 3, 5, None, 3, 7, 5, 5, 9, 3, 1, 1]
@@ -224,8 +225,12 @@ def test_running_histogram_matches_a_sequential_model(spark):
         rows.append((i, "hot" if i % 3 else None, vc))
     rows += [(1000 + i, "cold", 2) for i in range(4)]
     df = spark.createDataFrame(rows, "seq bigint, sensor_id string, vc int").where("vc IS NOT NULL")
-    out = histogram_scan(df, ["sensor_id"], "seq", "vc", "seq bigint, sensor_id string, histogram map<int,bigint>", ["seq", "sensor_id"])
-    got = {r["seq"]: dict(r["histogram"]) for r in out.collect()}
+    schema = "seq bigint, sensor_id string, histogram map<int,bigint>"
+    # whole keys (no key is hot), and every key cut into chunks
+    whole = histogram_scan(df, ["sensor_id"], "seq", "vc", schema, ["seq", "sensor_id"])
+    cut = histogram_scan(add_chunks(df, "seq", 6), ["sensor_id"], "seq", "vc", schema, ["seq", "sensor_id"])
+    got = {r["seq"]: dict(r["histogram"]) for r in whole.collect()}
+    assert got == {r["seq"]: dict(r["histogram"]) for r in cut.collect()}
     want, seen = {}, {}
     for seq, sensor, vc in sorted(rows):
         if vc is None:

@@ -23,6 +23,7 @@ from tidemark.operators.scan import (
     MIN,
     SUM,
     add_key_chunks,
+    hot_key_rows,
     cut_lineage,
     prefix_scan,
 )
@@ -125,7 +126,11 @@ def running_histogram(
     then folded in order from that start. No task holds more than one chunk of
     rows, and the output is one map per row, the size of the result itself.
     """
-    d = df if CHUNK in df.columns else add_key_chunks(df, keys, order_col)
+    if CHUNK in df.columns:
+        d, several_chunks = df, True
+    else:
+        hot = hot_key_rows(df, keys)
+        d, several_chunks = add_key_chunks(df, keys, order_col, hot_rows=hot), bool(hot)
     counts = d.groupBy(*keys, CHUNK, value_col).agg(F.count(F.lit(1)).alias("_c"))
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in d.schema if f.name in keys)
     value_type = d.schema[value_col].dataType.simpleString()
@@ -141,11 +146,15 @@ def running_histogram(
                 hist[value] = hist.get(value, 0) + int(c)
         return pd.DataFrame(rows, columns=[*keys, CHUNK, "_start"])
 
-    start = counts.groupBy(*keys).applyInPandas(carry_counts, schema=start_schema)
-    # null-safe on the keys, so rows with a null key keep their histogram
-    s = start.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)], F.col(CHUNK).alias("_sc"), "_start")
-    cond = [d[k].eqNullSafe(s[f"_sk{i}"]) for i, k in enumerate(keys)] + [d[CHUNK] == s["_sc"]]
-    rows = d.join(s, on=cond, how="inner").drop(*[f"_sk{i}" for i in range(len(keys))], "_sc")
+    if several_chunks:
+        start = counts.groupBy(*keys).applyInPandas(carry_counts, schema=start_schema)
+        # null-safe on the keys, so rows with a null key keep their histogram
+        s = start.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)], F.col(CHUNK).alias("_sc"), "_start")
+        cond = [d[k].eqNullSafe(s[f"_sk{i}"]) for i, k in enumerate(keys)] + [d[CHUNK] == s["_sc"]]
+        rows = d.join(s, on=cond, how="inner").drop(*[f"_sk{i}" for i in range(len(keys))], "_sc")
+    else:
+        # every key is one chunk: each starts from an empty histogram
+        rows = d.withColumn("_start", F.lit(None).cast(f"map<{value_type},bigint>"))
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order_col, kind="stable")

@@ -90,6 +90,19 @@ def add_chunks(
     return bucketed.drop("_o").withColumn(CHUNK, F.col(CHUNK).cast("int"))
 
 
+def hot_key_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    rows_per_chunk: int = ROWS_PER_CHUNK,
+    max_hot: int = MAX_HOT_KEYS,
+) -> list:
+    """The keys of ``df`` with more than ``rows_per_chunk`` rows, hottest first,
+    at most ``max_hot`` of them (a map-side-combined count; a bounded result)."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > F.lit(rows_per_chunk)).orderBy(F.col("_rows").desc()).limit(max_hot)
+    return hot.select(*keys).collect()
+
+
 def add_key_chunks(
     df: DataFrame,
     keys: Sequence[str],
@@ -97,15 +110,16 @@ def add_key_chunks(
     chunks: int | None = None,
     rows_per_chunk: int = ROWS_PER_CHUNK,
     max_hot: int = MAX_HOT_KEYS,
+    hot_rows: list | None = None,
 ) -> DataFrame:
     """Add ``_chunk`` for a scan per key: range buckets of ``order_col`` for
-    the hot keys (more than ``rows_per_chunk`` rows), 0 for every other key."""
+    the hot keys (more than ``rows_per_chunk`` rows), 0 for every other key.
+    ``hot_rows`` takes a result of :func:`hot_key_rows` already at hand."""
     keys = list(keys)
     if not keys:
         return add_chunks(df, order_col, chunks)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > F.lit(rows_per_chunk)).orderBy(F.col("_rows").desc()).limit(max_hot)
-    hot_rows = hot.select(*keys).collect()
+    if hot_rows is None:
+        hot_rows = hot_key_rows(df, keys, rows_per_chunk, max_hot)
     if not hot_rows:
         return df.withColumn(CHUNK, F.lit(0))
     schema = T.StructType([df.schema[k] for k in keys])

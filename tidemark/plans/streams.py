@@ -8,6 +8,8 @@ a batch DataFrame.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,6 +138,10 @@ def history_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.history_pairs(spark, paths)
 
 
+#: Longest wait for the rate source's three micro-batches.
+RATE_SOURCE_TIMEOUT_S = 300
+
+
 def rate_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """A numbered, labelled stream with one row per gauge reading per batch,
     collected after a fixed number of micro-batches (a repeatable rate source)."""
@@ -148,11 +154,14 @@ def rate_source(spark: SparkSession, data_dir: str) -> DataFrame:
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .start()
     )
+    deadline = time.monotonic() + RATE_SOURCE_TIMEOUT_S
     try:
         while True:
             progress = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
             if len(progress) >= 3:
                 break
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"rate source made {len(progress)} of 3 batches in {RATE_SOURCE_TIMEOUT_S} s")
             query.awaitTermination(0.5)
     finally:
         query.stop()

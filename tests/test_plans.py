@@ -57,3 +57,13 @@ def test_filters_and_columns_reach_the_scan(spark, tiny):
     assert "ReadSchema: struct<line_id:bigint,landed_at:timestamp,value:string>" in plan
     plan = _plan(routing.project_sensor_ids(spark, tiny))
     assert "ReadSchema: struct<seq:bigint,sensor_id:string>" in plan
+
+
+@pytest.mark.parametrize("name,job", JOBS, ids=[j[0] for j in JOBS])
+def test_single_partition_only_for_chunk_totals(spark, tiny, name, job):
+    """Row data never funnels into one partition: the only single-partition
+    exchanges carry the per-chunk totals of a global arrival-order scan."""
+    lines = _plan(job(spark, tiny)).split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "HashAggregate(keys=[_chunk" in lines[i + 1], line

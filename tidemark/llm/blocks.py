@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def pack(docs: DataFrame, text: str = "text", block_bytes: int | None = None) ->
             )
 
         for batch in batches:
-            lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0)
+            lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0)
             ends = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64))
             start, before = 0, 0
             while start < batch.num_rows:

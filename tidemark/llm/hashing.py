@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: An odd multiplier and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -15,6 +18,9 @@ BYTE_CODES = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 64, 256,
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
+#: Bytes hashed at a time, so that the arrays in use stay in the processor's cache.
+STRETCH = 1 << 17
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole word (the finaliser of MurmurHash3)."""
@@ -26,6 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+@lru_cache(maxsize=4)
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
     out = np.full(n, base, np.uint64)
@@ -38,9 +45,11 @@ class RollingHash:
     """Hashes of any run ``codes[i:j]``, equal for equal runs wherever they stand."""
 
     def __init__(self, codes: np.ndarray):
+        # lengths are rounded up, so that slices share the powers
+        room = (len(codes) >> 16) + 1 << 16
         self._sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(codes * powers(BASE, len(codes)), out=self._sums[1:])
-        self._back = powers(INVERSE, len(codes) + 1)
+        np.cumsum(codes * powers(BASE, room)[: len(codes)], out=self._sums[1:])
+        self._back = powers(INVERSE, room)
 
     def every(self, length: int, start: int = 0, stop: int | None = None) -> np.ndarray:
         """Hashes of ``codes[i:i+length]`` for i from ``start`` to before ``stop``."""
@@ -58,7 +67,7 @@ def text_bytes(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarra
     """All texts as one array of UTF-8 bytes, and the offset where each begins (and the end)."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or offsets[-1] == offsets[0]:
         return np.empty(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
@@ -87,4 +96,10 @@ class Words:
         self.starts = np.flatnonzero(first)
         self.stops = np.flatnonzero(last) + 1
         self.bounds = np.searchsorted(self.starts, self.offsets)
-        self.hashes = RollingHash(BYTE_CODES[data]).runs(self.starts, self.stops)
+        self.hashes = np.empty(len(self.starts), np.uint64)
+        cuts = np.searchsorted(self.starts, np.arange(0, len(data) + STRETCH, STRETCH))
+        for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            if i < j:
+                low, high = self.starts[i], self.stops[j - 1]
+                rolling = RollingHash(BYTE_CODES[data[low:high]])
+                self.hashes[i:j] = rolling.runs(self.starts[i:j] - low, self.stops[i:j] - low)

@@ -27,7 +27,7 @@ from tidemark.llm.hashing import RollingHash, mix
 from tidemark.operators.scan import cut_lineage
 
 #: Items hashed at a time, which bounds a task's memory for texts of any length.
-SLICE = 1 << 20
+SLICE = 1 << 17
 
 UNLIKE = np.int64(-(1 << 63))
 
@@ -35,19 +35,19 @@ UNLIKE = np.int64(-(1 << 63))
 class Runs:
     """The runs of one slice of items.
 
-    ``starts`` and ``stops`` bound the window starts of each run.
+    ``starts`` and ``stops`` bound the window starts of each run, counted from the
+    slice's first item.
     """
 
     def __init__(self, codes: np.ndarray, room: np.ndarray, window: int, k: int):
         """``room``: for each item, the items from it to the end of its document."""
-        self.hash = RollingHash(codes)
-        self.window = window
         n = len(codes) - window + 1
         if n <= 0:
             self.starts = self.stops = np.empty(0, np.int64)
             self.anchors = self.keys = np.empty(0, np.uint64)
             return
-        grams = self.hash.every(k)
+        rolling = RollingHash(codes)
+        grams = rolling.every(k)
         low = np.uint64((1 << 22) - 1)
         best = (grams & ~low) | (low - np.arange(len(grams), dtype=np.uint64))
         width, reach = window - k + 1, 1
@@ -56,40 +56,40 @@ class Runs:
             reach *= 2
         if width > reach:
             best = np.minimum(best[: reach - width], best[width - reach :])
-        at = (low - (best & low)).astype(np.int64)
-        at[room[:n] < window] = -1
-        edge = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1], [True]]))
+        best[room[:n] < window] = 0
+        edge = np.flatnonzero(np.concatenate([[True], best[1:] != best[:-1], [True]]))
         starts, stops = edge[:-1], edge[1:]
-        real = at[starts] >= 0
+        real = best[starts] > 0
         self.starts, self.stops = starts[real], stops[real]
-        where = at[self.starts]
+        where = (low - (best[self.starts] & low)).astype(np.int64)
         self.anchors = mix(grams[where] + np.uint64(1))
-        whole = self.hash.runs(self.starts, self.stops + (window - 1))
+        whole = rolling.runs(self.starts, self.stops + (window - 1))
         shape = (where - self.starts) * (1 << 20) + (self.stops - self.starts)
         self.keys = mix(whole ^ mix(shape.astype(np.uint64)))
 
-    def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the chosen runs: the run of each window, its start and its hash."""
-        sizes = (self.stops - self.starts)[chosen]
-        run = np.repeat(chosen, sizes)
-        before = np.cumsum(sizes) - sizes
-        start = np.arange(len(run)) - np.repeat(before, sizes) + self.starts[run]
-        return run, start, self.hash.runs(start, start + self.window)
-
 
 class Sequences:
     """The items of a block's documents, cut into slices that overlap by a window."""
 
-    def __init__(self, codes: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray):
-        self.codes, self.bounds, self.doc_ids = codes, bounds, doc_ids
+    def __init__(self, items: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray):
+        self.items, self.bounds, self.doc_ids = items, bounds, doc_ids
+
+    def codes(self, low: int, high: int) -> np.ndarray:
+        """A 64-bit code for each item."""
+        return self.items[low:high]
 
-    def slices(self, window: int, k: int, size: int):
-        n = len(self.codes)
-        ends = np.repeat(self.bounds[1:], np.diff(self.bounds))
+    def slices(self, window: int, k: int, size: int) -> list[tuple[int, Runs]]:
+        """The runs of each slice, with the slice's first item."""
+        n = len(self.items)
+        found = []
         for low in range(0, n, size):
             high = min(n, low + size + window - 1)
-            room = ends[low:high] - np.arange(low, high)
-            yield low, Runs(self.codes[low:high], room, window, k)
+            at = np.arange(low, high)
+            inside = slice(*np.searchsorted(self.bounds, [low, high], "right"))
+            ends = np.append(self.bounds[inside], n)
+            room = np.repeat(ends, np.diff(np.concatenate([[low], np.minimum(ends, high)]))) - at
+            found.append((low, Runs(self.codes(low, high), room, window, k)))
+        return found
 
     def owner(self, at: np.ndarray) -> np.ndarray:
         """The id of the document that holds each position."""
@@ -141,9 +141,9 @@ class _Search:
     def repeated(self, total: np.ndarray, own: np.ndarray) -> np.ndarray:
         return total < own if self.how is np.minimum else total > 1
 
-    def runs(self, seq: Sequences) -> tuple[np.ndarray, np.ndarray]:
+    def runs(self, seq: Sequences, slices: list) -> tuple[np.ndarray, np.ndarray]:
         pairs, vals = [np.empty((0, 2), np.uint64)], [np.empty(0, np.int64)]
-        for low, r in seq.slices(*self.cut):
+        for low, r in slices:
             p, v = _per_run(
                 np.column_stack([r.anchors, r.keys]), self.values(seq, low + r.starts), self.how
             )
@@ -174,23 +174,35 @@ class _Search:
 
     def known_runs(self, seq: Sequences, known, totals):
         """Each slice's runs with their values over the corpus, ``UNLIKE`` where open."""
-        pairs, vals = self.runs(seq)
+        slices = seq.slices(*self.cut)
+        pairs, vals = self.runs(seq, slices)
         if not len(pairs):
             return
         first, _, home = _per_anchor(pairs, vals, self.how)
         anchors = pairs[first, 0]
         home = _override(anchors, home, known, totals)
-        for low, r in seq.slices(*self.cut):
+        for low, r in slices:
             yield low, r, home[np.searchsorted(anchors, r.anchors)]
 
+    def windows(self, seq: Sequences, low: int, r: Runs, chosen: np.ndarray):
+        """The start, within the slice, and hash of each window in the chosen runs."""
+        if not chosen.any():
+            return np.empty(0, np.int64), np.empty(0, np.uint64)
+        starts, sizes = r.starts[chosen], (r.stops - r.starts)[chosen]
+        first = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+        start = first + np.arange(len(first))
+        rolling = RollingHash(seq.codes(low, low + int(start[-1]) + self.window))
+        return start, rolling.runs(start, start + self.window)
+
     def open_windows(self, seq: Sequences, known, totals):
         """The start and hash of each window in runs that are still open."""
         for low, r, total in self.known_runs(seq, known, totals):
-            _, start, keys = r.windows(np.flatnonzero(total == UNLIKE))
+            start, keys = self.windows(seq, low, r, total == UNLIKE)
             yield low + start, keys
 
     def ask_runs(self, row: dict):
-        return self.runs(self.sequences_of(B.unpack(row["docs"])))
+        seq = self.sequences_of(B.unpack(row["docs"]))
+        return self.runs(seq, seq.slices(*self.cut))
 
     def ask_windows(self, row: dict):
         seq = self.sequences_of(B.unpack(row["docs"]))
@@ -204,14 +216,15 @@ class _Search:
     def covered(self, seq: Sequences, answers) -> np.ndarray:
         """A mark for each item that a repeated window covers."""
         known, totals = B.read_answers(answers)
-        edges = np.zeros(len(seq.codes) + 1, np.int32)
+        n = len(seq.items)
+        begins = np.zeros(n, bool)
         starts, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for low, r, total in self.known_runs(seq, known, totals):
             is_open = total == UNLIKE
             hit = ~is_open & self.repeated(total, self.values(seq, low + r.starts))
-            np.add.at(edges, low + r.starts[hit], 1)
-            np.add.at(edges, low + r.stops[hit] + self.window - 1, -1)
-            _, start, found = r.windows(np.flatnonzero(is_open))
+            for i, j in zip((low + r.starts[hit]).tolist(), (low + r.stops[hit]).tolist()):
+                begins[i:j] = True
+            start, found = self.windows(seq, low, r, is_open)
             starts.append(low + start)
             keys.append(found)
         start, key = np.concatenate(starts), np.concatenate(keys)
@@ -219,10 +232,16 @@ class _Search:
             own = self.values(seq, start)
             home, vals = B.combine(key, own, self.how)
             vals = _override(home, vals, known, totals)
-            hit = start[self.repeated(vals[np.searchsorted(home, key)], own)]
-            np.add.at(edges, hit, 1)
-            np.add.at(edges, hit + self.window, -1)
-        return np.cumsum(edges[:-1]) > 0
+            begins[start[self.repeated(vals[np.searchsorted(home, key)], own)]] = True
+        # an item is covered if a repeated window began less than a window before it
+        covered = np.empty(n, bool)
+        last = -self.window
+        for low in range(0, n, SLICE):
+            at = np.arange(low, min(n, low + SLICE))
+            begun = np.maximum.accumulate(np.where(begins[low : low + SLICE], at, last))
+            covered[low : low + SLICE] = at - begun < self.window
+            last = int(begun[-1])
+        return covered
 
 
 def mark_repeats(

@@ -53,10 +53,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, keep_text: bool
         before = np.concatenate([[0], np.cumsum(covered)])
         removed = before[words.bounds[1:]] - before[words.bounds[:-1]]
         texts = []
+        # each stretch of kept words is cut out whole; split() parts at the same six characters
         for low, high in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
-            kept = low + np.flatnonzero(~covered[low:high])
-            spans = zip(words.starts[kept].tolist(), words.stops[kept].tolist())
-            texts.append(b" ".join([data[i:j] for i, j in spans]))
+            edges = np.flatnonzero(np.diff(covered[low:high], prepend=True, append=True)) + low
+            first, last = words.starts[edges[::2]].tolist(), words.stops[edges[1::2] - 1].tolist()
+            texts.append(b" ".join([w for i, j in zip(first, last) for w in data[i:j].split()]))
         return pa.RecordBatch.from_arrays(
             [
                 table.column("doc_id").combine_chunks(),

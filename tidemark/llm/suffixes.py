@@ -32,7 +32,10 @@ class _ByteSequences(Sequences):
     def __init__(self, table: pa.Table):
         self.data, offsets = text_bytes(table.column("text"))
         ids = np.zeros(table.num_rows, np.int64)
-        super().__init__(BYTE_CODES[self.data], offsets, ids)
+        super().__init__(self.data, offsets, ids)
+
+    def codes(self, low: int, high: int) -> np.ndarray:
+        return BYTE_CODES[self.data[low:high]]
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_text: bool = True) -> DataFrame:
@@ -51,24 +54,19 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_text: bool
     """
 
     def finish(table: pa.Table, seq: _ByteSequences, covered: np.ndarray) -> pa.RecordBatch:
-        offsets = seq.bounds
-        rises = np.zeros(len(covered) + 1, np.int64)
-        rises[1:] = np.cumsum(covered & ~np.concatenate([[False], covered[:-1]]))
-        before = np.concatenate([[0], np.cumsum(covered)])
-        # a stretch that begins at a text's first byte may follow one that ends the text before
-        low, high = offsets[:-1], offsets[1:]
-        filled = high > low
-        joined = np.zeros(len(low), np.int64)
-        at = low[filled]
-        joined[filled] = covered[at] & (at > 0) & covered[at - 1]
-        kept = [seq.data[i:j][~covered[i:j]].tobytes() for i, j in zip(low.tolist(), high.tolist())]
+        removed, spans, kept = [], [], []
+        for low, high in zip(seq.bounds[:-1].tolist(), seq.bounds[1:].tolist()):
+            gone = covered[low:high]
+            removed.append(np.count_nonzero(gone))
+            spans.append(np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum()))
+            kept.append(seq.data[low:high][~gone].tobytes())
         texts = [t.decode("utf-8", "ignore") if keep_text else None for t in kept]
         return pa.RecordBatch.from_arrays(
             [
                 table.column("doc_id").combine_chunks(),
-                pa.array(high - low, pa.int64()),
-                pa.array(before[high] - before[low], pa.int64()),
-                pa.array(rises[high] - rises[low] + joined, pa.int64()),
+                pa.array(np.diff(seq.bounds), pa.int64()),
+                pa.array(removed, pa.int64()),
+                pa.array(spans, pa.int64()),
                 pa.array(texts, pa.string()),
                 pa.array([hashlib.sha256(t).hexdigest() for t in kept], pa.string()),
             ],

@@ -23,6 +23,11 @@ def md5(data: bytes) -> bytes:
     return hashlib.md5(data, usedforsecurity=False).digest()
 
 
+def squeezed(data: bytes) -> bytes:
+    """Compressed bytes: equal for equal texts only, and a third of the size to compare."""
+    return pa.compress(data, "zstd", asbytes=True)
+
+
 def _sign(docs: DataFrame, digest: Callable[[bytes], bytes], with_text: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -34,7 +39,7 @@ def _sign(docs: DataFrame, digest: Callable[[bytes], bytes], with_text: bool) ->
                     batch.column("doc_id"),
                     pa.array([digest(t) for t in texts], pa.binary()),
                     pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string()),
-                    pa.array(texts if with_text else [None] * len(texts), pa.binary()),
+                    pa.array([squeezed(t) if with_text else None for t in texts], pa.binary()),
                 ],
                 ["doc_id", "digest", "text_sha256", "text"],
             )

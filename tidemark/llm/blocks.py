@@ -29,7 +29,7 @@ from tidemark.operators.scan import cut_lineage
 #: Bytes of text in one block. A longer document is a block of its own.
 BLOCK_BYTES = 4 << 20
 #: Blocks whose keys one bucket takes; a bucket is combined in one task's memory.
-BLOCKS_PER_BUCKET = 8
+BLOCKS_PER_BUCKET = 4
 
 ASKED = "bucket long, block long, keys binary, vals binary"
 ANSWERED = "block long, keys binary, vals binary"
@@ -160,7 +160,8 @@ def answer(
     """Rows ``ANSWERED`` for each block, from all keys of a bucket at once.
 
     ``resolve(keys, vals, owner)`` gets the keys of all blocks with the index of the
-    block each came from, and returns keys, values and owners to send back.
+    block each came from, and returns keys, values and owners to send back. What it
+    sends to owner -1 gets the block number -1, for sums over the whole corpus.
     ``width`` is the number of unsigned 64-bit words in a key.
     """
 
@@ -174,11 +175,10 @@ def answer(
             flat.reshape(-1, width) if width > 1 else flat, np.concatenate(vals), owner
         )
         order = np.argsort(owner, kind="stable")
-        cuts = np.searchsorted(owner[order], np.arange(len(ids) + 1))
+        to, cuts = np.unique(owner[order], return_index=True)
         rows = []
-        for b in np.flatnonzero(np.diff(cuts)):
-            own = order[cuts[b] : cuts[b + 1]]
-            rows.append((int(ids[b]), keys[own].tobytes(), vals[own].tobytes()))
+        for b, own in zip(to.tolist(), np.split(order, cuts[1:])):
+            rows.append((int(ids[b]) if b >= 0 else -1, keys[own].tobytes(), vals[own].tobytes()))
         batch = record_batch(rows, [pa.int64(), pa.binary(), pa.binary()], ["block", "keys", "vals"])
         return pa.Table.from_batches([batch])
 

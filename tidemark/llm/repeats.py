@@ -1,15 +1,17 @@
 """Find every window of W consecutive items that stands in more than one place.
 
 The items are words or bytes, as 64-bit codes. Shuffling every window would cost
-many times the text, so the search narrows down in two exact rounds.
+many times the text, so the search narrows down in exact rounds.
 
 1. Each window points at its anchor: the k items inside it with the smallest hash
    (the rightmost, if equal). Equal windows point at equal anchors. The consecutive
    windows with one anchor form a run, and blocks exchange one entry for each run:
    the anchor's hash and the run's own hash. An anchor that stands once has no
    repeated window. An anchor whose runs are all alike settles them all at once.
-2. Only where one anchor has unlike runs, as at the ends of a repeated passage, are
-   the single windows exchanged.
+2. Where one anchor has unlike runs, as at the ends of a repeated passage, one of each
+   kind stays open; its equals are settled. Long runs are parted by each window's
+   distance to the anchor, and the parts are settled in the same way. The windows
+   still open are exchanged one by one.
 
 Values travel with the keys: the smallest document id, or the number of places.
 """
@@ -21,6 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.llm import blocks as B
 from tidemark.llm.hashing import RollingHash, mix
@@ -29,23 +32,35 @@ from tidemark.operators.scan import cut_lineage
 #: Items hashed at a time, which bounds a task's memory for texts of any length.
 SLICE = 1 << 17
 
-UNLIKE = np.int64(-(1 << 63))
+#: Answers for runs that stay open, and for those that also stand elsewhere unchanged.
+OPEN = np.int64(-(1 << 63))
+OPEN_TWIN = OPEN + 1
 
 
 class Runs:
     """The runs of one slice of items.
 
     ``starts`` and ``stops`` bound the window starts of each run, counted from the
-    slice's first item.
+    slice's first item. ``places`` is 2 where a run is known to stand elsewhere, else 1.
     """
 
-    def __init__(self, codes: np.ndarray, room: np.ndarray, window: int, k: int):
+    def __init__(self, starts, stops, anchors, where, places, rolling: RollingHash | None, window: int):
+        self.starts, self.stops, self.anchors = starts, stops, anchors
+        self.where, self.places = where, places
+        if not len(starts):
+            self.keys = np.empty(0, np.uint64)
+            return
+        whole = rolling.runs(starts, stops + (window - 1))
+        shape = (where - starts) * (1 << 20) + (stops - starts)
+        self.keys = mix(whole ^ mix(shape.astype(np.uint64)))
+
+    @classmethod
+    def of(cls, codes: np.ndarray, room: np.ndarray, window: int, k: int) -> Runs:
         """``room``: for each item, the items from it to the end of its document."""
         n = len(codes) - window + 1
+        none = np.empty(0, np.int64)
         if n <= 0:
-            self.starts = self.stops = np.empty(0, np.int64)
-            self.anchors = self.keys = np.empty(0, np.uint64)
-            return
+            return cls(none, none, none.view(np.uint64), none, none, None, window)
         rolling = RollingHash(codes)
         grams = rolling.every(k)
         low = np.uint64((1 << 22) - 1)
@@ -60,12 +75,28 @@ class Runs:
         edge = np.flatnonzero(np.concatenate([[True], best[1:] != best[:-1], [True]]))
         starts, stops = edge[:-1], edge[1:]
         real = best[starts] > 0
-        self.starts, self.stops = starts[real], stops[real]
-        where = (low - (best[self.starts] & low)).astype(np.int64)
-        self.anchors = mix(grams[where] + np.uint64(1))
-        whole = rolling.runs(self.starts, self.stops + (window - 1))
-        shape = (where - self.starts) * (1 << 20) + (self.stops - self.starts)
-        self.keys = mix(whole ^ mix(shape.astype(np.uint64)))
+        starts, stops = starts[real], stops[real]
+        where = (low - (best[starts] & low)).astype(np.int64)
+        places = np.ones(len(starts), np.int64)
+        return cls(starts, stops, mix(grams[where] + np.uint64(1)), where, places, rolling, window)
+
+    def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The run and the start of each window in the chosen runs."""
+        runs = np.flatnonzero(chosen)
+        sizes = (self.stops - self.starts)[runs]
+        first = np.repeat(self.starts[runs] - (np.cumsum(sizes) - sizes), sizes)
+        return np.repeat(runs, sizes), first + np.arange(len(first))
+
+    def parted(self, chosen: np.ndarray, step: int, codes: np.ndarray, window: int) -> Runs:
+        """The chosen runs, cut where the distance to the anchor passes a multiple of ``step``."""
+        run, start = self.windows(chosen)
+        part = (self.where[run] - start) // step
+        new = (run[1:] != run[:-1]) | (part[1:] != part[:-1])
+        edge = np.flatnonzero(np.concatenate([[True], new]))
+        run, starts = run[edge], start[edge]
+        stops = np.append(start[edge[1:] - 1], start[-1]) + 1
+        anchors = mix(self.anchors[run] ^ mix((part[edge] + step).astype(np.uint64)))
+        return Runs(starts, stops, anchors, self.where[run], self.places[run], RollingHash(codes), window)
 
 
 class Sequences:
@@ -88,7 +119,7 @@ class Sequences:
             inside = slice(*np.searchsorted(self.bounds, [low, high], "right"))
             ends = np.append(self.bounds[inside], n)
             room = np.repeat(ends, np.diff(np.concatenate([[low], np.minimum(ends, high)]))) - at
-            found.append((low, Runs(self.codes(low, high), room, window, k)))
+            found.append((low, Runs.of(self.codes(low, high), room, window, k)))
         return found
 
     def owner(self, at: np.ndarray) -> np.ndarray:
@@ -112,14 +143,6 @@ def _per_run(pairs: np.ndarray, vals: np.ndarray, how: np.ufunc) -> tuple[np.nda
     return pairs[first], how.reduceat(vals, first)
 
 
-def _per_anchor(pairs: np.ndarray, vals: np.ndarray, how: np.ufunc):
-    """For pairs in order: each anchor's first row, row count, and value or ``UNLIKE``."""
-    first = _firsts(pairs[:, 0])
-    sizes = np.diff(np.append(first, len(pairs)))
-    unlike = pairs[first, 1] != pairs[first + sizes - 1, 1]
-    return first, sizes, np.where(unlike, UNLIKE, how.reduceat(vals, first))
-
-
 def _override(keys, vals, known, totals) -> np.ndarray:
     """``vals``, replaced where the answers know the key."""
     if not len(known) or not len(keys):
@@ -131,37 +154,46 @@ def _override(keys, vals, known, totals) -> np.ndarray:
 class _Search:
     """What each task does; ``how`` is ``np.minimum`` of document ids or ``np.add`` of places."""
 
-    def __init__(self, sequences_of, window: int, k: int, how: np.ufunc):
-        self.sequences_of, self.window, self.how = sequences_of, window, how
+    def __init__(self, sequences_of, window: int, k: int, how: np.ufunc, steps: tuple[int, ...]):
+        self.sequences_of, self.window, self.how, self.steps = sequences_of, window, how, steps
         self.cut = (window, k, SLICE)
 
-    def values(self, seq: Sequences, at: np.ndarray) -> np.ndarray:
-        return seq.owner(at) if self.how is np.minimum else np.ones(len(at), np.int64)
+    def values(self, seq: Sequences, at: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return seq.owner(at) if self.how is np.minimum else places
 
     def repeated(self, total: np.ndarray, own: np.ndarray) -> np.ndarray:
         return total < own if self.how is np.minimum else total > 1
 
-    def runs(self, seq: Sequences, slices: list) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(self, seq: Sequences, slices: list) -> tuple[np.ndarray, np.ndarray]:
         pairs, vals = [np.empty((0, 2), np.uint64)], [np.empty(0, np.int64)]
         for low, r in slices:
             p, v = _per_run(
-                np.column_stack([r.anchors, r.keys]), self.values(seq, low + r.starts), self.how
+                np.column_stack([r.anchors, r.keys]), self.values(seq, low + r.starts, r.places), self.how
             )
             pairs.append(p)
             vals.append(v)
         return _per_run(np.concatenate(pairs), np.concatenate(vals), self.how)
 
     def settle_runs(self, pairs, vals, owner):
-        """Answer the anchors that several blocks have, or that have unlike runs."""
-        order = np.lexsort((pairs[:, 1], pairs[:, 0]))
+        """Answer all runs of anchors that more than one block, or more than one run, has."""
+        order = np.lexsort((vals, pairs[:, 1], pairs[:, 0]))
         pairs, vals, owner = pairs[order], vals[order], owner[order]
-        first, sizes, total = _per_anchor(pairs, vals, self.how)
-        send = np.repeat(sizes > 1, sizes)
-        # a block with several runs of one anchor needs one answer
-        again = np.zeros(len(owner), bool)
-        again[1:] = (owner[1:] == owner[:-1]) & (pairs[1:, 0] == pairs[:-1, 0])
-        send &= ~again
-        return pairs[send, 0], np.repeat(total, sizes)[send], owner[send]
+        anchors, runs = _firsts(pairs[:, 0]), np.flatnonzero(
+            np.concatenate([[True], (pairs[1:] != pairs[:-1]).any(axis=1)])
+        )
+        size = np.diff(np.append(anchors, len(pairs)))
+        kinds = np.diff(np.append(np.searchsorted(runs, anchors), len(runs)))
+        total = np.repeat(self.how.reduceat(vals, runs), np.diff(np.append(runs, len(pairs))))
+        leads = np.zeros(len(pairs), bool)
+        leads[runs] = True
+        if self.how is np.minimum:
+            leads = total == vals
+            still_open = np.full(len(pairs), OPEN)
+        else:
+            still_open = np.where(total > 1, OPEN_TWIN, OPEN)
+        result = np.where(leads & np.repeat(kinds > 1, size), still_open, total)
+        send = np.repeat(size > 1, size)
+        return pairs[send, 1], result[send], owner[send]
 
     def settle_windows(self, keys, vals, owner):
         """Answer the windows whose value changes by what other blocks have."""
@@ -172,66 +204,83 @@ class _Search:
         send = total != vals
         return keys[send], total[send], owner[send]
 
-    def known_runs(self, seq: Sequences, known, totals):
-        """Each slice's runs with their values over the corpus, ``UNLIKE`` where open."""
-        slices = seq.slices(*self.cut)
-        pairs, vals = self.runs(seq, slices)
-        if not len(pairs):
-            return
-        first, _, home = _per_anchor(pairs, vals, self.how)
-        anchors = pairs[first, 0]
-        home = _override(anchors, home, known, totals)
-        for low, r in slices:
-            yield low, r, home[np.searchsorted(anchors, r.anchors)]
-
-    def windows(self, seq: Sequences, low: int, r: Runs, chosen: np.ndarray):
-        """The start, within the slice, and hash of each window in the chosen runs."""
-        if not chosen.any():
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
-        starts, sizes = r.starts[chosen], (r.stops - r.starts)[chosen]
-        first = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-        start = first + np.arange(len(first))
-        rolling = RollingHash(seq.codes(low, low + int(start[-1]) + self.window))
-        return start, rolling.runs(start, start + self.window)
-
-    def open_windows(self, seq: Sequences, known, totals):
-        """The start and hash of each window in runs that are still open."""
-        for low, r, total in self.known_runs(seq, known, totals):
-            start, keys = self.windows(seq, low, r, total == UNLIKE)
-            yield low + start, keys
+    def settled(self, seq: Sequences, slices: list, known, totals) -> list[np.ndarray]:
+        """For each slice, its runs' values over the corpus, or that they are open."""
+        pairs, vals = self.pairs(seq, slices)
+        order = np.argsort(pairs[:, 1])
+        keys = pairs[order, 1]
+        vals = _override(keys, vals[order], known, totals)
+        found = []
+        for _, r in slices:
+            total = vals[np.searchsorted(keys, r.keys)] if len(r.keys) else np.empty(0, np.int64)
+            r.places = np.where(total == OPEN_TWIN, 2, r.places)
+            found.append(total)
+        return found
+
+    def parted(self, seq: Sequences, slices: list, totals: list[np.ndarray], step: int) -> list:
+        """The open runs of each slice, in parts."""
+        found = []
+        for (low, r), total in zip(slices, totals):
+            is_open = total <= OPEN_TWIN
+            if is_open.any():
+                codes = seq.codes(low, low + int(r.stops[is_open].max()) + self.window - 1)
+                found.append((low, r.parted(is_open, step, codes, self.window)))
+        return found
+
+    def windows(self, seq: Sequences, slices: list, totals: list[np.ndarray]):
+        """The start, hash and own value of each window that is still open, slice by slice."""
+        for (low, r), total in zip(slices, totals):
+            is_open = total <= OPEN_TWIN
+            if is_open.any():
+                run, start = r.windows(is_open)
+                rolling = RollingHash(seq.codes(low, low + int(start[-1]) + self.window))
+                keys = rolling.runs(start, start + self.window)
+                yield low + start, keys, self.values(seq, low + start, r.places[run])
 
     def ask_runs(self, row: dict):
+        """The runs of a block, or after earlier answers the parts of those still open."""
         seq = self.sequences_of(B.unpack(row["docs"]))
-        return self.runs(seq, seq.slices(*self.cut))
+        slices = seq.slices(*self.cut)
+        for step in self.steps[: row["round"]]:
+            totals = self.settled(seq, slices, *B.read_answers(row["answers"]))
+            slices = self.parted(seq, slices, totals, step)
+        return self.pairs(seq, slices)
 
     def ask_windows(self, row: dict):
         seq = self.sequences_of(B.unpack(row["docs"]))
+        answers = B.read_answers(row["answers"])
+        slices = seq.slices(*self.cut)
+        totals = self.settled(seq, slices, *answers)
+        for step in self.steps:
+            slices = self.parted(seq, slices, totals, step)
+            totals = self.settled(seq, slices, *answers)
         keys, vals = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for start, found in self.open_windows(seq, *B.read_answers(row["answers"])):
-            own, val = B.combine(found, self.values(seq, start), self.how)
+        for _, found, own in self.windows(seq, slices, totals):
+            own, val = B.combine(found, own, self.how)
             keys.append(own)
             vals.append(val)
         return B.combine(np.concatenate(keys), np.concatenate(vals), self.how)
 
     def covered(self, seq: Sequences, answers) -> np.ndarray:
         """A mark for each item that a repeated window covers."""
-        known, totals = B.read_answers(answers)
+        known = B.read_answers(answers)
         n = len(seq.items)
         begins = np.zeros(n, bool)
-        starts, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-        for low, r, total in self.known_runs(seq, known, totals):
-            is_open = total == UNLIKE
-            hit = ~is_open & self.repeated(total, self.values(seq, low + r.starts))
-            for i, j in zip((low + r.starts[hit]).tolist(), (low + r.stops[hit]).tolist()):
-                begins[i:j] = True
-            start, found = self.windows(seq, low, r, is_open)
-            starts.append(low + start)
-            keys.append(found)
-        start, key = np.concatenate(starts), np.concatenate(keys)
-        if len(start):
-            own = self.values(seq, start)
+        slices = seq.slices(*self.cut)
+        for step in (*self.steps, None):
+            totals = self.settled(seq, slices, *known)
+            for (low, r), total in zip(slices, totals):
+                own = self.values(seq, low + r.starts, r.places)
+                hit = (total == OPEN_TWIN) | (total > OPEN_TWIN) & self.repeated(total, own)
+                for i, j in zip((low + r.starts[hit]).tolist(), (low + r.stops[hit]).tolist()):
+                    begins[i:j] = True
+            if step:
+                slices = self.parted(seq, slices, totals, step)
+        found = list(self.windows(seq, slices, totals))
+        if found:
+            start, key, own = (np.concatenate(x) for x in zip(*found))
             home, vals = B.combine(key, own, self.how)
-            vals = _override(home, vals, known, totals)
+            vals = _override(home, vals, *known)
             begins[start[self.repeated(vals[np.searchsorted(home, key)], own)]] = True
         # an item is covered if a repeated window began less than a window before it
         covered = np.empty(n, bool)
@@ -252,18 +301,25 @@ def mark_repeats(
     how: np.ufunc,
     finish: Callable[[pa.Table, Sequences, np.ndarray], pa.RecordBatch],
     schema: str,
+    steps: tuple[int, ...] = (),
 ) -> DataFrame:
     """Mark the items covered by repeated windows, and return ``finish``'s rows.
 
     With ``how=np.minimum`` a window counts as repeated where it also starts in a
     document with a smaller id; with ``np.add``, where it starts anywhere else.
     ``finish`` gets a block's documents, their items, and a mark for each item.
+    ``steps``: the sizes of the parts that open runs are cut into, round by round.
     """
-    search = _Search(sequences_of, window, k, how)
-    asked = B.ask(packed.rows, packed.buckets, search.ask_runs)
-    runs = cut_lineage(B.answer(asked, search.settle_runs, width=2), "runs")
-    asked = B.ask(B.with_answers(packed.rows, runs), packed.buckets, search.ask_windows)
-    windows = B.answer(asked, search.settle_windows)
+    search = _Search(sequences_of, window, k, how, steps)
+    rows = packed.rows.withColumn("answers", F.lit(None))
+    answers = None
+    for done in range(len(steps) + 1):
+        asked = B.ask(rows.withColumn("round", F.lit(done)), packed.buckets, search.ask_runs)
+        settled = cut_lineage(B.answer(asked, search.settle_runs, width=2), "runs")
+        answers = answers.unionByName(settled) if answers else settled
+        rows = B.with_answers(packed.rows, answers)
+    asked = B.ask(rows, packed.buckets, search.ask_windows)
+    answers = answers.unionByName(B.answer(asked, search.settle_windows))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in B.block_rows(batches):
@@ -271,4 +327,4 @@ def mark_repeats(
             seq = sequences_of(table)
             yield finish(table, seq, search.covered(seq, row["answers"]))
 
-    return B.with_answers(packed.rows, runs.unionByName(windows)).mapInArrow(mark, schema)
+    return B.with_answers(packed.rows, answers).mapInArrow(mark, schema)

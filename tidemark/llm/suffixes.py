@@ -27,6 +27,9 @@ SCHEMA = (
 #: Bytes in an anchor.
 ANCHOR_BYTES = 24
 
+#: Strings in a part of an interval, about the root of those that share an anchor.
+PART = 12
+
 
 class _ByteSequences(Sequences):
     def __init__(self, table: pa.Table):
@@ -75,7 +78,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_text: bool
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     k = min(ANCHOR_BYTES, length)
-    return mark_repeats(pack(rows), _ByteSequences, length, k, np.add, finish, SCHEMA)
+    return mark_repeats(pack(rows), _ByteSequences, length, k, np.add, finish, SCHEMA, steps=(PART,))
 
 
 def repeated_strings(spark, data_dir: str) -> DataFrame:

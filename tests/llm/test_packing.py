@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm import packing
+from tidemark.llm import ranks
 from tidemark.llm.packing import ByteEncoder, pack_documents, plan_sequences
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -47,7 +47,7 @@ def test_no_pieces():
 
 @pytest.mark.skipif(not os.path.isfile(PATH), reason="TOKENIZER_DIR has no vocabulary")
 def test_documents_come_back_from_their_sequences(spark, monkeypatch):
-    monkeypatch.setattr(packing, "ROWS_PER_CHUNK", 20)
+    monkeypatch.setattr(ranks, "ROWS_PER_CHUNK", 20)
     library = Tokenizer.from_file(PATH)
     rng = random.Random(1)
     texts = [None, "", "  two  spaces \n\n", "it's<|endoftext|> over", "Հ՘ \x1c\x85x", "naïve 日本 🎉"]

@@ -8,6 +8,7 @@ planned places by their rank among pieces of the same length.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import zlib
@@ -18,50 +19,48 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+import tiktoken
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tidemark.llm.tokens import UNSETTLED
+from tidemark.llm.ranks import with_rank
+from tidemark.llm.tokens import UNSETTLED, byte_letters
 from tidemark.operators.scan import cut_lineage
 
 #: The split pattern of this family of byte-level vocabularies.
-PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-#: Words remembered by one task; the memory is emptied when it is full.
-REMEMBERED = 500_000
-#: Pieces ranked in one task.
-ROWS_PER_CHUNK = 500_000
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
 
-class ByteEncoder(dict):
-    """Token ids of texts as little-endian bytes; remembers the ids of each word."""
+class ByteEncoder:
+    """Token ids of texts as little-endian bytes, for a byte-level vocabulary file.
+
+    The ids are those of the tokenizers library. The file's own encoder is slow, so it
+    only gets texts with special tokens or with characters that Unicode versions class
+    differently; a faster one built from the same vocabulary encodes the others.
+    """
 
     def __init__(self, spec: str):
-        super().__init__()
         self.library = Tokenizer.from_str(spec)
         self.library.no_truncation()
         self.library.no_padding()
         added = self.library.get_added_tokens_decoder().values()
         self.special = regex.compile("|".join(regex.escape(t.content) for t in added) or r"(?!)")
+        byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+        vocab = json.loads(spec)["model"]["vocab"]
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocab.items()}
+        self.fast = tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
     def whole(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[word] = self.whole(word)
-        return ids
-
     def encode(self, text: str) -> bytes:
         if UNSETTLED.search(text) or self.special.search(text):
             return self.whole(text)
-        return b"".join(map(self.__getitem__, PIECES.findall(text)))
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
 def cut_documents(
@@ -186,21 +185,6 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     return places
 
 
-def _ranked(pieces: DataFrame, rows: int) -> DataFrame:
-    """Add ``rank``, from 0 among pieces of the same length.
-
-    A length that a third of all pieces share is ranked in many chunks at once.
-    """
-    chunks = max(1, rows // ROWS_PER_CHUNK)
-    cut = pieces.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(chunks)))
-    before = Window.partitionBy("length").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = cut.groupBy("length", "chunk").agg(F.count(F.lit(1)).alias("n"))
-    sizes = sizes.select("length", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("length", "chunk").orderBy("doc_id", "piece")
-    ranked = cut.withColumn("inside", F.row_number().over(inside) - 1)
-    return ranked.join(sizes, ["length", "chunk"]).withColumn("rank", F.col("before") + F.col("inside"))
-
-
 def pack_documents(
     docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = True
 ) -> DataFrame:
@@ -222,7 +206,7 @@ def pack_documents(
     )
     # at most a few places for each of ``capacity`` lengths, for any corpus
     places = F.broadcast(pieces.sparkSession.createDataFrame(plan_sequences(counts, capacity), schema))
-    ranked = _ranked(pieces, sum(counts.values())).alias("p")
+    ranked = with_rank(pieces, ["length"], sum(counts.values())).alias("p")
     here = (F.col("p.length") == places["length"]) & F.col("rank").between(places["first"], places["last"] - 1)
     within = F.col("rank") - F.col("first")
     return ranked.join(places, here).select(

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+#: ``\z`` is the very end; ``$`` would also match before a final line end.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def strict_long(text: Column) -> Column:

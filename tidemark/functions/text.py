@@ -20,7 +20,7 @@ def split_fields(value: Column, sep: str) -> Column:
     ``""`` gives ``[""]``; a value made only of separators gives ``[]``.
     """
     esc = re.escape(sep)
-    stripped = F.regexp_replace(value, f"(?:{esc})+$", "")
+    stripped = F.rtrim(value, F.lit(sep))
     return (
         F.when(value == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))

@@ -18,8 +18,12 @@ def event_time(ts_seconds: Column) -> Column:
 
 
 def tumbling_start_seconds(ts_seconds: Column, size_s: int) -> Column:
-    """Start (epoch seconds) of the epoch-aligned ``size_s`` window holding ``ts``."""
-    return ts_seconds - F.pmod(ts_seconds, F.lit(size_s))
+    """Start (epoch seconds) of the epoch-aligned ``size_s`` window holding ``ts``.
+
+    BIGINT, so bounds next to the smallest and largest INT fit as well.
+    """
+    seconds = ts_seconds.cast("bigint")
+    return seconds - F.pmod(seconds, F.lit(size_s))
 
 
 def tumbling_start(ts_seconds: Column, size_s: int) -> Column:

@@ -7,12 +7,11 @@ all its pairs into one task, so:
 * the time-bounded joins add a time bucket to the join key: the window start for
   window joins, and for interval joins a bucket of the interval's width, with
   the left side copied into the (at most two) buckets its interval reaches;
-* every join then salts the keys that are still hot (:func:`salted_join`): a
-  map-side-combined count per key finds keys with more than ``rows_per_split``
-  left rows; each such key's left rows are spread over several salts by a hash
-  of the row, and its right rows are copied once per salt. Every pair still meets
-  exactly once, and no task gets more than about ``rows_per_split`` left rows of
-  one key. Cold keys join as usual, with salt 0.
+* every join then parts the pairs of busy keys (:func:`split_join`). A key with m
+  left and n right rows has m x n pairs, which form a grid; both sides are dealt to
+  rows and columns of cells by a hash of the row, and copied along the other
+  direction. Every pair meets in exactly one cell, and no cell has more than about
+  ``pairs_per_task`` pairs, whichever side is the busy one.
 """
 
 from __future__ import annotations
@@ -26,41 +25,35 @@ from tidemark.functions.timecols import tumbling_start_seconds
 from tidemark.operators.scan import MAX, prefix_scan
 
 
-#: Left rows of one key that one join task should get at most (a salt's share).
-ROWS_PER_SPLIT = 1_000_000
-#: Hottest keys salted at most; the rest join unsalted, which is still exact.
-MAX_HOT_KEYS = 1024
-#: Most salts one key is spread over.
-MAX_SALTS = 4096
+#: Pairs of one key that one join task should make at most.
+PAIRS_PER_TASK = 10_000_000
 
-SALT = "_salt"
 
+def split_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int) -> DataFrame:
+    """Keys with more pairs than one task should make: ``keys..., _across, _down``.
 
-def hot_key_salts(
-    df: DataFrame,
-    keys: Sequence[str],
-    rows_per_split: int = ROWS_PER_SPLIT,
-    max_hot: int = MAX_HOT_KEYS,
-    max_salts: int = MAX_SALTS,
-) -> DataFrame:
-    """Keys of ``df`` with more than ``rows_per_split`` rows and the number of
-    salts each needs: ``keys..., _salts``. At most ``max_hot`` rows (the
-    hottest keys), so the result is safe to broadcast whatever the data size."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > F.lit(rows_per_split)).orderBy(F.col("_rows").desc()).limit(max_hot)
-    salts = F.least(F.ceil(F.col("_rows") / F.lit(rows_per_split)), F.lit(max_salts))
-    return hot.select(*keys, salts.cast("int").alias("_salts"))
-
-
-def salted_join(
+    ``_across`` parts of the left rows and ``_down`` parts of the right rows make the
+    cells, in proportion to the rows of each side.
+    """
+    one = F.lit(1.0)
+    ln = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+    rn = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    m, n = F.col("_m").cast("double"), F.col("_n").cast("double")
+    cells = m * n / F.lit(float(pairs_per_task))
+    across = F.least(m, F.greatest(one, F.ceil(F.sqrt(cells * m / n)).cast("double")))
+    busy = ln.join(rn, on=list(keys), how="inner").where(cells > one).withColumn("_across", across)
+    down = F.least(n, F.greatest(one, F.ceil(cells / F.col("_across")).cast("double")))
+    return busy.select(*keys, F.col("_across").cast("int"), down.cast("int").alias("_down"))
+
+
+def split_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     condition: Callable[[Callable[[str], Column], Callable[[str], Column]], Column] | None = None,
-    rows_per_split: int = ROWS_PER_SPLIT,
-    max_hot: int = MAX_HOT_KEYS,
+    pairs_per_task: int = PAIRS_PER_TASK,
 ) -> DataFrame:
-    """Inner equi-join on ``keys`` that spreads hot keys over several tasks.
+    """Inner equi-join on ``keys`` that spreads the pairs of busy keys over tasks.
 
     Without ``condition`` the result has the columns of ``left.join(right,
     keys)``. With it, ``condition(l, r)`` adds a predicate over columns of the
@@ -68,23 +61,21 @@ def salted_join(
     (``_l.*``, ``_r.*``) for the caller to select from.
     """
     keys = list(keys)
-    hot_table = hot_key_salts(left, keys, rows_per_split, max_hot)
-    # at most max_hot rows reach the driver; none at all means no key is hot
-    hot_rows = hot_table.collect()
-    if not hot_rows:
-        if condition is None:
-            return left.join(right, on=keys, how="inner")
-        return _aliased_join(left, right, keys, condition)
-    hot = F.broadcast(left.sparkSession.createDataFrame(hot_rows, hot_table.schema))
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    ls = left.join(hot, on=keys, how="left").withColumn(SALT, F.pmod(row_hash, salts).cast("int")).drop("_salts")
-    rs = right.join(hot, on=keys, how="left").withColumn(
-        SALT, F.explode(F.sequence(F.lit(0), salts - F.lit(1)))
-    ).drop("_salts")
+    busy = split_keys(left, right, keys, pairs_per_task)
+    across, down = F.coalesce(F.col("_across"), F.lit(1)), F.coalesce(F.col("_down"), F.lit(1))
+
+    def cells(side: DataFrame, own: Column, own_name: str, other: Column, other_name: str) -> DataFrame:
+        row = F.xxhash64(*[F.col(c) for c in side.columns])
+        dealt = side.withColumn("_row", row).join(busy, on=keys, how="left")
+        dealt = dealt.withColumn(own_name, F.pmod(F.col("_row"), own).cast("int"))
+        copied = F.explode(F.sequence(F.lit(0), other - F.lit(1)))
+        return dealt.withColumn(other_name, copied).drop("_row", "_across", "_down")
+
+    ls = cells(left, across, "_i", down, "_j")
+    rs = cells(right, down, "_j", across, "_i")
     if condition is None:
-        return ls.join(rs, on=[*keys, SALT], how="inner").drop(SALT)
-    return _aliased_join(ls, rs, [*keys, SALT], condition)
+        return ls.join(rs, on=[*keys, "_i", "_j"], how="inner").drop("_i", "_j")
+    return _aliased_join(ls, rs, [*keys, "_i", "_j"], condition)
 
 
 def _aliased_join(left: DataFrame, right: DataFrame, keys: list[str], condition) -> DataFrame:
@@ -105,10 +96,10 @@ def _aliased_join(left: DataFrame, right: DataFrame, keys: list[str], condition)
 
 
 def history_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int = PAIRS_PER_TASK
 ) -> DataFrame:
-    """Every pair of rows with equal keys, over all history; hot keys salted."""
-    return salted_join(left, right, keys, rows_per_split=rows_per_split)
+    """Every pair of rows with equal keys, over all history; busy keys in parts."""
+    return split_join(left, right, keys, pairs_per_task=pairs_per_task)
 
 
 def window_join(
@@ -118,16 +109,16 @@ def window_join(
     left_ts: str,
     right_ts: str,
     size_s: int,
-    rows_per_split: int = ROWS_PER_SPLIT,
+    pairs_per_task: int = PAIRS_PER_TASK,
 ) -> DataFrame:
     """Pairs with equal key whose event times fall in the same tumbling window.
 
     Adds ``window_start_s``; the window is part of the join key, so a busy key is
-    spread over its windows, and a window still too busy is salted.
+    spread over its windows, and a window still too busy is parted.
     """
     lw = left.withColumn("window_start_s", tumbling_start_seconds(F.col(left_ts), size_s))
     rw = right.withColumn("window_start_s", tumbling_start_seconds(F.col(right_ts), size_s))
-    return salted_join(lw, rw, [key, "window_start_s"], rows_per_split=rows_per_split)
+    return split_join(lw, rw, [key, "window_start_s"], pairs_per_task=pairs_per_task)
 
 
 def interval_join(
@@ -138,7 +129,7 @@ def interval_join(
     right_ts: str,
     lower_s: int,
     upper_s: int,
-    rows_per_split: int = ROWS_PER_SPLIT,
+    pairs_per_task: int = PAIRS_PER_TASK,
 ) -> DataFrame:
     """Pairs with equal key and ``left_ts + lower <= right_ts <= left_ts + upper``.
 
@@ -148,15 +139,16 @@ def interval_join(
     Column names of the two sides must not clash apart from ``key``.
     """
     width = max(upper_s - lower_s, 1)
-    lo = F.floor((F.col(left_ts) + F.lit(lower_s)) / F.lit(width))
-    hi = F.floor((F.col(left_ts) + F.lit(upper_s)) / F.lit(width))
+    lo = F.floor((F.col(left_ts).cast("bigint") + F.lit(lower_s)) / F.lit(width))
+    hi = F.floor((F.col(left_ts).cast("bigint") + F.lit(upper_s)) / F.lit(width))
     lb = left.withColumn("_bucket", F.explode(F.sequence(lo, hi)))
     rb = right.withColumn("_bucket", F.floor(F.col(right_ts) / F.lit(width)))
 
     def in_range(lcol, rcol):
-        return (rcol(right_ts) >= lcol(left_ts) + F.lit(lower_s)) & (rcol(right_ts) <= lcol(left_ts) + F.lit(upper_s))
+        at = lcol(left_ts).cast("bigint")
+        return (rcol(right_ts) >= at + F.lit(lower_s)) & (rcol(right_ts) <= at + F.lit(upper_s))
 
-    joined = salted_join(lb, rb, [key, "_bucket"], condition=in_range, rows_per_split=rows_per_split)
+    joined = split_join(lb, rb, [key, "_bucket"], condition=in_range, pairs_per_task=pairs_per_task)
 
     def lcol(c: str):
         return F.col(f"_l.{c}")

@@ -36,7 +36,7 @@ def watermark_seconds(
     """Add ``name``: the largest ``ts_col`` among rows earlier in ``order``,
     minus ``delay_s`` (seconds; null for the first row)."""
     out = prefix_scan(df, [], order, {"_wmax": (MAX, F.col(ts_col))}, exclusive=True)
-    return out.withColumn(name, F.col("_wmax") - F.lit(delay_s)).drop("_wmax")
+    return out.withColumn(name, F.col("_wmax").cast("bigint") - F.lit(delay_s)).drop("_wmax")
 
 
 def classify(

@@ -6,16 +6,17 @@ are associative, so they run on the chunked scan of :mod:`tidemark.operators.sca
 and a hot key is split across tasks. The running top-k uses k chained running
 maxima (each a scan), which is linear per key instead of the quadratic cumulative
 list. The running histogram carries the histogram of earlier chunks into each
-chunk and finishes inside the chunk with a small pandas fold.
+chunk and finishes inside the chunk with a small fold over its sorted rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.scan import (
     CHUNK,
@@ -23,11 +24,13 @@ from tidemark.operators.scan import (
     MIN,
     SUM,
     add_key_chunks,
-    hot_key_rows,
     cut_lineage,
     prefix_scan,
 )
 
+#: Histograms held in memory at a time while a chunk is folded.
+HISTOGRAMS_PER_SLICE = 1000
+
 
 def rolling(
     df: DataFrame,
@@ -122,15 +125,11 @@ def running_histogram(
 
     The rows of a key are cut into chunks. Counts per (key, chunk, value) are
     aggregated in Spark; one pandas pass per key over that small table (chunks x
-    distinct values) gives the histogram each chunk starts from; each chunk is
-    then folded in order from that start. No task holds more than one chunk of
-    rows, and the output is one map per row, the size of the result itself.
+    distinct values) gives the histogram each chunk starts from. It goes before the
+    chunk's sorted rows, which a task then folds as they come: it holds one map and
+    a slice of the output, however long the chunk.
     """
-    if CHUNK in df.columns:
-        d, several_chunks = df, True
-    else:
-        hot = hot_key_rows(df, keys)
-        d, several_chunks = add_key_chunks(df, keys, order_col, hot_rows=hot), bool(hot)
+    d = df if CHUNK in df.columns else add_key_chunks(df, keys, order_col)
     counts = d.groupBy(*keys, CHUNK, value_col).agg(F.count(F.lit(1)).alias("_c"))
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in d.schema if f.name in keys)
     value_type = d.schema[value_col].dataType.simpleString()
@@ -146,29 +145,35 @@ def running_histogram(
                 hist[value] = hist.get(value, 0) + int(c)
         return pd.DataFrame(rows, columns=[*keys, CHUNK, "_start"])
 
-    if several_chunks:
-        start = counts.groupBy(*keys).applyInPandas(carry_counts, schema=start_schema)
-        # null-safe on the keys, so rows with a null key keep their histogram
-        s = start.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)], F.col(CHUNK).alias("_sc"), "_start")
-        cond = [d[k].eqNullSafe(s[f"_sk{i}"]) for i, k in enumerate(keys)] + [d[CHUNK] == s["_sc"]]
-        rows = d.join(s, on=cond, how="inner").drop(*[f"_sk{i}" for i in range(len(keys))], "_sc")
-    else:
-        # every key is one chunk: each starts from an empty histogram
-        rows = d.withColumn("_start", F.lit(None).cast(f"map<{value_type},bigint>"))
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col, kind="stable")
-        first = pdf["_start"].iloc[0]
-        hist: dict = dict(first) if first is not None else {}
-        snapshots = []
-        for value in pdf[value_col].tolist():
-            hist[value] = hist.get(value, 0) + 1
-            snapshots.append(dict(hist))
-        out = pdf[list(carry)].copy()
-        out["histogram"] = snapshots
-        return out
-
-    return rows.groupBy(*keys, CHUNK).applyInPandas(fold, schema=out_schema)
+    start = counts.groupBy(*keys).applyInPandas(carry_counts, schema=start_schema)
+    cols = list(dict.fromkeys([*keys, CHUNK, order_col, value_col, *carry]))
+    rows = d.select(*cols, F.lit(None).cast(f"map<{value_type},bigint>").alias("_start"))
+    # zeros, as pandas would turn integers beside nulls into floats
+    zeros = {f.name: F.lit(0).cast(f.dataType) for f in rows.schema if isinstance(f.dataType, T.NumericType)}
+    start = start.withColumns({n: zero for n, zero in zeros.items() if n not in start.columns})
+    rows = rows.unionByName(start, allowMissingColumns=True)
+    rows = rows.repartition(*keys, CHUNK).sortWithinPartitions(
+        *keys, CHUNK, F.col("_start").isNull(), F.col(order_col)
+    )
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hist: dict = {}
+        for batch in batches:
+            for low in range(0, len(batch), HISTOGRAMS_PER_SLICE):
+                pdf = batch.iloc[low : low + HISTOGRAMS_PER_SLICE]
+                snapshots, is_row = [], []
+                for first, value in zip(pdf["_start"].tolist(), pdf[value_col].tolist()):
+                    is_row.append(first is None)
+                    if first is not None:
+                        hist = dict(first)
+                        continue
+                    hist[value] = hist.get(value, 0) + 1
+                    snapshots.append(dict(hist))
+                out = pdf.loc[is_row, list(carry)].copy()
+                out["histogram"] = snapshots
+                yield out
+
+    return rows.mapInPandas(fold, schema=out_schema)
 
 
 def word_positions_running(tokens: DataFrame, order: Sequence[str]) -> DataFrame:

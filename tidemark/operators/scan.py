@@ -14,13 +14,12 @@ two levels:
 
 The combination is exact for any associative ``sum``, ``max`` or ``min`` (the
 latter two also over structs, which gives first/last/arg-max). The number of
-chunks grows with ``spark.sql.shuffle.partitions``, i.e. with the cluster and data
-size, so a hot key is split into pieces of bounded size.
+chunks follows the number of rows, so a hot key is split into pieces of bounded size.
 
-Only hot keys are cut (:func:`add_key_chunks`): a map-side-combined count finds
-the keys with more than ``ROWS_PER_CHUNK`` rows (at most ``MAX_HOT_KEYS`` of them
-reach the driver), and every other key stays one chunk. The per-chunk totals
-table is then about one row per key instead of one per key and chunk.
+Keys with no more than ``ROWS_PER_CHUNK`` rows stay one chunk
+(:func:`add_key_chunks`), so the table of totals has about one row per key. The
+others are at most one for every ``ROWS_PER_CHUNK`` rows of input, which bounds
+the table of them that every task gets.
 """
 
 from __future__ import annotations
@@ -41,15 +40,13 @@ SUM, MAX, MIN = "sum", "max", "min"
 
 #: A key with more rows than this is cut into chunks; others stay whole.
 ROWS_PER_CHUNK = 1_000_000
-#: Hottest keys cut into chunks at most (the rest stay whole, still exact).
-MAX_HOT_KEYS = 1024
 
 _AGG = {SUM: F.sum, MAX: F.max, MIN: F.min}
 
 
 def default_chunks(df: DataFrame) -> int:
-    """Two chunks per shuffle partition, at least eight."""
-    return max(8, 2 * shuffle_partitions(df.sparkSession))
+    """One chunk for every ``ROWS_PER_CHUNK`` rows, and two per shuffle partition at least."""
+    return max(8, 2 * shuffle_partitions(df.sparkSession), -(-df.count() // ROWS_PER_CHUNK))
 
 
 def _numeric(df: DataFrame, col: str) -> Column:
@@ -90,60 +87,37 @@ def add_chunks(
     return bucketed.drop("_o").withColumn(CHUNK, F.col(CHUNK).cast("int"))
 
 
-def hot_key_rows(
-    df: DataFrame,
-    keys: Sequence[str],
-    rows_per_chunk: int = ROWS_PER_CHUNK,
-    max_hot: int = MAX_HOT_KEYS,
-) -> list:
-    """The keys of ``df`` with more than ``rows_per_chunk`` rows, hottest first,
-    at most ``max_hot`` of them (a map-side-combined count; a bounded result)."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > F.lit(rows_per_chunk)).orderBy(F.col("_rows").desc()).limit(max_hot)
-    return hot.select(*keys).collect()
-
-
 def add_key_chunks(
     df: DataFrame,
     keys: Sequence[str],
     order_col: str,
     chunks: int | None = None,
     rows_per_chunk: int = ROWS_PER_CHUNK,
-    max_hot: int = MAX_HOT_KEYS,
-    hot_rows: list | None = None,
 ) -> DataFrame:
     """Add ``_chunk`` for a scan per key: range buckets of ``order_col`` for
-    the hot keys (more than ``rows_per_chunk`` rows), 0 for every other key.
-    ``hot_rows`` takes a result of :func:`hot_key_rows` already at hand."""
+    keys with more than ``rows_per_chunk`` rows, 0 for every other key."""
     keys = list(keys)
-    if not keys:
-        return add_chunks(df, order_col, chunks)
-    if hot_rows is None:
-        hot_rows = hot_key_rows(df, keys, rows_per_chunk, max_hot)
-    if not hot_rows:
-        return df.withColumn(CHUNK, F.lit(0))
-    schema = T.StructType([df.schema[k] for k in keys])
-    marks = df.sparkSession.createDataFrame(hot_rows, schema).select(
-        *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], F.lit(True).alias("_hot")
-    )
     chunked = add_chunks(df, order_col, chunks)
-    cond = [chunked[k].eqNullSafe(marks[f"_hk{i}"]) for i, k in enumerate(keys)]
-    marked = chunked.join(F.broadcast(marks), on=cond, how="left")
-    return marked.withColumn(CHUNK, F.when(F.col("_hot"), F.col(CHUNK)).otherwise(F.lit(0))).drop(
-        "_hot", *[f"_hk{i}" for i in range(len(keys))]
+    if not keys:
+        return chunked
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    names = [f"_hk{i}" for i in range(len(keys))]
+    hot = counts.where(F.col("_rows") > F.lit(rows_per_chunk)).select(
+        *[F.col(k).alias(n) for k, n in zip(keys, names)], F.lit(True).alias("_hot")
     )
+    cond = [chunked[k].eqNullSafe(hot[n]) for k, n in zip(keys, names)]
+    marked = chunked.join(F.broadcast(hot), on=cond, how="left")
+    return marked.withColumn(CHUNK, F.when(F.col("_hot"), F.col(CHUNK)).otherwise(F.lit(0))).drop("_hot", *names)
 
 
 def _surrogate_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Non-null stand-ins for the keys, so equi-joins keep null-keyed rows."""
     names = []
     for i, k in enumerate(keys):
-        dtype = df.schema[k].dataType
-        if isinstance(dtype, T.StringType):
-            zero = F.lit("")
-        else:
-            zero = F.lit(0).cast(dtype)
-        df = df.withColumn(f"_k{i}", F.coalesce(F.col(k), zero)).withColumn(
+        # a number stands for itself; other types by their text
+        is_number = isinstance(df.schema[k].dataType, T.NumericType)
+        value = F.coalesce(F.col(k), F.lit(0)) if is_number else F.coalesce(F.col(k).cast("string"), F.lit(""))
+        df = df.withColumn(f"_k{i}", value).withColumn(
             f"_n{i}", F.col(k).isNull()
         )
         names += [f"_k{i}", f"_n{i}"]

@@ -21,6 +21,7 @@ from tidemark.plans.common import (
 )
 from tidemark.sources.lines import (
     GAUGE_LINE,
+    gauge_readings_from_lines,
     gauge_rejects_from_lines,
     parse_lines,
     write_routed,
@@ -34,9 +35,7 @@ def parse_gauge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_gauge_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`parse_gauge_lines`, but the job fails on the first bad line."""
-    raw = gauge_lines(spark, data_dir).select("line_id", "landed_at", "value")
-    parsed = parse_lines(raw, GAUGE_LINE, keep=("line_id", "landed_at"), strict=True)
-    return parsed.select("line_id", "sensor_id", "ts", "vc", "landed_at")
+    return gauge_readings_from_lines(gauge_lines(spark, data_dir), strict=True)
 
 
 def gauge_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.streaming.stateful_processor import (
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tidemark.functions.text import tokens
+from tidemark.session import ROCKSDB_PROVIDER
 from tidemark.sources.lines import GAUGE_LINE, parse_lines
 from tidemark.sources.tables import SCHEMAS, read_table_stream
 from tidemark.streaming.sinks import append_batch, append_changes, read_appended, read_latest_per_key
@@ -53,15 +54,26 @@ def _run(
     on_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Process everything available now, then stop (progress is checkpointed)."""
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(on_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Process everything available now, then stop (progress is checkpointed).
+
+    Keyed state needs the RocksDB state store. A query takes the setting when it
+    starts, so the session gets its own back afterwards.
+    """
+    conf = stream.sparkSession.conf
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(provider)
+    conf.set(provider, ROCKSDB_PROVIDER)
+    try:
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", paths.checkpoint)
+            .foreachBatch(on_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        conf.set(provider, before)
 
 
 # --- landing gauge lines -----------------------------------------------------

@@ -11,6 +11,7 @@ from oracle import compare
 from tidemark.plans import (
     custom,
     event_windows,
+    feeds,
     ingest,
     joins,
     keyed_state,
@@ -23,6 +24,9 @@ from tidemark.plans import (
 )
 
 CASES = [
+    (feeds.gauge_feed_quality, feeds.GAUGE_FEED_QUALITY_SQL),
+    (feeds.gauge_history, feeds.GAUGE_HISTORY_SQL),
+    (streams.latest_gauge_levels, streams.LATEST_GAUGE_LEVELS_SQL),
     (ingest.parse_gauge_lines, ingest.PARSE_GAUGE_LINES_SQL),
     (ingest.gauge_line_rejects, ingest.GAUGE_LINE_REJECTS_SQL),
     (ingest.parse_pump_lines, ingest.PARSE_PUMP_LINES_SQL),

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tidemark.plans import event_windows, ingest, joins, keyed_state, layout, processing_windows, rolling, routing, words
+from tidemark.plans import common, event_windows, feeds, ingest, joins, keyed_state, layout, processing_windows, rolling, routing, words
 
 #: Jobs whose logic is the user's own or a vectorised per-task helper run Python
 #: on purpose; every other job must plan without a Python operator.
@@ -17,7 +17,7 @@ PYTHON_ON_PURPOSE = {
     "custom_scalar_map",
 }
 
-MODULES = (event_windows, ingest, joins, keyed_state, layout, processing_windows, rolling, routing, words)
+MODULES = (event_windows, feeds, ingest, joins, keyed_state, layout, processing_windows, rolling, routing, words)
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonMapInArrow")
 
 
@@ -53,7 +53,7 @@ def test_filters_and_columns_reach_the_scan(spark, tiny):
     plan = _plan(routing.filter_sensor(spark, tiny))
     assert "PushedFilters: [IsNotNull(sensor_id), EqualTo(sensor_id," in plan
     assert "ReadSchema: struct<seq:bigint,sensor_id:string,ts:bigint,vc:int,arrived_at:timestamp>" in plan
-    plan = _plan(ingest.parse_pump_lines(spark, tiny))
+    plan = _plan(common.pump_strokes(spark, tiny))
     assert "ReadSchema: struct<line_id:bigint,landed_at:timestamp,value:string>" in plan
     plan = _plan(routing.project_sensor_ids(spark, tiny))
     assert "ReadSchema: struct<seq:bigint,sensor_id:string>" in plan

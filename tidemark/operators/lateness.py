@@ -157,13 +157,3 @@ def class_counts(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
         "refiring",
         "too_late",
     )
-
-
-def late_side_output(classified: DataFrame) -> DataFrame:
-    """Rows too late even for allowed lateness, as their own output."""
-    return classified.where(F.col("lateness_class") == TOO_LATE)
-
-
-def write_on_time_and_late(classified: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the rows routed by class, one folder per class, in one pass."""
-    classified.write.mode(mode).partitionBy("lateness_class").parquet(path)

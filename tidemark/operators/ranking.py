@@ -140,8 +140,3 @@ def approx_window_top_n(
         F.col(value_col),
         F.col("n").cast("bigint").alias("n"),
     )
-
-
-def count_error_bound(window_rows: Column, k: int) -> Column:
-    """The largest undercount a summary of ``k`` counters allows in a window."""
-    return window_rows / F.lit(k + 1)

@@ -66,30 +66,11 @@ def route_split(
     return df.withColumn("route", route_column(key, routes, default))
 
 
-def write_routes(routed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write each route to its own folder (``route=<name>``) in one pass."""
-    routed.write.mode(mode).partitionBy("route").parquet(path)
-
-
-def threshold_warnings(df: DataFrame, value_col: str, limit: int) -> DataFrame:
-    """Rows whose ``value_col`` is strictly above ``limit`` (null never warns)."""
-    return df.where(F.col(value_col) > F.lit(limit))
-
-
-def write_main_and_warnings(
-    df: DataFrame, value_col: str, limit: int, path: str, mode: str = "overwrite"
-) -> None:
-    """Write every row to ``main`` and, in the same pass, warnings to ``warning``.
-
-    A warning row is the row itself; the two outputs share one scan through an
-    ``explode`` over the outputs a row belongs to.
-    """
-    outputs = F.when(
-        F.col(value_col) > F.lit(limit), F.array(F.lit("main"), F.lit("warning"))
-    ).otherwise(F.array(F.lit("main")))
-    df.withColumn("output", F.explode(outputs)).write.mode(mode).partitionBy(
-        "output"
-    ).parquet(path)
+def main_and_warnings(df: DataFrame, value_col: str, limit: int) -> DataFrame:
+    """Every row with ``output`` ``main``, and those whose ``value_col`` is strictly
+    above ``limit`` (null never is) once more with ``warning``."""
+    outputs = F.when(F.col(value_col) > F.lit(limit), F.array(F.lit("main"), F.lit("warning")))
+    return df.withColumn("output", F.explode(F.coalesce(outputs, F.array(F.lit("main")))))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

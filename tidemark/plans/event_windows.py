@@ -32,6 +32,7 @@ from tidemark.plans.common import (
     readings,
     ticks,
 )
+from tidemark.sources.outputs import land_outputs
 
 WINDOW_S = 10
 DELAY_S = 3
@@ -69,9 +70,11 @@ def late_window_firings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The side output: lines too late for their window even with lateness."""
+    """The side output: lines too late for their window even with lateness. Each
+    class of lines is written to an output of its own."""
     classified = _classified_lines(spark, data_dir, DELAY_S, LATENESS_S)
-    return classified.where(F.col("lateness_class") == TOO_LATE).select(
+    landed = land_outputs(classified, "lateness_class", "late-rows")
+    return landed.where(F.col("lateness_class") == TOO_LATE).select(
         "line_id",
         "sensor_id",
         "ts",

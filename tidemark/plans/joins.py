@@ -20,6 +20,7 @@ from tidemark.plans.common import (
     pump_strokes,
     readings,
 )
+from tidemark.sources.outputs import land_outputs
 from tidemark.sources.tables import read_table
 
 DELAY_S = 3
@@ -69,7 +70,7 @@ def interval_join_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval join (±2 s) of gauge and pump line feeds under 3 s watermarks;
     rows behind the joint watermark go to per-side late outputs.
 
-    Output rows have ``kind`` ``match``, ``left_late`` or ``right_late``.
+    Each kind of row is written to an output of its own. Rows have ``kind`` ``match``, ``left_late`` or ``right_late``.
     """
     left = gauge_key_times(spark, data_dir)
     right = pump_strokes(spark, data_dir)
@@ -111,12 +112,7 @@ def interval_join_late(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("side") == "right", F.col("ts")).alias("right_ts"),
         F.when(F.col("side") == "right", F.col("n")).alias("n"),
     )
-    return matches.unionByName(late_rows)
-
-
-def write_interval_join_late(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write matches, left late rows and right late rows to three folders."""
-    interval_join_late(spark, data_dir).write.mode("overwrite").partitionBy("kind").parquet(out_dir)
+    return land_outputs(matches.unionByName(late_rows), "kind", "interval-join")
 
 
 HISTORY_JOIN_SQL = """

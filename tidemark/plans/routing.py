@@ -11,11 +11,9 @@ from tidemark.operators.transforms import (
     co_map,
     conditional_expand as expand_op,
     filter_equals,
+    main_and_warnings,
     route_split as route_op,
-    threshold_warnings,
     union_all,
-    write_main_and_warnings,
-    write_routes,
 )
 from tidemark.operators.udfs import map_with_lifecycle
 from tidemark.plans.common import (
@@ -28,6 +26,7 @@ from tidemark.plans.common import (
     readings,
     ticks,
 )
+from tidemark.sources.outputs import land_outputs
 
 
 def project_sensor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,23 +51,16 @@ def conditional_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading tagged with exactly one route: first, second or main."""
-    return route_op(readings(spark, data_dir), "sensor_id", {HUB_GAUGE: "first", SECOND_GAUGE: "second"})
-
-
-def write_route_split(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write each route to its own folder."""
-    write_routes(route_split(spark, data_dir), out_dir)
+    """Every reading in exactly one output: first, second or main."""
+    routed = route_op(readings(spark, data_dir), "sensor_id", {HUB_GAUGE: "first", SECOND_GAUGE: "second"})
+    return land_outputs(routed, "route", "route-split")
 
 
 def threshold_alert(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Warnings: readings whose level is above the limit."""
-    return threshold_warnings(readings(spark, data_dir), "vc", limit).select("seq", "sensor_id", "ts", "vc")
-
-
-def write_threshold_alert(spark: SparkSession, data_dir: str, out_dir: str, limit: int = 10) -> None:
-    """Write every reading to ``output=main`` and warnings to ``output=warning``."""
-    write_main_and_warnings(readings(spark, data_dir), "vc", limit, out_dir)
+    """Warnings: readings whose level is above the limit. All readings go to the
+    output ``main``, the warnings to ``warning`` as well."""
+    landed = land_outputs(main_and_warnings(readings(spark, data_dir), "vc", limit), "output", "threshold-alert")
+    return landed.where("output = 'warning'").select("seq", "sensor_id", "ts", "vc")
 
 
 def union_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,13 @@ def rolling_sum_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.gauge_totals_table(spark, paths)
 
 
+def latest_gauge_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gauge's newest reading by event time, kept by the streaming job over gauge lines."""
+    paths = jobs.StreamPaths(run_folder(spark, "latest-levels"))
+    jobs.latest_levels_stream(spark, table_stream_path(data_dir, "gauge_lines"), paths)
+    return jobs.latest_levels_table(spark, paths)
+
+
 def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jump alerts and warnings produced by the streaming alert job."""
     paths = jobs.StreamPaths(run_folder(spark, "alerts"))
@@ -172,6 +179,11 @@ LAND_GAUGE_STREAM_SQL = VALID_GAUGE_LINES_SQL
 
 WORD_COUNT_STREAM_SQL = WORD_COUNT_SQL
 
+LATEST_GAUGE_LEVELS_SQL = f"""
+    SELECT sensor_id, ts, vc, line_id, landed_at FROM ({VALID_GAUGE_LINES_SQL})
+    QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY ts DESC, line_id) = 1
+"""
+
 ROLLING_SUM_TABLE_SQL = """
     SELECT sensor_id, arg_min_null(ts, seq) AS ts, CAST(sum(vc) AS BIGINT) AS vc_sum, count(*) AS n
     FROM gauge_readings WHERE vc IS NOT NULL GROUP BY sensor_id

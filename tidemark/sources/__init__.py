@@ -16,11 +16,9 @@ from tidemark.sources.lines import (
     tick_rejects_from_lines,
     ticks_from_lines,
     valid_lines,
-    write_routed,
 )
 from tidemark.sources.tables import (
     SCHEMAS,
-    line_stream,
     rate_micro_batch_source,
     rate_source,
     read_table,
@@ -40,7 +38,6 @@ __all__ = [
     "gauge_key_times_from_lines",
     "gauge_readings_from_lines",
     "gauge_rejects_from_lines",
-    "line_stream",
     "parse_lines",
     "pump_rejects_from_lines",
     "pump_strokes_from_lines",
@@ -55,5 +52,4 @@ __all__ = [
     "tick_rejects_from_lines",
     "ticks_from_lines",
     "valid_lines",
-    "write_routed",
 ]

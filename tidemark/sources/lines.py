@@ -163,17 +163,3 @@ def gauge_key_times_from_lines(lines: DataFrame) -> DataFrame:
     """Gauge lines read only as ``(sensor_id, ts)`` with ts fitting INT."""
     parsed = parse_lines(lines, GAUGE_KEY_TIME, keep=("line_id", "landed_at"))
     return valid_lines(parsed).select("line_id", "sensor_id", "ts", "landed_at")
-
-
-def write_routed(parsed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write parsed lines once, split into ``route=valid`` and ``route=reject``.
-
-    One scan of the input feeds both the typed table and the quarantine.
-    """
-    (
-        parsed.withColumn("route", F.when(F.col(VALID), "valid").otherwise("reject"))
-        .drop(VALID)
-        .write.mode(mode)
-        .partitionBy("route")
-        .parquet(path)
-    )

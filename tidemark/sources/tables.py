@@ -107,16 +107,6 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def line_stream(
-    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """An unbounded feed of text lines from files landing in ``landing_dir``."""
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(landing_dir)
-
-
 def sequence_source(spark: SparkSession, n: int, prefix: str = "Number") -> DataFrame:
     """A bounded numbered source: ``index`` 0..n-1 with label ``prefix + index``."""
     return spark.range(n).select(

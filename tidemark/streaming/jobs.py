@@ -29,9 +29,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tidemark.functions.text import tokens
 from tidemark.session import ROCKSDB_PROVIDER
-from tidemark.sources.lines import GAUGE_LINE, parse_lines
+from tidemark.sources.lines import GAUGE_LINE, gauge_readings_from_lines, parse_lines
 from tidemark.sources.tables import SCHEMAS, read_table_stream
-from tidemark.streaming.sinks import append_batch, append_changes, read_appended, read_latest_per_key
+from tidemark.streaming.sinks import append_batch, read_appended, read_upserted, upsert_batch
 
 
 @dataclass(frozen=True)
@@ -130,20 +130,20 @@ def count_words_stream(
     paths: StreamPaths,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Maintain ``word -> n`` over streamed notes; each batch logs the words it changed."""
+    """Maintain ``word -> n`` over streamed notes; each batch updates the words it changed."""
     notes = read_table_stream(spark, source, SCHEMAS["shift_notes"], max_files_per_trigger)
     counts = notes.select(F.explode(tokens(F.col("value"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, batch_id, paths.table("word_counts"))
+        upsert_batch(batch, batch_id, paths.table("word_counts"), ["word"])
 
     _run(counts, paths, on_batch, output_mode="update")
 
 
 def word_counts_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_latest_per_key(spark, paths.table("word_counts"), ["word"])
+    return read_upserted(spark, paths.table("word_counts"), "word string, n bigint")
 
 
 # --- per-gauge totals ----------------------------------------------------------
@@ -169,13 +169,44 @@ def gauge_totals_stream(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, batch_id, paths.table("gauge_totals"))
+        upsert_batch(batch, batch_id, paths.table("gauge_totals"), ["sensor_id"])
 
     _run(totals, paths, on_batch, output_mode="update")
 
 
 def gauge_totals_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_latest_per_key(spark, paths.table("gauge_totals"), ["sensor_id"])
+    return read_upserted(
+        spark, paths.table("gauge_totals"), "sensor_id string, ts bigint, vc_sum bigint, n bigint"
+    )
+
+
+# --- newest levels ---------------------------------------------------------------
+
+
+def latest_levels_stream(
+    spark: SparkSession,
+    source: str,
+    paths: StreamPaths,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Maintain each gauge's newest line by event time; of equal times the first line stays.
+
+    A late or resent line is never newer than the stored one, so it changes nothing.
+    """
+    raw = read_table_stream(spark, source, SCHEMAS["gauge_lines"], max_files_per_trigger)
+    lines = gauge_readings_from_lines(raw)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        newest = F.struct("ts", -F.col("line_id"))
+        upsert_batch(batch, batch_id, paths.table("latest_levels"), ["sensor_id"], newest)
+
+    _run(lines, paths, on_batch)
+
+
+def latest_levels_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    schema = "line_id bigint, sensor_id string, ts bigint, vc int, landed_at timestamp"
+    found = read_upserted(spark, paths.table("latest_levels"), schema)
+    return found.select("sensor_id", "ts", "vc", "line_id", "landed_at")
 
 
 # --- alerts --------------------------------------------------------------------

@@ -6,33 +6,28 @@ named by the batch id and overwrites it, so a replay rewrites the same files and
 nothing is lost or duplicated.
 
 * :func:`append_batch`: one folder per batch; readers see the union.
-* :func:`write_snapshot`: a complete table per batch (copy-on-write upsert of a
-  small keyed result); readers take the newest snapshot.
-* :func:`append_changes` with :func:`read_latest_per_key`: an upserted keyed
-  table (counts per word or per gauge) kept as a log of changed rows, one folder
-  per batch; readers take each key's row from its newest batch. A batch writes
-  only the keys it changed, so the cost per batch follows the batch, not the
-  table.
+* :func:`upsert_batch`: a table with one row per key, updated in place. Rows lie in
+  buckets by key. A batch rewrites the buckets it touches under its own id and then
+  writes a list of which version of each bucket is current. Readers follow the newest
+  list, so they see a batch wholly or not at all.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
+BUCKET = "bucket"
 
 
 def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH}={batch_id}"))
 
 
-def write_snapshot(batch: DataFrame, batch_id: int, path: str) -> None:
-    append_batch(batch, batch_id, path)
-
-
 def read_appended(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All batches written by :func:`append_batch` (without the batch column)."""
     reader = spark.read
@@ -41,22 +36,61 @@ def read_appended(spark: SparkSession, path: str, schema: str | None = None) ->
     return reader.parquet(path).drop(BATCH)
 
 
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete snapshot written by :func:`write_snapshot`."""
-    df = spark.read.parquet(path)
-    latest = df.select(F.max(BATCH).alias("_latest"))
-    return df.join(latest, df[BATCH] == latest["_latest"]).drop(BATCH, "_latest")
-
-
-def append_changes(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write the rows an update-mode batch changed (see :func:`read_latest_per_key`)."""
-    append_batch(batch, batch_id, path)
-
-
-def read_latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The upserted table: for each key, its row from the newest batch."""
-    df = spark.read.parquet(path)
-    values = [c for c in df.columns if c not in keys and c != BATCH]
-    packed = F.struct(F.col(BATCH), *[F.col(c) for c in values])
-    latest = df.groupBy(*keys).agg(F.max(packed).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+def upsert_batch(
+    batch: DataFrame, batch_id: int, path: str, keys: list[str], newest: Column | None = None, buckets: int = 64
+) -> None:
+    """Put the rows of ``batch`` into the table at ``path``, one row per key.
+
+    Of a key's rows the one with the largest ``newest`` stays; without it, the batch's
+    row replaces the stored one, and a batch has one row per key. A batch is run again
+    under the same id after a failure, and then starts from the same older versions.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    batch = batch.withColumn(BUCKET, bucket).persist()
+    try:
+        _upsert(batch, batch_id, path, keys, newest)
+    finally:
+        batch.unpersist()
+
+
+def _upsert(batch: DataFrame, batch_id: int, path: str, keys: list[str], newest: Column | None) -> None:
+    spark = batch.sparkSession
+    touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]  # one row for each bucket
+    current = _current(spark, path, batch_id)
+    order = newest if newest is not None else F.col("_new")
+    rows = batch.withColumn("_new", F.lit(1))
+    if current:
+        stored = _read_buckets(spark, path, {b: v for b, v in current.items() if b in touched}, batch.schema)
+        rows = rows.unionByName(stored.withColumn("_new", F.lit(0)))
+    values = F.struct(*[F.col(c) for c in batch.columns if c not in (*keys, BUCKET)])
+    best = rows.groupBy(BUCKET, *keys).agg(F.max_by(values, order).alias("_row"))
+    merged = best.select(*[F.col(c) if c in (*keys, BUCKET) else F.col(f"_row.{c}") for c in batch.columns])
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(os.path.join(path, "rows", f"{BATCH}={batch_id}"))
+    versions = current | dict.fromkeys(touched, batch_id)
+    listed = spark.createDataFrame(list(versions.items()), "bucket int, version bigint")
+    append_batch(listed.coalesce(1), batch_id, os.path.join(path, "current"))
+
+
+def read_upserted(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table kept by :func:`upsert_batch`, with the columns of ``schema``."""
+    whole = spark.createDataFrame([], f"{schema}, {BUCKET} int").schema
+    return _read_buckets(spark, path, _current(spark, path), whole).drop(BUCKET)
+
+
+def _current(spark: SparkSession, path: str, before: int | None = None) -> dict[int, int]:
+    """The current version of each bucket, by the newest list or the newest before a batch."""
+    if before == 0:
+        return {}
+    lists = spark.read.schema(f"bucket int, version bigint, {BATCH} bigint").parquet(os.path.join(path, "current"))
+    if before is not None:
+        lists = lists.where(F.col(BATCH) < before)
+    last = lists.agg(F.max(BATCH)).first()[0]
+    return {r["bucket"]: r["version"] for r in lists.where(F.col(BATCH) == last).collect()} if last is not None else {}
+
+
+def _read_buckets(spark: SparkSession, path: str, versions: dict[int, int], schema: StructType) -> DataFrame:
+    folders = [os.path.join(path, "rows", f"{BATCH}={v}", f"{BUCKET}={b}") for b, v in versions.items()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    base = os.path.join(path, "rows")
+    return spark.read.schema(schema).option("basePath", base).parquet(*folders).select(schema.names)

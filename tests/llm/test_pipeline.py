@@ -48,7 +48,8 @@ def test_pipeline(spark, tmp_path):
     rows += [(100 + i, f"{text(rng, 150)} {passage} {text(rng, 150)}", "en", "a", 0) for i in range(2)]
     rows += [(200 + i, rows[3][1], "en", None, 0) for i in range(5)]
     rows += [(300, rows[4][1] + " word1", None, "a", 0), (400, None, None, None, None), (401, "", "en", "a", 0)]
-    rows += [(500 + i, text(rng, 200, ["!!#", "$$ $", "XX"]), "en", "a", 0) for i in range(9)]
+    # as much junk as it takes to tell it from chance
+    rows += [(500 + i, text(rng, 200, ["!!#", "$$ $", "XX"]), "en", "a", 0) for i in range(60)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(i, 1, 0) for i in range(0, 60, 2)] + [(500, 0, 0)]

@@ -126,6 +126,13 @@ def record_batch(rows: list[tuple], types: list[pa.DataType], names: list[str])
     return pa.RecordBatch.from_arrays(arrays, names)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few hundred at a time, so that what is made of them stays small."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)
+
+
 def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of a blocks table one at a time."""
     for batch in batches:

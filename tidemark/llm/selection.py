@@ -1,8 +1,9 @@
 """Quality classifier: draw documents by how likely a target model finds them.
 
-Two generative models count hashed n-grams: one of the target texts, one of all
-texts. A document's importance is the ratio of its probabilities under the two.
-Documents are drawn in proportion to it, without replacement, by taking the largest
+Two generative models count hashed n-grams by the texts that have them: one the target
+texts, one all texts. A document's importance is the ratio of its probabilities under the
+two, without the document's own part in either. Counts of few texts say little, so each
+n-gram's ratio is first moved towards 1 by its standard error. Documents are drawn in proportion to it, without replacement, by taking the largest
 values of log importance plus Gumbel noise.
 """
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.blocks import small_batches
 from tidemark.llm.hashing import RollingHash, Words
 from tidemark.operators.scan import cut_lineage
 
@@ -24,8 +26,8 @@ SLOTS = 1 << 20
 MOST_TARGETS = 1_000_000
 
 
-def _slots(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of all n-grams of 1 to ``n`` words, and each one's text."""
+def _slots(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slots of each text's n-grams of 1 to ``n`` words, the text, and how often it has them."""
     words = Words(texts)
     rolling = RollingHash(words.hashes)
     slots, docs = [], []
@@ -35,47 +37,59 @@ def _slots(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
         start = np.flatnonzero(np.arange(len(ends)) + size <= ends)
         slots.append((rolling.runs(start, start + size) % np.uint64(SLOTS)).astype(np.int64))
         docs.append(owner[start])
-    return np.concatenate(slots), np.concatenate(docs)
+    found, counts = np.unique(np.concatenate(docs) * SLOTS + np.concatenate(slots), return_counts=True)
+    return found % SLOTS, found // SLOTS, counts
 
 
-def importance_model(docs: DataFrame, targets: DataFrame, n: int = 1, smoothing: float = 1.0) -> np.ndarray:
-    """For each slot, the log ratio of its probability in the target texts and in all texts.
+def _with_targets(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """Mark the target documents, up to ``MOST_TARGETS`` of them, chosen by hash."""
+    known = targets.select("doc_id").filter("doc_id IS NOT NULL").distinct()
+    share = max(1, -(-known.count() // MOST_TARGETS))
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).withColumn("is_target", F.lit(True))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    return rows.withColumn("is_target", F.coalesce("is_target", F.lit(False)))
 
-    ``targets`` has the ``doc_id`` of the target documents, up to ``MOST_TARGETS`` of
-    which, chosen by hash, make the target model. All texts count for the other.
-    """
+
+def importance_model(rows: DataFrame, n: int, doubt: float, smoothing: float = 0.5) -> np.ndarray:
+    """For each slot, the log ratio of its probability in the target texts and in all texts,
+    reduced by ``doubt`` standard errors: first for other texts, then for target texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SLOTS), np.int64)
-        for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                slots, owner = _slots(part.column("text"), n)
-                wanted = part.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
-                counts[0] += np.bincount(slots, minlength=SLOTS)
-                counts[1] += np.bincount(slots[wanted[owner]], minlength=SLOTS)
+        counts, texts = np.zeros((2, SLOTS), np.int64), np.zeros(2, np.int64)
+        for part in small_batches(batches, 1000):
+            slots, owner, _ = _slots(part.column("text"), n)
+            wanted = part.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
+            counts[0] += np.bincount(slots, minlength=SLOTS)
+            counts[1] += np.bincount(slots[wanted[owner]], minlength=SLOTS)
+            texts += [len(wanted), wanted.sum()]
         used = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), pa.array(counts[0, used]), pa.array(counts[1, used])],
+            [
+                pa.array(np.append(used, SLOTS).astype(np.int32)),
+                pa.array(np.append(counts[0, used], texts[0])),
+                pa.array(np.append(counts[1, used], texts[1])),
+            ],
             ["slot", "whole", "target"],
         )
 
-    known = targets.select("doc_id").filter("doc_id IS NOT NULL").distinct()
-    share = max(1, -(-known.count() // MOST_TARGETS))
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).withColumn("is_target", F.lit(True))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
-    rows = rows.select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
     found = (
-        rows.mapInArrow(count, "slot int, whole long, target long")
+        rows.select("text", "is_target")
+        .mapInArrow(count, "slot int, whole long, target long")
         .groupBy("slot")
         .agg(F.sum("whole").alias("whole"), F.sum("target").alias("target"))
         .toArrow()  # one row for each slot at most
     )
-    counts = np.zeros((2, SLOTS))
+    counts = np.zeros((2, SLOTS + 1))
     counts[:, found.column("slot").to_numpy()] = [found.column(c).to_numpy() for c in ("whole", "target")]
-    whole, target = counts
-    expected = whole * (target.sum() / max(1, whole.sum()))
-    return np.log((target + smoothing) / (expected + smoothing)).astype(np.float32)
+    (*_, texts), (*_, targets) = counts
+    whole, target = counts[:, :-1]
+    ratios = []
+    for own in (0, 1):
+        seen = np.maximum(0, target - own) + smoothing
+        expected = np.maximum(0, whole - 1) * (targets / max(1, texts)) + smoothing
+        ratio, error = np.log(seen / expected), np.sqrt(1 / seen + 1 / expected)
+        ratios.append(np.sign(ratio) * np.maximum(0, np.abs(ratio) - doubt * error))
+    return np.stack(ratios).astype(np.float32)
 
 
 def _largest(scored: DataFrame, k: int) -> DataFrame:
@@ -101,8 +115,9 @@ def importance_sample(
     docs: DataFrame,
     targets: DataFrame,
     n: int = 1,
-    lowest: float = -8.0,
+    lowest: float = -1.0,
     noise: float = 0.1,
+    doubt: float = 1.5,
 ) -> DataFrame:
     """Draw the documents that could come from the source of the target texts.
 
@@ -118,15 +133,15 @@ def importance_sample(
     table gives no rows; other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ratios = importance_model(rows, targets, n)
+    rows = _with_targets(rows, targets)
+    ratios = importance_model(rows, n, doubt)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                slots, owner = _slots(part.column("text"), n)
-                total = np.bincount(owner, ratios[slots], minlength=part.num_rows)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(total)], ["doc_id", "log_importance"])
+        for part in small_batches(batches, 1000):
+            slots, owner, times = _slots(part.column("text"), n)
+            own = part.column("is_target").to_numpy(zero_copy_only=False).astype(np.int64)
+            total = np.bincount(owner, ratios[own[owner], slots] * times, minlength=part.num_rows)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(total)], ["doc_id", "log_importance"])
 
     scored = rows.mapInArrow(score, "doc_id long, log_importance double")
     uniform = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) + 0.5) / float(1 << 30)

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.blocks import small_batches
+
 WORD_END = "</w>"
 #: Words remembered by one task; the memory is emptied when it is full.
 REMEMBERED = 500_000
@@ -185,18 +187,16 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(spec)
-        for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
-                ids = [encoder.encode(t or "") for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        pa.array(ids, pa.list_(pa.int32())),
-                        pa.array(map(encoder.decode, ids), pa.string()),
-                    ],
-                    ["doc_id", "ids", "decoded"],
-                )
+        for part in small_batches(batches):
+            ids = [encoder.encode(t or "") for t in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("doc_id"),
+                    pa.array(ids, pa.list_(pa.int32())),
+                    pa.array(map(encoder.decode, ids), pa.string()),
+                ],
+                ["doc_id", "ids", "decoded"],
+            )
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(run, "doc_id long, ids array<int>, decoded string")

@@ -166,3 +166,41 @@ def test_streamed_folds_carry_state_across_restarts(spark, sf001):
         paths = _restart_run(spark, sf001, "gauge_readings", "seq", run)
         ok, msg = compare(keyed.keyed_process_output(spark, paths, schema), sql, sf001)
         assert ok, msg
+
+
+def test_keyed_streams_run_with_the_default_state_store(spark, data_root):
+    from tidemark.plans import streams
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(provider, default)
+    try:
+        tables = os.path.join(data_root, "sf0.001")
+        for query in (
+            streams.alert_stream,
+            streams.custom_keyed_process_stream,
+            streams.rolling_sum_stream,
+            streams.running_top3_stream,
+            streams.ttl_last_value_stream,
+            streams.ttl_write_only_stream,
+        ):
+            assert query(spark, tables).count() > 0
+        assert spark.conf.get(provider) == default
+    finally:
+        spark.conf.set(provider, before)
+
+
+def test_upserted_tables_keep_one_row_per_key(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidemark.streaming.sinks import read_upserted, upsert_batch
+
+    path, schema = str(tmp_path / "table"), "k string, at int, v int"
+    batches = [[("a", 5, 1), ("b", 1, 1), ("", 1, 1)], [("a", 4, 2), ("c", 1, 2)], [], [("b", 2, 3), ("b", 3, 4)]]
+    for i, rows in enumerate(batches):
+        # the second run stands for a replay after a failure
+        for _ in range(2):
+            upsert_batch(spark.createDataFrame(rows, schema), i, path, ["k"], F.col("at"), buckets=3)
+    found = sorted(tuple(r) for r in read_upserted(spark, path, schema).collect())
+    assert found == [("", 1, 1), ("a", 5, 1), ("b", 3, 4), ("c", 1, 2)]

@@ -86,6 +86,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+#: Landed files in one micro-batch, unless a job asks for another number.
+FILES_PER_TRIGGER = 64
+
+
 def read_table_stream(
     spark: SparkSession,
     path: str,
@@ -94,12 +98,11 @@ def read_table_stream(
 ) -> DataFrame:
     """Read a landing folder (or one parquet file) of a table as a stream.
 
-    File streams need a fixed schema, so one is always given.
+    File streams need a fixed schema, so one is always given. A backlog is taken in
+    micro-batches of ``max_files_per_trigger`` files, so it never has to fit at once.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    files = max_files_per_trigger or FILES_PER_TRIGGER
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(path)
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -17,23 +17,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.blocks import small_batches
 from tidemark.llm.components import components, union_all
 from tidemark.llm.hashing import RollingHash, Words, mix
 from tidemark.operators.scan import cut_lineage
 
 SHINGLE_WORDS = 5
-#: Draws in a band and bands in a sketch. At similarity 0.8, one pair in 5000 agrees on no band.
-ROWS, BANDS = 4, 16
+#: Draws in a band and bands in a sketch. At similarity 0.8, two pairs in 1000 agree on no band.
+ROWS, BANDS = 4, 12
 #: Document counts are kept by a hash of the shingle. Chance companions in a slot raise
 #: all counts alike, in proportion to the corpus.
 SLOTS = 1 << 16
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
-SEEDS = _RANDOM.integers(0, 1 << 64, (ROWS * BANDS, 1), np.uint64) | np.uint64(1)
+SEEDS = _RANDOM.integers(0, 1 << 32, (ROWS * BANDS, 1), np.uint32) | np.uint32(1)
 #: Gamma(2, 1) draws, looked up by hash bits.
-GAMMA = _RANDOM.gamma(2, 1, 1 << 12).astype(np.float32)
+RATE = _RANDOM.gamma(2, 1, 1 << 12).astype(np.float32)
+PER_RATE = 1 / RATE
 LOG_GAMMA = np.log(_RANDOM.gamma(2, 1, 1 << 12)).astype(np.float32)
-#: Shingles sampled at a time.
+#: Shingles sampled at a time, so that the arrays stay in the processor's cache.
 STRETCH = 1 << 10
 
 
@@ -61,10 +63,11 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, n = np.zeros(SLOTS, np.int64), 0
-        for batch in batches:
+        for batch in small_batches(batches):
             n += batch.num_rows
-            for found, _ in shingles(batch.column("text")):
-                counts += np.bincount(slot(found).astype(np.int64), minlength=SLOTS)
+            found = [slot(own) for own, _ in shingles(batch.column("text"))]
+            if found:
+                counts += np.bincount(np.concatenate(found).astype(np.int64), minlength=SLOTS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(np.arange(SLOTS), -1)), pa.array(np.append(counts, n))], ["slot", "n"]
         )
@@ -79,22 +82,32 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
 
 def sample(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One draw for each seed: a hash of the drawn shingle and its weight level."""
-    best = np.full(len(SEEDS), np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(len(SEEDS), np.inf, np.float32)
+    drawn = np.zeros(len(SEEDS), np.uint64)
+    seeds = np.arange(len(SEEDS))
     logs = np.log(weights).astype(np.float32)
     for low in range(0, len(found), STRETCH):
-        h = found[low : low + STRETCH] * SEEDS
-        h ^= h >> np.uint64(29)
-        h *= np.uint64(0x9E3779B97F4A7C15)
-        rate = GAMMA[(h >> np.uint64(52)).astype(np.int32)]
-        shift = ((h >> np.uint64(20)) & np.uint64(0xFFFFF)).astype(np.float32) / np.float32(1 << 20)
-        level = np.floor(logs[low : low + STRETCH] / rate + shift)
-        # the logarithm of the draw's order value; smallest wins
-        value = LOG_GAMMA[((h >> np.uint64(40)) & np.uint64(0xFFF)).astype(np.int32)]
-        value = value - rate * (level - shift + 1) + np.float32(64)
-        order = np.maximum(value, 0).view(np.uint32).astype(np.uint64) << np.uint64(32)
-        order |= (h ^ level.astype(np.int32).view(np.uint32)) & np.uint64(0xFFFFFFFF)
-        np.minimum(best, order.min(axis=1), out=best)
-    return best & np.uint64(0xFFFFFFFF)
+        part = found[low : low + STRETCH]
+        h = (part >> np.uint64(32)).astype(np.uint32) * SEEDS
+        h ^= h >> np.uint32(15)
+        h += part.astype(np.uint32)
+        h *= np.uint32(0x9E3779B1)
+        h ^= h >> np.uint32(13)
+        at = h >> np.uint32(20)
+        rate = RATE.take(at)
+        shift = (h & np.uint32(0x3FF)).astype(np.float32)
+        shift *= np.float32(1 / 1024)
+        level = np.floor(logs[low : low + STRETCH] * PER_RATE.take(at) + shift)
+        # the logarithm of each shingle's order value; the smallest is drawn
+        value = LOG_GAMMA.take((h * np.uint32(0x85EBCA6B)) >> np.uint32(20))
+        value -= rate * (level - shift + 1)
+        best = value.argmin(axis=1)
+        found_least = value[seeds, best]
+        better = found_least < least
+        least = np.where(better, found_least, least)
+        here = mix(part[best] ^ level[seeds, best].astype(np.int64).view(np.uint64))
+        drawn = np.where(better, here, drawn)
+    return drawn
 
 
 def _sketch(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -102,7 +115,7 @@ def _sketch(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     tags = np.arange(1, BANDS + 1, dtype=np.uint64) << np.uint64(40)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             digests, bands = [], []
             for text, (found, counts) in zip(batch.column("text").to_pylist(), shingles(batch.column("text"))):
                 digests.append(hashlib.md5((text or "").encode(), usedforsecurity=False).digest())
@@ -134,21 +147,47 @@ def _compare(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, threshold:
     """``doc, leader, similar`` for each pair, from the whole texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for low in range(0, whole.num_rows, 500):
-                batch = whole.slice(low, 500)
-                sides = zip(shingles(batch.column("text")), shingles(batch.column("leader_text")))
-                similar = [similarity(a, b, weights) >= threshold for a, b in sides]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc"), batch.column("leader"), pa.array(similar, pa.bool_())],
-                    ["doc", "leader", "similar"],
-                )
+        for batch in small_batches(batches):
+            sides = zip(shingles(batch.column("text")), shingles(batch.column("leader_text")))
+            similar = [similarity(a, b, weights) >= threshold for a, b in sides]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), batch.column("leader"), pa.array(similar, pa.bool_())],
+                ["doc", "leader", "similar"],
+            )
 
     leaders = texts.select(F.col("doc").alias("leader"), F.col("text").alias("leader_text"))
     rows = pairs.join(texts, "doc").join(leaders, "leader").select("doc", "leader", "text", "leader_text")
     return rows.mapInArrow(run, "doc long, leader long, similar boolean")
 
 
+def _with_company(rows: DataFrame) -> DataFrame:
+    """Keep the keys that several nodes have, and add each node's ``company``.
+
+    That is how many nodes it meets over all its keys. The text that many others were
+    made from meets most of them, so it leads, and they need no other leader.
+    """
+    sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = cut_lineage(rows.join(sizes, "key"), "shared")
+    company = shared.groupBy("doc").agg(F.sum("n").alias("company"))
+    return shared.drop("n").join(company, "doc")
+
+
+def _meet_leaders(open_rows: DataFrame, leading: int) -> DataFrame:
+    """``key, doc, leads, leader``: each node of a bucket with each leader before it.
+
+    The node with the most company leads, and others picked by hash, ``leading`` on
+    average. ``leads`` tells whether the node is a leader as well.
+    """
+    first = F.max_by("doc", F.struct("company", -F.col("doc"))).alias("first")
+    sizes = open_rows.groupBy("key").agg(first, F.count(F.lit(1)).alias("n"))
+    share = F.pmod(F.xxhash64("key", "doc"), F.lit(1 << 20)) * F.col("n")
+    leads = (F.col("doc") == F.col("first")) | (share < F.lit((leading - 1) << 20))
+    rows = open_rows.join(sizes.filter("n > 1"), "key").select("key", "doc", "company", leads.alias("leads"))
+    leaders = rows.filter("leads").select("key", F.col("doc").alias("leader"))
+    # a leader meets the leaders with smaller ids, any other node meets them all
+    return rows.join(leaders, "key").filter("doc > leader OR (doc < leader AND NOT leads)")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of each document: those that near-duplicate links join, directly or not.
 
@@ -156,9 +195,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``class_size`` (rows) and ``kept`` (whether the row is the class's smallest).
 
     Equal texts are one node from the start, so a text that a third of all rows
-    share costs no comparisons. In each band the node with the smallest id leads, and
-    the others are compared with it. Those unlike it go on with a leader of their own
-    until none is left, so no document is dropped and never are all pairs compared.
+    share costs no comparisons. Nodes that agree on a band are compared with a leader
+    among them. Those unlike it go on with more leaders, four times as many a round,
+    until none is left. So like texts meet a few leaders, not each other, and no
+    document is dropped.
 
     A null or blank text is like other equal texts only. Rows with a null ``doc_id``
     are classes of their own, with a null ``class_id``. Rows that repeat an id are
@@ -176,21 +216,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     keys = sketches.join(own, "doc_id", "left_semi").select(
         F.explode("bands").alias("key"), F.col("doc_id").alias("doc")
     )
-    links, texts, open_rows = [], None, keys.distinct()
+    links, texts, open_rows, leading = [], None, _with_company(keys.distinct()), 1
     while True:
-        leaders = open_rows.groupBy("key").agg(F.min("doc").alias("leader"), F.max("doc").alias("last"))
-        leaders = leaders.filter("leader < last").drop("last")
-        met = cut_lineage(open_rows.join(leaders, "key").filter("doc > leader"), "met")
+        met = cut_lineage(_meet_leaders(open_rows, leading), "met")
         if met.isEmpty():
             break
         if texts is None:
             wanted = met.select(F.explode(F.array("doc", "leader")).alias("doc")).distinct()
-            texts = named.select(F.col("doc_id").alias("doc"), "text").dropDuplicates(["doc"])
-            texts = cut_lineage(texts.join(wanted, "doc", "left_semi"), "texts")
+            texts = named.select(F.col("doc_id").alias("doc"), "text")
+            # always a shuffle: the wanted texts grow with the corpus, so they are never broadcast
+            texts = texts.join(wanted.hint("shuffle_hash"), "doc", "left_semi")
+            texts = cut_lineage(texts.dropDuplicates(["doc"]), "texts")
         pairs = met.select("doc", "leader").distinct()
         compared = cut_lineage(_compare(pairs, texts, weights, threshold), "compared")
         links.append(compared.filter("similar").select("doc", "leader"))
-        open_rows = met.join(compared.filter("NOT similar"), ["doc", "leader"]).select("key", "doc")
+        judged = met.join(compared, ["doc", "leader"]).groupBy("key", "doc", "company")
+        judged = judged.agg(F.max("similar").alias("linked"), F.max("leads").alias("leads"))
+        open_rows = judged.filter("NOT linked AND NOT leads").select("key", "doc", "company")
+        leading *= 4
 
     classes = nodes.withColumn("class_id", F.col("node"))
     if links:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from tidemark.llm.blocks import small_batches
 from tidemark.llm.ranks import with_rank
 from tidemark.llm.tokens import UNSETTLED, byte_letters
 from tidemark.operators.scan import cut_lineage
@@ -77,7 +78,7 @@ def cut_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ByteEncoder(spec)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(*(batch.column(i).to_pylist() for i in (0, 1))):
                 ids = encoder.encode(text or "") + end

@@ -55,3 +55,22 @@ def test_pages_of_one_host_lose_its_repeated_lines(spark):
     assert len(found) == len(rows)
     assert {r.doc_id for r in found if not r.kept} == {100, 101, 102, 402}
     assert quality_rules(df.limit(0)).count() == 0
+
+
+def test_lines_count_by_distinct_texts(spark):
+    rng = random.Random(4)
+
+    def own(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    # a menu of many lines, so that most lines have the same companions on all pages
+    menu = "\n".join(own(6) for _ in range(20))
+    rows = [(i, f"{menu}\n{own(10)}", "pages") for i in range(200)]
+    # copies of one text are no reason to let the host's repeated line pass
+    banner = own(30)
+    rows += [(1000 + i, f"{banner}\n{own(5)}", "copies") for i in range(10)]
+    copied = own(40)
+    rows += [(2000 + i, copied, "copies") for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    rejected = {r.doc_id for r in quality_rules(df).collect() if not r.kept}
+    assert rejected == {*range(200), *range(1000, 1010)}

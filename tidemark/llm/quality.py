@@ -96,10 +96,12 @@ def text_measures(docs: DataFrame) -> DataFrame:
 def host_line_loss(docs: DataFrame, limit: float, least: int) -> DataFrame:
     """The share of each text's characters in lines that its host repeats.
 
-    A line is one of the host's own if more than ``limit`` of the host's documents
-    have it, and at least ``least`` of them. Lines are compared without case and outer
-    space. Copies of a text say nothing about a line, so documents count as one
-    where the same line goes with it: the one with the smallest hash among the others.
+    A line is one of the host's own if more than ``limit`` of the host's distinct
+    texts have it, and at least ``least`` of them. Lines are compared without case and
+    outer space. Copies of a text say nothing about a line, so they count as one text
+    on both sides.
+
+    ``doc_key`` holds the hash of the text as ``h``.
 
     Returns ``doc_key, lost``; documents without such lines are left out.
     """
@@ -108,21 +110,13 @@ def host_line_loss(docs: DataFrame, limit: float, least: int) -> DataFrame:
     )
     hashed = F.transform(split, lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("size")))
     rows = docs.select("doc_key", "host", F.filter(hashed, lambda x: x["size"] > 0).alias("found"))
-    smallest = F.slice(F.array_sort(F.array_distinct("found.line")), 1, 2)
-    lines = rows.select(
-        "doc_key", "host", smallest.alias("smallest"), F.explode("found").alias("found")
-    ).select(
-        "doc_key",
-        "host",
-        "found.line",
-        "found.size",
-        F.when(F.col("smallest")[0] != F.col("found.line"), F.col("smallest")[0])
-        .otherwise(F.get("smallest", F.lit(1)))
-        .alias("beside"),
+    lines = rows.select("doc_key", "host", F.explode("found").alias("found")).select(
+        "doc_key", "host", "found.line", "found.size"
     )
-    pages = lines.select("host", "line", "beside").distinct()
+    copies_as_one = F.col("doc_key.h").alias("page")
+    pages = lines.select("host", "line", copies_as_one).distinct()
     seen = pages.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-    hosts = docs.groupBy("host").agg(F.count(F.lit(1)).alias("all"))
+    hosts = docs.select("host", copies_as_one).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("all"))
     common = seen.filter(F.col("documents") >= least).join(hosts, "host")
     common = common.filter(F.col("documents") > limit * F.col("all")).select(
         "host", "line", F.lit(True).alias("common")

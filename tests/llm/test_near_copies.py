@@ -77,3 +77,22 @@ def test_classes_match_all_pairs(spark):
     assert len(found) == len(rows)
     assert {r.doc_id: r.class_id for r in found if r.doc_id is not None} == classes(made, links)
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+def test_copies_of_copies(spark):
+    rng = random.Random(6)
+    rows = []
+    for group in range(80):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(260)]
+        # the second is like the first and the third, which are unlike each other
+        for copy, start in enumerate((0, 9, 25)):
+            rows.append((10 * group + copy, " ".join(words[start : start + 200])))
+        # more copies of the first, so that it leads
+        rows += [(10 * group + 5 + i, f"{rows[-3][1]} end{i}") for i in range(3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    weights = shingle_weights(df)
+    made = dict(zip([i for i, _ in rows], shingles(pa.array([t for _, t in rows], pa.string()))))
+    alike = {(a, b): similarity(made[a], made[b], weights) for a in made for b in made if a < b and a // 10 == b // 10}
+    assert all(alike[g, g + 1] >= 0.8 and alike[g + 1, g + 2] >= 0.8 > alike[g, g + 2] for g in range(0, 800, 10))
+    found = {r.doc_id: r.class_id for r in near_duplicates(df).collect()}
+    assert found == {i: i // 10 * 10 for i in made}

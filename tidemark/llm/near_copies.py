@@ -28,6 +28,8 @@ ROWS, BANDS = 4, 12
 #: Document counts are kept by a hash of the shingle. Chance companions in a slot raise
 #: all counts alike, in proportion to the corpus.
 SLOTS = 1 << 16
+#: Copies of a leader, on average, that a text unlike the leader meets before it meets them all.
+FIRST_MEMBERS = 8
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 SEEDS = _RANDOM.integers(0, 1 << 32, (ROWS * BANDS, 1), np.uint32) | np.uint32(1)
@@ -143,21 +145,21 @@ def similarity(a: tuple, b: tuple, weights: np.ndarray) -> float:
     return shared / (whole - shared) if whole > shared else 1.0
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """``doc, leader, similar`` for each pair, from the whole texts."""
+def _compare(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``doc, leader, similarity`` for each pair, from the whole texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sides = zip(shingles(batch.column("text")), shingles(batch.column("leader_text")))
-            similar = [similarity(a, b, weights) >= threshold for a, b in sides]
+            alike = [similarity(a, b, weights) for a, b in sides]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("leader"), pa.array(similar, pa.bool_())],
-                ["doc", "leader", "similar"],
+                [batch.column("doc"), batch.column("leader"), pa.array(alike, pa.float64())],
+                ["doc", "leader", "similarity"],
             )
 
     leaders = texts.select(F.col("doc").alias("leader"), F.col("text").alias("leader_text"))
     rows = pairs.join(texts, "doc").join(leaders, "leader").select("doc", "leader", "text", "leader_text")
-    return rows.mapInArrow(run, "doc long, leader long, similar boolean")
+    return rows.mapInArrow(run, "doc long, leader long, similarity double")
 
 
 def _with_company(rows: DataFrame) -> DataFrame:
@@ -188,6 +190,40 @@ def _meet_leaders(open_rows: DataFrame, leading: int) -> DataFrame:
     return rows.join(leaders, "key").filter("doc > leader OR (doc < leader AND NOT leads)")
 
 
+def _meet_members(
+    near: DataFrame, links: list[DataFrame], texts: DataFrame, weights: np.ndarray, threshold: float
+) -> DataFrame:
+    """The components of all links, with those between texts that met a leader but not each other.
+
+    ``near`` has ``key, leader, doc, similarity`` for nodes that met a leader. A node
+    unlike the leader can be like one of the leader's copies, which left the bucket
+    when it was linked. One minus the similarity is a distance, so only copies whose
+    distance to the leader is near enough to the node's own can be. A node first meets
+    a few of them. Only if none joins it to the leader does it meet all.
+    """
+    found = components(union_all(links))
+    linked, unlike = near.filter(F.col("similarity") >= threshold), near.filter(F.col("similarity") < threshold)
+    sizes = linked.groupBy("key", "leader").agg(F.count(F.lit(1)).alias("n"))
+    luck = F.pmod(F.xxhash64("leader", "doc"), F.lit(1 << 20)) * F.col("n")
+    few = linked.join(sizes, ["key", "leader"]).filter(luck < F.lit(FIRST_MEMBERS << 20)).drop("n")
+    for members in (few, linked):
+        own = found.select(F.col("node").alias("doc"), F.col("component").alias("own"))
+        theirs = found.select(F.col("node").alias("leader"), F.col("component").alias("theirs"))
+        apart = unlike.join(theirs, "leader").join(own, "doc", "left").filter("own IS NULL OR own != theirs")
+        apart = cut_lineage(apart.select("key", "leader", "doc", F.col("similarity").alias("far")), "apart")
+        if apart.isEmpty():
+            break
+        met = members.withColumnRenamed("doc", "member").join(apart, ["key", "leader"])
+        # a little more than the bound, for rounding
+        met = met.filter(F.col("similarity") - F.col("far") <= 1 - threshold + 1e-6)
+        pairs = met.select(F.least("doc", "member").alias("doc"), F.greatest("doc", "member").alias("leader"))
+        compared = _compare(pairs.distinct(), texts, weights).filter(F.col("similarity") >= threshold)
+        found = components(
+            found.unionByName(compared.select(F.col("doc").alias("node"), F.col("leader").alias("component")))
+        )
+    return found
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of each document: those that near-duplicate links join, directly or not.
 
@@ -197,8 +233,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Equal texts are one node from the start, so a text that a third of all rows
     share costs no comparisons. Nodes that agree on a band are compared with a leader
     among them. Those unlike it go on with more leaders, four times as many a round,
-    until none is left. So like texts meet a few leaders, not each other, and no
-    document is dropped.
+    until none is left. At last they meet the copies of the leaders they are unlike,
+    as a copy of a copy may be. So most like texts meet a few leaders, not each other,
+    and no link within a band is missed.
 
     A null or blank text is like other equal texts only. Rows with a null ``doc_id``
     are classes of their own, with a null ``class_id``. Rows that repeat an id are
@@ -216,7 +253,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     keys = sketches.join(own, "doc_id", "left_semi").select(
         F.explode("bands").alias("key"), F.col("doc_id").alias("doc")
     )
-    links, texts, open_rows, leading = [], None, _with_company(keys.distinct()), 1
+    links, near, texts, open_rows, leading = [], [], None, _with_company(keys.distinct()), 1
     while True:
         met = cut_lineage(_meet_leaders(open_rows, leading), "met")
         if met.isEmpty():
@@ -228,16 +265,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             texts = texts.join(wanted.hint("shuffle_hash"), "doc", "left_semi")
             texts = cut_lineage(texts.dropDuplicates(["doc"]), "texts")
         pairs = met.select("doc", "leader").distinct()
-        compared = cut_lineage(_compare(pairs, texts, weights, threshold), "compared")
-        links.append(compared.filter("similar").select("doc", "leader"))
-        judged = met.join(compared, ["doc", "leader"]).groupBy("key", "doc", "company")
-        judged = judged.agg(F.max("similar").alias("linked"), F.max("leads").alias("leads"))
+        compared = cut_lineage(_compare(pairs, texts, weights), "compared")
+        similar = F.col("similarity") >= threshold
+        links.append(compared.filter(similar).select("doc", "leader"))
+        judged = met.join(compared, ["doc", "leader"])
+        # a text further from the leader than this is unlike all its copies
+        close = judged.filter(~F.col("leads") & (F.col("similarity") >= 2 * threshold - 1 - 1e-6))
+        near.append(close.select("key", "leader", "doc", "similarity"))
+        judged = judged.groupBy("key", "doc", "company")
+        judged = judged.agg(F.max(similar).alias("linked"), F.max("leads").alias("leads"))
         open_rows = judged.filter("NOT linked AND NOT leads").select("key", "doc", "company")
         leading *= 4
 
     classes = nodes.withColumn("class_id", F.col("node"))
     if links:
-        found = components(union_all(links))
+        found = _meet_members(cut_lineage(union_all(near), "near"), links, texts, weights, threshold)
         classes = nodes.join(found, nodes["node"] == found["node"], "left").select(
             "doc_id", F.coalesce("component", nodes["node"]).alias("class_id")
         )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.copies import exact_duplicates
@@ -19,33 +19,65 @@ from tidemark.llm.suffixes import remove_repeated_strings
 from tidemark.operators.scan import cut_lineage
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose id a verdict keeps; the verdicts are small beside the texts."""
-    kept = verdicts.filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+def _row_key() -> Column:
+    """Tells rows apart whose ids are null or repeated; only equal rows share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The texts, with the row key as their id."""
+    return docs.select(_row_key().alias("doc_id"), "text")
+
+
+def _keep(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents with one of the keys, which are small beside the texts."""
+    return docs.withColumn("row_key", _row_key()).join(keys.select("row_key").distinct(), "row_key", "left_semi")
+
+
+def _one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Exactly one row of each group: one with the smallest id, or without an id if none has any.
+
+    ``groups`` has ``row_key`` and ``group`` for each row.
+    """
+    ids = docs.select(_row_key().alias("row_key"), "doc_id").distinct()
+    rows = groups.groupBy("row_key", "group").agg(F.count(F.lit(1)).alias("n")).join(ids, "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "n")).alias("first")
+    chosen = cut_lineage(rows.groupBy("group").agg(first).select("first.row_key", "first.n"), "chosen")
+    # only rows that occur more than once are brought together
+    repeated = _keep(docs, chosen.filter("n > 1")).dropDuplicates(["row_key", "text"])
+    return _keep(docs, chosen.filter("n = 1")).unionByName(repeated).select(docs.columns)
 
 
 def choose_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents like those labelled as good."""
-    return _keep(docs, importance_sample(docs, target_documents(spark, sf_dir)))
+    targets = docs.select("doc_id", _row_key().alias("row_key"))
+    targets = targets.join(target_documents(spark, sf_dir), "doc_id", "left_semi")
+    targets = cut_lineage(targets.select(F.col("row_key").alias("doc_id")), "targets")
+    kept = importance_sample(_by_key(docs), targets).filter("kept")
+    return _keep(docs, kept.withColumnRenamed("doc_id", "row_key")).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
-    return _keep(docs, exact_duplicates(docs))
+    found = exact_duplicates(_by_key(docs))
+    return _one_of_each(docs, found.select(F.col("doc_id").alias("row_key"), F.col("text_sha256").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _keep(docs, near_duplicates(docs))
+    found = near_duplicates(_by_key(docs))
+    return _one_of_each(docs, found.select(F.col("doc_id").alias("row_key"), F.col("class_id").alias("group")))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the long strings that stand in more than one place."""
-    cut = remove_repeated_strings(docs).select("doc_id", F.col("kept_text").alias("text"))
-    rest = docs.drop("text")
+    """All documents, without the long strings that stand in more than one place.
+
+    Each text stands in one row only, as the stages before leave it.
+    """
+    cut = remove_repeated_strings(_by_key(docs)).select(F.col("doc_id").alias("row_key"), F.col("kept_text").alias("text"))
+    rest = docs.withColumn("row_key", _row_key()).drop("text")
     columns = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
-    return rest.join(cut, "doc_id").withColumns(columns).select(docs.columns)
+    return rest.join(cut, "row_key").withColumns(columns).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

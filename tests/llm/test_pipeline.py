@@ -68,3 +68,16 @@ def test_pipeline(spark, tmp_path):
     assert not any(passage[20:60] in (r.text or "") for r in docs.collect())
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == ids[3]
+
+
+def test_repeated_rows_and_missing_ids(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [(i, text(rng, 200)) for i in range(40)] + [(None, text(rng, 200)), (None, text(rng, 200)), (7, text(rng, 200))]
+    repeated = [rows[3], rows[3], rows[40], (90, rows[5][1]), (None, rows[6][1])]
+    spark.createDataFrame(rows + repeated, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 1, 0) for i in range(0, 40, 2)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.cut_lineage(stage(spark, docs, str(tmp_path)), name)
+    assert sorted(map(str, docs.collect())) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in rows)

@@ -40,3 +40,14 @@ def test_tiny_tables(spark):
     df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "doc_id long, text string")
     assert Counter(r.shard for r in balanced_shards(df).collect()) == {0: 1, 1: 1, 2: 1}
     assert balanced_shards(df.limit(0)).count() == 0
+
+
+def test_copies_stay_together_where_nearly_all_rows_have_one(spark):
+    rows = [(i, f"pair {i // 2}") for i in range(3000)] + [(5000 + i, "hot") for i in range(1500)]
+    rows += [(9000 + i, f"alone {i}") for i in range(20)]
+    found = balanced_shards(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    counts = Counter(r.shard for r in found)
+    assert len(found) == len(rows) and max(counts.values()) - min(counts.values()) <= 1
+    shard = {r.doc_id: r.shard for r in found}
+    assert sum(shard[i] != shard[i + 1] for i in range(0, 3000, 2)) <= 30
+    assert len({shard[5000 + i] for i in range(1500)}) == 3

@@ -83,6 +83,7 @@ CASES = [
     (streams.word_count_stream, streams.WORD_COUNT_STREAM_SQL),
     (streams.rolling_sum_table, streams.ROLLING_SUM_TABLE_SQL),
     (streams.alert_stream, streams.ALERT_STREAM_SQL),
+    (streams.sustained_level_alarm, streams.SUSTAINED_LEVEL_ALARM_SQL),
     (streams.window_top_n_stream, streams.WINDOW_TOP_N_STREAM_SQL),
     (streams.window_join_stream, streams.WINDOW_JOIN_STREAM_SQL),
     (streams.rolling_sum_stream, rolling.ROLLING_SUM_SQL),
@@ -93,7 +94,7 @@ CASES = [
     (custom.custom_row_expand, routing.CONDITIONAL_EXPAND_SQL),
     (custom.custom_fold, custom.CUSTOM_FOLD_SQL),
     (custom.custom_window_function, custom.CUSTOM_WINDOW_FUNCTION_SQL),
-    (custom.custom_keyed_process, keyed_state.JUMP_ALERT_SQL),
+    (custom.custom_keyed_process, custom.CUSTOM_KEYED_PROCESS_SQL),
     (custom.custom_join_pair, custom.CUSTOM_JOIN_PAIR_SQL),
     (custom.custom_two_input, custom.CUSTOM_TWO_INPUT_SQL),
     (layout.partition_custom, layout.PARTITION_CUSTOM_SQL),

@@ -208,17 +208,22 @@ def keyed_process(
     once: only the key's state is kept. Logic that is sequential per key runs
     its key in one task by nature; associative logic belongs in :func:`fold` or
     the prefix scans. On a stream, the same function runs with checkpointed
-    state through :func:`tidemark.streaming.keyed.keyed_process_stream`.
+    state through :func:`tidemark.streaming.keyed.keyed_process_stream`. Logic that
+    needs timers is a :class:`tidemark.operators.timers.KeyedLogic`.
     """
     key_list = list(keys)
     laid_out = df.repartition(*key_list).sortWithinPartitions(*key_list, order_col)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict[tuple, dict] = {}
+        current, state = None, {}
         for pdf in batches:
-            for key, part in pdf.groupby(key_list, sort=False, dropna=False):
-                key = key if isinstance(key, tuple) else (key,)
-                out = process(key, part, states.setdefault(key, {}))
+            for values, part in pdf.groupby(key_list, sort=False, dropna=False):
+                # a missing key comes as NaN, which doesn't equal the one of the last batch
+                key = tuple(None if pd.isna(v) else v for v in values)
+                if key != current:
+                    # rows are sorted by key, so the key before is done
+                    current, state = key, {}
+                out = process(key, part, state)
                 if out is not None and len(out):
                     yield out
 

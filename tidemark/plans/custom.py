@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import window_join
+from tidemark.operators.timers import KeyedLogic, Timers, instant, timed_process
 from tidemark.operators.udfs import (
     apply_to_windows,
     co_process,
     expand_rows,
     fold,
-    keyed_process,
     map_column,
     project_pairs,
 )
@@ -29,6 +29,7 @@ from tidemark.plans.common import (
     pump_strokes,
     readings,
 )
+from tidemark.plans.keyed_state import INACTIVITY_ALERT_SQL, JUMP_ALERT_SQL
 
 # --- user functions ------------------------------------------------------------
 
@@ -152,6 +153,29 @@ def jump_process(key: tuple, rows: pd.DataFrame, state: dict) -> pd.DataFrame:
     )
 
 
+class GaugeWatch(KeyedLogic):
+    """Keyed logic with state and a timer: report when the level jumps by more than
+    ``limit``, and when a gauge has sent nothing for ``silence_us`` after a reading."""
+
+    schema = "sensor_id string, kind string, seq bigint, vc int, previous int, silent_from timestamp"
+
+    def __init__(self, limit: int = 10, silence_us: int = 5_000_000):
+        self.limit, self.silence_us = limit, silence_us
+
+    def row(self, key, row, clock, state, timers: Timers):
+        if "due" in state:
+            timers.cancel(state["due"])
+        state["seq"], state["due"] = row.seq, clock + self.silence_us
+        timers.set(state["due"])
+        if row.vc is not None:
+            previous, state["vc"] = state.get("vc", 0), row.vc
+            if abs(row.vc - previous) > self.limit:
+                yield (*key, "jump", row.seq, row.vc, previous, None)
+
+    def timer(self, key, at, state, timers: Timers):
+        yield (*key, "silence", state["seq"], None, None, instant(at))
+
+
 def strokes_since_reading(key: tuple, rows: pd.DataFrame, state: dict) -> pd.DataFrame:
     """Two inputs sharing state: for each reading, the pump strokes counted at the
     gauge since its previous reading (by event time)."""
@@ -225,14 +249,10 @@ def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User keyed logic with value state, over each gauge's readings in arrival order."""
-    return keyed_process(
-        counted_readings(spark, data_dir).select("seq", "sensor_id", "vc"),
-        ["sensor_id"],
-        "seq",
-        jump_process,
-        "seq bigint, sensor_id string, vc int, previous int",
-    )
+    """User keyed logic with state and timers, over each gauge's readings in arrival
+    order: level jumps, and gauges that fell silent for 5 s of arrival time."""
+    watched = readings(spark, data_dir).select("seq", "sensor_id", "vc", "arrived_at")
+    return timed_process(watched, ["sensor_id"], "seq", "arrived_at", GaugeWatch(), GaugeWatch.schema)
 
 
 def custom_two_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,6 +300,12 @@ CUSTOM_SCALAR_MAP_SQL = """
     FROM gauge_readings WHERE vc IS NOT NULL AND vc <> -1 GROUP BY 1, 2
 """
 
+CUSTOM_KEYED_PROCESS_SQL = f"""
+    SELECT sensor_id, 'jump' AS kind, seq, vc, previous, NULL AS silent_from FROM ({JUMP_ALERT_SQL})
+    UNION ALL
+    SELECT sensor_id, 'silence', seq, NULL, NULL, deadline FROM ({INACTIVITY_ALERT_SQL})
+"""
+
 CUSTOM_FOLD_SQL = """
     SELECT sensor_id, count(*) AS n, CAST(sum(vc) AS BIGINT) AS vc_sum, min(vc) AS vc_min,
            max(vc) AS vc_max, avg(vc) AS vc_avg

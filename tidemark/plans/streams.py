@@ -18,7 +18,7 @@ from tidemark.plans.custom import jump_process
 from tidemark.plans.words import WORD_COUNT_SQL
 from tidemark.session import run_folder
 from tidemark.sources.tables import SCHEMAS, rate_micro_batch_source, read_table, read_table_stream, table_stream_path
-from tidemark.streaming import folds, jobs, keyed, watermarked
+from tidemark.streaming import alarms, folds, jobs, keyed, watermarked
 
 
 def land_gauge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,13 @@ def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.alert_tables(spark, paths)
 
 
+def sustained_level_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms for gauges that stayed above level 10 for 5 s, with the time each cleared."""
+    paths = jobs.StreamPaths(run_folder(spark, "sustained-alarms"))
+    alarms.sustained_level_stream(spark, table_stream_path(data_dir, "gauge_readings"), paths)
+    return alarms.sustained_level_alarms(spark, paths, ended=True)
+
+
 def window_top_n_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two most frequent levels per sliding window from the streamed gauge lines,
     with lines dropped per window by the watermark (3 s delay) they met."""
@@ -198,6 +205,16 @@ ALERT_STREAM_SQL = f"""
     SELECT 'warning', line_id, sensor_id, vc, NULL FROM v WHERE vc > 10
 """
 
+SUSTAINED_LEVEL_ALARM_SQL = """
+    WITH r AS (SELECT sensor_id, seq, arrived_at, vc > 10 AS high,
+                      lag(vc > 10) OVER (PARTITION BY sensor_id ORDER BY seq) AS before
+               FROM gauge_readings WHERE vc IS NOT NULL),
+    c AS (SELECT *, lead(arrived_at) OVER (PARTITION BY sensor_id ORDER BY seq) AS next_change
+          FROM r WHERE high IS DISTINCT FROM before)
+    SELECT sensor_id, seq, arrived_at + INTERVAL 5 SECOND AS raised_at, next_change AS cleared_at
+    FROM c WHERE high AND (next_change IS NULL OR next_change >= arrived_at + INTERVAL 5 SECOND)
+"""
+
 WINDOW_TOP_N_STREAM_SQL = f"""
     WITH v AS (SELECT *, max(ts) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm
                FROM ({VALID_GAUGE_LINES_SQL})),

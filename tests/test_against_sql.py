@@ -84,6 +84,11 @@ CASES = [
     (streams.rolling_sum_table, streams.ROLLING_SUM_TABLE_SQL),
     (streams.alert_stream, streams.ALERT_STREAM_SQL),
     (streams.sustained_level_alarm, streams.SUSTAINED_LEVEL_ALARM_SQL),
+    (streams.late_window_firings_stream, event_windows.LATE_WINDOW_FIRINGS_SQL),
+    (streams.interval_join_late_stream, joins.INTERVAL_JOIN_LATE_SQL),
+    (streams.event_deadline_stream, streams.EVENT_DEADLINE_STREAM_SQL),
+    (streams.processing_window_sum_stream, processing_windows.PROCESSING_WINDOW_SUM_SQL),
+    (streams.processing_sessions_stream, processing_windows.PROCESSING_SESSIONS_SQL),
     (streams.window_top_n_stream, streams.WINDOW_TOP_N_STREAM_SQL),
     (streams.window_join_stream, streams.WINDOW_JOIN_STREAM_SQL),
     (streams.rolling_sum_stream, rolling.ROLLING_SUM_SQL),

@@ -18,7 +18,17 @@ from tidemark.plans.custom import jump_process
 from tidemark.plans.words import WORD_COUNT_SQL
 from tidemark.session import run_folder
 from tidemark.sources.tables import SCHEMAS, rate_micro_batch_source, read_table, read_table_stream, table_stream_path
-from tidemark.streaming import alarms, folds, jobs, keyed, watermarked
+from tidemark.streaming import (
+    alarms,
+    deadlines,
+    folds,
+    jobs,
+    keyed,
+    landing_windows,
+    late_joins,
+    late_windows,
+    watermarked,
+)
 
 
 def land_gauge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +73,45 @@ def sustained_level_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.sustained_level_alarms(spark, paths, ended=True)
 
 
+def late_window_firings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every firing of 10 s windows per gauge from streamed lines, with a 3 s delay and
+    2 s of allowed lateness. Lines too late for that go to a table of their own."""
+    paths = jobs.StreamPaths(run_folder(spark, "late-windows"))
+    late_windows.late_windows_stream(spark, table_stream_path(data_dir, "gauge_lines"), paths)
+    return late_windows.late_window_firings(spark, paths, ended=True)
+
+
+def interval_join_late_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed gauge and pump lines of one gauge within 2 s, and each side's late rows."""
+    paths = jobs.StreamPaths(run_folder(spark, "late-join"))
+    late_joins.late_interval_join_stream(
+        spark, table_stream_path(data_dir, "gauge_lines"), table_stream_path(data_dir, "pump_lines"), paths
+    )
+    return late_joins.late_interval_pairs(spark, paths, ended=True)
+
+
+def event_deadline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timers 5 s after each streamed reading's event time, fired after the hour of
+    arrivals whose watermark passes them."""
+    paths = jobs.StreamPaths(run_folder(spark, "deadlines"))
+    deadlines.event_deadlines_stream(spark, table_stream_path(data_dir, "gauge_readings"), paths)
+    return deadlines.event_deadlines(spark, paths, ended=True)
+
+
+def processing_window_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and level sums per gauge and 10 s of landing time, each written once."""
+    paths = jobs.StreamPaths(run_folder(spark, "landing-windows"))
+    landing_windows.landing_window_sums_stream(spark, table_stream_path(data_dir, "gauge_lines"), paths)
+    return landing_windows.written_when_over(spark, paths, landing_windows.WINDOW_SCHEMA, ended=True)
+
+
+def processing_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of arrival time per gauge, closed by a gap of more than 5 s, from streamed readings."""
+    paths = jobs.StreamPaths(run_folder(spark, "landing-sessions"))
+    landing_windows.landing_sessions_stream(spark, table_stream_path(data_dir, "gauge_readings"), paths)
+    return landing_windows.written_when_over(spark, paths, landing_windows.SESSION_SCHEMA, ended=True)
+
+
 def window_top_n_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two most frequent levels per sliding window from the streamed gauge lines,
     with lines dropped per window by the watermark (3 s delay) they met."""
@@ -215,6 +264,15 @@ SUSTAINED_LEVEL_ALARM_SQL = """
     FROM c WHERE high AND (next_change IS NULL OR next_change >= arrived_at + INTERVAL 5 SECOND)
 """
 
+EVENT_DEADLINE_STREAM_SQL = """
+    WITH r AS (SELECT sensor_id, ts, ts + 5 AS deadline, date_trunc('hour', arrived_at) AS hour
+               FROM gauge_readings WHERE ts IS NOT NULL),
+    w AS (SELECT hour, max(max(ts)) OVER (ORDER BY hour) - 3 AS wm FROM r GROUP BY hour)
+    SELECT DISTINCT sensor_id, to_timestamp(deadline) AS deadline,
+           (SELECT min(w.hour) FROM w WHERE w.hour >= t.hour AND w.wm > t.deadline) AS fired_after
+    FROM (SELECT DISTINCT sensor_id, deadline, hour FROM r) t
+"""
+
 WINDOW_TOP_N_STREAM_SQL = f"""
     WITH v AS (SELECT *, max(ts) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm
                FROM ({VALID_GAUGE_LINES_SQL})),

@@ -84,6 +84,8 @@ CASES = [
     (streams.rolling_sum_table, streams.ROLLING_SUM_TABLE_SQL),
     (streams.alert_stream, streams.ALERT_STREAM_SQL),
     (streams.sustained_level_alarm, streams.SUSTAINED_LEVEL_ALARM_SQL),
+    (streams.custom_two_input_stream, custom.CUSTOM_TWO_INPUT_SQL),
+    (streams.count_sliding_stream, rolling.COUNT_SLIDING_SQL),
     (streams.late_window_firings_stream, event_windows.LATE_WINDOW_FIRINGS_SQL),
     (streams.interval_join_late_stream, joins.INTERVAL_JOIN_LATE_SQL),
     (streams.event_deadline_stream, streams.EVENT_DEADLINE_STREAM_SQL),

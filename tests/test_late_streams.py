@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from oracle import compare
-from tidemark.plans import event_windows, joins, processing_windows, streams
-from tidemark.streaming import deadlines, landing_windows, late_joins, late_windows
+from tidemark.plans import custom, event_windows, joins, processing_windows, rolling, streams
+from tidemark.streaming import deadlines, landing_windows, late_joins, late_windows, per_gauge
 from tidemark.streaming.carried import previous
 from tidemark.streaming.jobs import StreamPaths
+from tidemark.streaming.timers import timed_output
 
 
 class Landing:
@@ -102,3 +103,34 @@ def test_lost_state_is_an_error(spark, tmp_path):
     assert previous(spark, paths, "open", 0, "n int").count() == 0
     with pytest.raises(AnalysisException):
         previous(spark, paths, "open", 3, "n int").count()
+
+
+def test_running_forms_keep_their_state(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    landing = Landing(spark, tables, "gauge_readings", "seq")
+    windows, histograms = (StreamPaths(tempfile.mkdtemp(prefix="job-")) for _ in range(2))
+    for share in (0.2, 0.7, 1.0):
+        landing.land(share)
+        per_gauge.count_windows_stream(spark, landing.folder, windows)
+        per_gauge.histograms_stream(spark, landing.folder, histograms)
+    ok, message = compare(per_gauge.count_windows(spark, windows), rolling.COUNT_SLIDING_SQL, tables)
+    assert ok, message
+    got = {r.seq: (r.sensor_id, r.histogram) for r in per_gauge.histograms(spark, histograms).collect()}
+    want = {r.seq: (r.sensor_id, r.histogram) for r in rolling.running_histogram(spark, tables).collect()}
+    assert got == want
+
+
+def test_two_inputs_share_one_state(spark, data_root):
+    """Pump lines are read far ahead of the readings, then the readings catch up."""
+    tables = os.path.join(data_root, "sf0.001")
+    feeds = [Landing(spark, tables, "gauge_readings", "seq"), Landing(spark, tables, "pump_lines", "line_id")]
+    paths, logic = StreamPaths(tempfile.mkdtemp(prefix="job-")), custom.StrokesSinceReading()
+    for shares in ((0.1, 0.8), (0.6, 0.9), (1.0, 1.0)):
+        for feed, share in zip(feeds, shares):
+            feed.land(share)
+        streams.strokes_since_readings(spark, feeds[0].folder, feeds[1].folder, paths)
+    before = timed_output(spark, paths, logic.schema).count()
+    ended = streams.strokes_since_readings_output(spark, paths)
+    assert 0 < before < ended.count()
+    ok, message = compare(ended, custom.CUSTOM_TWO_INPUT_SQL, tables)
+    assert ok, message

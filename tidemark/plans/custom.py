@@ -192,6 +192,18 @@ def strokes_since_reading(key: tuple, rows: pd.DataFrame, state: dict) -> pd.Dat
     return pd.DataFrame({"sensor_id": key[0], "seq": out_seq, "strokes": out_strokes})
 
 
+class StrokesSinceReading(KeyedLogic):
+    """:func:`strokes_since_reading` row by row, for two streams that share one state."""
+
+    schema = "sensor_id string, seq bigint, strokes bigint"
+
+    def row(self, key, row, clock, state, timers: Timers):
+        if row.input == "right":
+            state["strokes"] = state.get("strokes", 0) + (row.amount or 0)
+        else:
+            yield (*key, row.id, state.pop("strokes", 0))
+
+
 def strokes_per_level(n: pd.Series, vc: pd.Series) -> pd.Series:
     """Pump strokes per unit of level for a matched pair (null when level <= 0)."""
     return n.astype("float64") / vc.where(vc > 0).astype("float64")

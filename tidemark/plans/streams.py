@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.common import VALID_GAUGE_LINES_SQL, VALID_PUMP_LINES_SQL
-from tidemark.plans.custom import jump_process
+from tidemark.plans.custom import StrokesSinceReading, jump_process
 from tidemark.plans.words import WORD_COUNT_SQL
 from tidemark.session import run_folder
+from tidemark.sources.lines import PUMP_LINE, parse_lines
 from tidemark.sources.tables import SCHEMAS, rate_micro_batch_source, read_table, read_table_stream, table_stream_path
 from tidemark.streaming import (
     alarms,
@@ -27,6 +28,8 @@ from tidemark.streaming import (
     landing_windows,
     late_joins,
     late_windows,
+    per_gauge,
+    timers,
     watermarked,
 )
 
@@ -142,6 +145,60 @@ def custom_keyed_process_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return keyed.keyed_process_output(spark, paths, schema)
 
 
+#: Orders rows of one instant: readings before strokes, then the first to arrive.
+TWO_INPUT_ORDER = ["input", "id"]
+
+
+def strokes_since_readings(spark: SparkSession, readings_source: str, pumps_source: str, paths: jobs.StreamPaths) -> None:
+    """Run :class:`StrokesSinceReading` over both feeds in event-time order. Rows may be two hours late."""
+    readings = read_table_stream(spark, readings_source, SCHEMAS["gauge_readings"])
+    lines = read_table_stream(spark, pumps_source, SCHEMAS["pump_lines"])
+    pumps = parse_lines(lines, PUMP_LINE, keep=("line_id",)).where("_valid")
+
+    def side(stream: DataFrame, name: str, number: str, amount: Column) -> DataFrame:
+        micros = F.col("ts").cast("bigint") * 1_000_000
+        return stream.select(
+            "sensor_id", F.lit(name).alias("input"), F.col(number).alias("id"), amount.cast("int").alias("amount"),
+            micros.alias("at"),
+        )
+
+    left = side(readings.where(F.col("ts").isNotNull()), "left", "seq", F.lit(None))
+    right = side(pumps, "right", "line_id", F.col("n"))
+    out = timers.co_process_stream(
+        left, right, ["sensor_id"], TWO_INPUT_ORDER, "at", StrokesSinceReading(), StrokesSinceReading.schema, "2 hours"
+    )
+    timers.append_output(out, paths)
+
+
+def strokes_since_readings_output(spark: SparkSession, paths: jobs.StreamPaths) -> DataFrame:
+    """All rows once both feeds are over."""
+    logic = timers.InOrder(StrokesSinceReading(), TWO_INPUT_ORDER, "at")
+    return timers.timed_output(spark, paths, StrokesSinceReading.schema, ended=logic)
+
+
+def custom_two_input_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User logic over two streams with one state per gauge: the pump strokes since the
+    gauge's previous reading by event time."""
+    paths = jobs.StreamPaths(run_folder(spark, "two-inputs"))
+    feeds = [table_stream_path(data_dir, table) for table in ("gauge_readings", "pump_lines")]
+    strokes_since_readings(spark, *feeds, paths)
+    return strokes_since_readings_output(spark, paths)
+
+
+def running_histogram_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each streamed reading, how often its gauge has reported each level so far."""
+    paths = jobs.StreamPaths(run_folder(spark, "histograms"))
+    per_gauge.histograms_stream(spark, table_stream_path(data_dir, "gauge_readings"), paths)
+    return per_gauge.histograms(spark, paths)
+
+
+def count_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On every second streamed reading of a gauge, the sum of its last five levels."""
+    paths = jobs.StreamPaths(run_folder(spark, "count-windows"))
+    per_gauge.count_windows_stream(spark, table_stream_path(data_dir, "gauge_readings"), paths)
+    return per_gauge.count_windows(spark, paths)
+
+
 def _folded_readings(spark: SparkSession, data_dir: str, name: str, cols: list[str], fold, schema: str) -> DataFrame:
     """Stream the readings with a level through a per-gauge fold in seq order."""
     paths = jobs.StreamPaths(run_folder(spark, name))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tidemark.operators.timers import CLOCK, KeyedLogic, KeyRun, clock_micros, output_schema, to_batches
+from tidemark.operators.timers import CLOCK, KeyedLogic, KeyRun, Timers, clock_micros, output_schema, to_batches
 from tidemark.streaming.jobs import StreamPaths, _run
 from tidemark.streaming.sinks import append_batch, read_appended
 
@@ -32,8 +32,8 @@ SAVED = "timed_state"
 class TimedProcessor(StatefulProcessor):
     """Runs a :class:`KeyedLogic` with its state and timers restored from keyed state."""
 
-    def __init__(self, logic: KeyedLogic, order_col: str, columns: list[str], output: list[str]):
-        self.logic, self.order_col, self.columns, self.output = logic, order_col, columns, output
+    def __init__(self, logic: KeyedLogic, order: Sequence[str], columns: list[str], output: list[str]):
+        self.logic, self.order, self.columns, self.output = logic, order, columns, output
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -53,7 +53,7 @@ class TimedProcessor(StatefulProcessor):
     def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
         run, make_row, result = self._restore(key), Row(*self.columns), Row(*self.output)
         # a micro-batch is bounded by its files; its rows come in any order
-        for row in sorted(rows, key=lambda r: r[self.order_col]):
+        for row in sorted(rows, key=lambda r: [r[c] for c in self.order]):
             values = row.asDict()
             own = make_row(*[values[c] for c in self.columns])
             yield from (result(*out) for out in run.take(own, values[CLOCK]))
@@ -87,7 +87,60 @@ def timed_process_stream(
     timed = stream.withColumn(CLOCK, clock).withColumn(TIME, F.timestamp_micros(CLOCK)).withWatermark(TIME, disorder)
     output = output_schema(stream, schema).names
     return timed.groupBy(*keys).transformWithState(
-        statefulProcessor=TimedProcessor(logic, order_col, stream.columns, output),
+        statefulProcessor=TimedProcessor(logic, [order_col], stream.columns, output),
+        outputStructType=schema,
+        outputMode="Append",
+        timeMode="EventTime",
+    )
+
+
+class InOrder(KeyedLogic):
+    """Hands rows to ``logic`` by ``time_col``, then the columns ``order``, whenever they arrive.
+
+    Each row waits for a timer at its own ``time_col``. In event time that timer fires when
+    no earlier row can come any more.
+    """
+
+    def __init__(self, logic: KeyedLogic, order: Sequence[str], time_col: str):
+        self.logic, self.order, self.time_col = logic, order, time_col
+
+    def row(self, key: tuple, row: Row, clock: int | None, state: dict, timers: Timers) -> Iterator[tuple]:
+        at = row[self.time_col]
+        state.setdefault("waiting", {}).setdefault(at, []).append(row)
+        timers.set(at)
+        return iter(())
+
+    def timer(self, key: tuple, at: int, state: dict, timers: Timers) -> Iterator[tuple]:
+        for row in sorted(state["waiting"].pop(at), key=lambda r: [r[c] for c in self.order]):
+            yield from self.logic.row(key, row, at, state.setdefault("own", {}), timers)
+
+
+def co_process_stream(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    time_col: str,
+    logic: KeyedLogic,
+    schema: str,
+    lateness: str,
+) -> DataFrame:
+    """Two streams keyed together: one ``logic`` with one state, in event-time order.
+
+    Both streams have the same columns, among them ``time_col``, the event time in
+    microseconds, and ``order``, which orders rows of one instant. ``logic`` needs no
+    timers. The watermark is that of the slower stream, so either may be read ahead of the
+    other. Rows wait in the state for ``lateness``; Spark drops rows that are later than that.
+    """
+
+    def timed(stream: DataFrame) -> DataFrame:
+        clocked = stream.withColumn(CLOCK, F.lit(None).cast("long")).withColumn(TIME, F.timestamp_micros(time_col))
+        return clocked.withWatermark(TIME, lateness)
+
+    return timed(left).unionByName(timed(right)).groupBy(*keys).transformWithState(
+        statefulProcessor=TimedProcessor(
+            InOrder(logic, order, time_col), order, left.columns, output_schema(left, schema).names
+        ),
         outputStructType=schema,
         outputMode="Append",
         timeMode="EventTime",
@@ -105,7 +158,11 @@ def run_timed_process(
     disorder: str = "10 seconds",
 ) -> None:
     """Run the logic over everything available and append its rows to the ``output`` table."""
-    out = timed_process_stream(stream, keys, order_col, clock_col, logic, schema, disorder)
+    append_output(timed_process_stream(stream, keys, order_col, clock_col, logic, schema, disorder), paths)
+
+
+def append_output(out: DataFrame, paths: StreamPaths) -> None:
+    """Process everything available and append the rows of ``out`` to the ``output`` table."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, batch_id, paths.table("output"))

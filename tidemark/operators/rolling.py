@@ -24,7 +24,7 @@ from tidemark.operators.scan import (
     MIN,
     SUM,
     add_key_chunks,
-    cut_lineage,
+    between_scans,
     prefix_scan,
 )
 
@@ -108,7 +108,7 @@ def running_top_k(
         if j < k:
             before = F.col(f"_b{j}")
             cand = F.when(before.isNotNull(), F.least(v, before))
-            cur = cut_lineage(cur)
+            cur = between_scans(cur, keys)
     top = F.filter(F.array(*[F.col(n) for n in names]), lambda x: x.isNotNull())
     return cur.withColumn("top", top).drop(*names, *[f"_b{j}" for j in range(1, k)])
 

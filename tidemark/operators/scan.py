@@ -13,13 +13,12 @@ two levels:
    are scanned per key in chunk order and joined back onto the rows.
 
 The combination is exact for any associative ``sum``, ``max`` or ``min`` (the
-latter two also over structs, which gives first/last/arg-max). The number of
-chunks follows the number of rows, so a hot key is split into pieces of bounded size.
+latter two also over structs, which gives first/last/arg-max). The number of chunks
+follows the number of tasks, so the driver's part stays small however many rows there are.
 
-Keys with no more than ``ROWS_PER_CHUNK`` rows stay one chunk
-(:func:`add_key_chunks`), so the table of totals has about one row per key. The
-others are at most one for every ``ROWS_PER_CHUNK`` rows of input, which bounds
-the table of them that every task gets.
+Only keys with more than ``ROWS_PER_CHUNK`` rows are cut (:func:`add_key_chunks`). Where
+there are none, keys are *whole*: a scan is one running window per key, and several scans
+in a row share its shuffle and sort.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import WindowSpec
 
 from tidemark.session import shuffle_partitions
 
@@ -41,12 +41,15 @@ SUM, MAX, MIN = "sum", "max", "min"
 #: A key with more rows than this is cut into chunks; others stay whole.
 ROWS_PER_CHUNK = 1_000_000
 
+#: Marks a ``_chunk`` column under which these keys have one chunk each.
+WHOLE = "whole_keys"
+
 _AGG = {SUM: F.sum, MAX: F.max, MIN: F.min}
 
 
 def default_chunks(df: DataFrame) -> int:
-    """One chunk for every ``ROWS_PER_CHUNK`` rows, and two per shuffle partition at least."""
-    return max(8, 2 * shuffle_partitions(df.sparkSession), -(-df.count() // ROWS_PER_CHUNK))
+    """Two chunks for each shuffle partition."""
+    return max(8, 2 * shuffle_partitions(df.sparkSession))
 
 
 def _numeric(df: DataFrame, col: str) -> Column:
@@ -92,22 +95,41 @@ def add_key_chunks(
     keys: Sequence[str],
     order_col: str,
     chunks: int | None = None,
-    rows_per_chunk: int = ROWS_PER_CHUNK,
+    rows_per_chunk: int | None = None,
 ) -> DataFrame:
     """Add ``_chunk`` for a scan per key: range buckets of ``order_col`` for
     keys with more than ``rows_per_chunk`` rows, 0 for every other key."""
     keys = list(keys)
-    chunked = add_chunks(df, order_col, chunks)
     if not keys:
-        return chunked
+        return add_chunks(df, order_col, chunks)
+    most = chunks or default_chunks(df)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    busy = counts.where(F.col("_rows") > F.lit(rows_per_chunk or ROWS_PER_CHUNK))
+    # a key behind these has less than one chunk's share of all rows, so it may stay whole
+    hot_keys = busy.orderBy(F.desc("_rows")).limit(most).select(*keys)
+    found = hot_keys.collect()
+    if not found:
+        return df.select("*", F.lit(0).alias(CHUNK, metadata={WHOLE: keys}))
     names = [f"_hk{i}" for i in range(len(keys))]
-    hot = counts.where(F.col("_rows") > F.lit(rows_per_chunk)).select(
-        *[F.col(k).alias(n) for k, n in zip(keys, names)], F.lit(True).alias("_hot")
-    )
-    cond = [chunked[k].eqNullSafe(hot[n]) for k, n in zip(keys, names)]
-    marked = chunked.join(F.broadcast(hot), on=cond, how="left")
-    return marked.withColumn(CHUNK, F.when(F.col("_hot"), F.col(CHUNK)).otherwise(F.lit(0))).drop("_hot", *names)
+    hot = df.sparkSession.createDataFrame(found, hot_keys.schema).toDF(*names).withColumn("_hot", F.lit(True))
+    cond = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]
+    marked = df.join(F.broadcast(hot), on=cond, how="left").drop(*names)
+    splits = chunk_splits(marked.where("_hot"), order_col, most)
+    chunked = add_chunks(marked, order_col, splits=splits)
+    return chunked.withColumn(CHUNK, F.when(F.col("_hot"), F.col(CHUNK)).otherwise(F.lit(0))).drop("_hot")
+
+
+def whole_keys(df: DataFrame) -> list[str] | None:
+    """The keys that each have one chunk in ``df``; None if there may be more."""
+    return df.schema[CHUNK].metadata.get(WHOLE) if CHUNK in df.columns else None
+
+
+def between_scans(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df``, ready for the next scan: written out first, unless its keys are whole.
+
+    Scans of whole keys share one shuffle, where others would repeat all work before them.
+    """
+    return df if whole_keys(df) == list(keys) else cut_lineage(df)
 
 
 def _surrogate_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -132,6 +154,14 @@ def _combine(kind: str, pre: Column, run: Column) -> Column:
     return F.least(pre, run)
 
 
+def _frames(ordered: WindowSpec) -> dict[bool, WindowSpec]:
+    """The rows up to each row: without it (True) and with it (False)."""
+    return {
+        True: ordered.rowsBetween(Window.unboundedPreceding, -1),
+        False: ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+    }
+
+
 def _is_exclusive(spec: tuple, default: bool) -> bool:
     if len(spec) > 2:
         return spec[2] == "exclusive"
@@ -173,8 +203,16 @@ def prefix_scan(
     exclusive ``min`` of the order gives the *next* row. If ``df`` already has a
     ``_chunk`` column it is reused.
     """
+    if whole_keys(df) not in (None, list(keys)):
+        df = df.drop(CHUNK)
     if CHUNK not in df.columns:
         df = add_key_chunks(df, keys, order[0], chunks)
+    row_order = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
+    if whole_keys(df) is not None:
+        running = _frames(Window.partitionBy(*keys).orderBy(*row_order))
+        return df.select(
+            "*", *[_AGG[a[0]](a[1]).over(running[_is_exclusive(a, exclusive)]).alias(n) for n, a in aggs.items()]
+        )
     d, kcols = _surrogate_keys(df, keys)
     names = list(aggs)
     d = d.select("*", *[aggs[n][1].alias(f"_in_{n}") for n in names])
@@ -196,12 +234,7 @@ def prefix_scan(
         *[_AGG[aggs[n][0]](F.col(f"_tot_{n}")).over(across).alias(f"_pre_{n}") for n in names],
     )
 
-    row_order = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
-    ordered = Window.partitionBy(*kcols, CHUNK).orderBy(*row_order)
-    frames = {
-        True: ordered.rowsBetween(Window.unboundedPreceding, -1),
-        False: ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-    }
+    frames = _frames(Window.partitionBy(*kcols, CHUNK).orderBy(*row_order))
     d = d.select(
         "*",
         *[

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import MAX, MIN, cut_lineage, prefix_scan, previous_row
+from tidemark.operators.scan import MAX, MIN, between_scans, prefix_scan, previous_row
 
 
 def jump_alerts(
@@ -76,9 +76,8 @@ def ttl_values(
 
     with_prev = previous_row(df.withColumn("_t", t), keys, [order_col], ["_t"])
     gap = F.col("prev_row").isNull() | ((F.col("_t") - F.col("prev__t")) >= F.lit(ttl_us))
-    marked = cut_lineage(
-        with_prev.withColumn("_break", F.when(gap, F.col(order_col))).drop("prev_row", "prev__t")
-    )
+    marked = with_prev.withColumn("_break", F.when(gap, F.col(order_col))).drop("prev_row", "prev__t")
+    marked = between_scans(marked, keys)
     out = prefix_scan(
         marked,
         keys,

@@ -14,11 +14,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import interval
-from tidemark.operators.scan import MAX, SUM, cut_lineage, prefix_scan, previous_row
+from tidemark.operators.scan import (
+    CHUNK,
+    MAX,
+    SUM,
+    add_key_chunks,
+    between_scans,
+    cut_lineage,
+    prefix_scan,
+    previous_row,
+    whole_keys,
+)
 
 
 def _window(time_col: str, size_s: float, slide_s: float | None) -> Column:
@@ -119,7 +129,7 @@ def sessions(
             F.col("_t"),
         ),
     ).drop("prev_row", "prev__t")
-    starts = cut_lineage(starts)
+    starts = between_scans(starts, keys)
     labelled = prefix_scan(starts, keys, ["_t", *order], {"_session": (MAX, F.col("_start"))})
     out = labelled.groupBy(*keys, "_session").agg(
         F.max("_t").alias("_last"), *aggs
@@ -174,9 +184,21 @@ def count_sliding(
 ) -> DataFrame:
     """On every ``slide``-th row per key, sum the last ``size`` rows (fewer at the start).
 
-    The window sum is a difference of prefix sums, looked up ``size`` rows back
-    with an equi-join on ``(key, position)``, which no hot key can skew.
+    With a hot key, the window sum is a difference of prefix sums, looked up ``size``
+    rows back with an equi-join on ``(key, position)``, which no hot key can skew.
     """
+    df = df if CHUNK in df.columns else add_key_chunks(df, keys, order_col)
+    if whole_keys(df) == list(keys):
+        ordered = Window.partitionBy(*keys).orderBy(order_col)
+        recent = ordered.rowsBetween(1 - size, Window.currentRow)
+        windows = df.select(
+            *keys,
+            order_col,
+            F.count(F.lit(1)).over(recent).cast("int").alias("n"),
+            F.sum(F.col(value_col).cast("bigint")).over(recent).alias(f"{value_col}_sum"),
+            F.row_number().over(ordered).alias("_pos"),
+        )
+        return windows.where(F.col("_pos") % F.lit(slide) == 0).drop("_pos")
     scanned = cut_lineage(count_positions(df, keys, [order_col], value_col))
     firing = scanned.where(F.col("pos") % F.lit(slide) == 0)
     back = scanned.select(

@@ -8,7 +8,18 @@ import numpy as np
 import pyarrow as pa
 
 from tidemark.llm.components import components
-from tidemark.llm.near_copies import near_duplicates, sample, shingle_weights, shingles, similarity
+from tidemark.llm.near_copies import near_duplicates, sample, shingle_weights, shingles, slot
+
+
+def similarity(a: tuple, b: tuple, weights: np.ndarray) -> float:
+    """The weighted Jaccard similarity of two texts' shingles and counts."""
+    counts = [dict(zip(s.tolist(), n.tolist())) for s, n in (a, b)]
+    least = most = 0.0
+    for shingle in counts[0].keys() | counts[1].keys():
+        n = [own.get(shingle, 0) for own in counts]
+        weight = float(weights[int(slot(np.uint64(shingle)))])
+        least, most = least + weight * min(n), most + weight * max(n)
+    return least / most if most else 1.0
 
 
 def classes(ids, links):

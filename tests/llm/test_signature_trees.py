@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from tidemark.llm import signature_trees
+from tidemark.llm import homes
 from tidemark.llm.signature_trees import linked_sets, similar_documents
 
 
@@ -59,7 +59,7 @@ def made_up_texts(seed: int, families: int, copies: int) -> list[str | None]:
 
 @pytest.mark.parametrize("part_rows", [500, 7])
 def test_groups_match_all_pairs(spark, monkeypatch, part_rows):
-    monkeypatch.setattr(signature_trees, "PART_ROWS", part_rows)
+    monkeypatch.setattr(homes, "PART_ROWS", part_rows)
     texts = made_up_texts(part_rows, 40, 25)
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, n_shingles int")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs.repartition(3)).collect()}
@@ -78,9 +78,9 @@ def test_trees_lose_no_link():
             sets.append(np.unique(np.append(own, rng.integers(0, 1 << 64, rng.integers(1, 20), np.uint64))))
         plain = [frozenset(s.tolist()) for s in sets]
         want = groups(plain, lambda a, b: alike(a, b, percent))
-        links = set(linked_sets(sets, None, percent))
+        links = set(linked_sets(sets, len(sets), percent))
         assert groups(list(range(150)), lambda a, b: (a, b) in links or (b, a) in links) == want
-        across = {(i, j) for i, j in linked_sets(sets[:20], sets[20:], percent)}
+        across = {(i, j) for i, j in linked_sets(sets, 20, percent)}
         assert all(alike(plain[i], plain[j], percent) and i < 20 <= j for i, j in across)
         found = groups(list(range(150)), lambda a, b: (a, b) in across or (b, a) in across)
         assert all(found[i] == found[j] for i in range(20) for j in range(20, 150) if alike(plain[i], plain[j], percent))

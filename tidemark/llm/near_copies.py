@@ -4,7 +4,7 @@ A shingle is five consecutive words. It weighs its count in the document times a
 factor that falls with the number of documents that have it. Improved consistent
 weighted sampling draws shingles so that two documents draw the same one with a
 probability equal to their weighted Jaccard similarity. Documents that agree on a
-whole band of draws are compared by their texts.
+whole band of draws are compared by their texts (:mod:`tidemark.llm.homes`).
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import small_batches
-from tidemark.llm.components import components, union_all
+from tidemark.llm.components import components
 from tidemark.llm.hashing import RollingHash, Words, mix
+from tidemark.llm.homes import Groups, compare_homes, find_homes
 from tidemark.operators.scan import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -28,8 +29,6 @@ ROWS, BANDS = 4, 12
 #: Document counts are kept by a hash of the shingle. Chance companions in a slot raise
 #: all counts alike, in proportion to the corpus.
 SLOTS = 1 << 16
-#: Copies of a leader, on average, that a text unlike the leader meets before it meets them all.
-FIRST_MEMBERS = 8
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 SEEDS = _RANDOM.integers(0, 1 << 32, (ROWS * BANDS, 1), np.uint32) | np.uint32(1)
@@ -137,91 +136,35 @@ def _sketch(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, digest binary, bands array<long>")
 
 
-def similarity(a: tuple, b: tuple, weights: np.ndarray) -> float:
-    """The weighted Jaccard similarity of two texts' shingles and counts."""
-    both, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = float((weights[slot(both)] * np.minimum(a[1][i], b[1][j])).sum())
-    whole = sum(float((weights[slot(s)] * n).sum()) for s, n in (a, b))
-    return shared / (whole - shared) if whole > shared else 1.0
+def similar_texts(texts: list[str], n: int, weights: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links that join all texts with a weighted Jaccard similarity of ``threshold`` or more.
 
-
-def _compare(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc, leader, similarity`` for each pair, from the whole texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            sides = zip(shingles(batch.column("text")), shingles(batch.column("leader_text")))
-            alike = [similarity(a, b, weights) for a, b in sides]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("leader"), pa.array(alike, pa.float64())],
-                ["doc", "leader", "similarity"],
-            )
-
-    leaders = texts.select(F.col("doc").alias("leader"), F.col("text").alias("leader_text"))
-    rows = pairs.join(texts, "doc").join(leaders, "leader").select("doc", "leader", "text", "leader_text")
-    return rows.mapInArrow(run, "doc long, leader long, similarity double")
-
-
-def _with_company(rows: DataFrame) -> DataFrame:
-    """Keep the keys that several nodes have, and add each node's ``company``.
-
-    That is how many nodes it meets over all its keys. The text that many others were
-    made from meets most of them, so it leads, and they need no other leader.
-    """
-    sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = cut_lineage(rows.join(sizes, "key"), "shared")
-    company = shared.groupBy("doc").agg(F.sum("n").alias("company"))
-    return shared.drop("n").join(company, "doc")
-
-
-def _meet_leaders(open_rows: DataFrame, leading: int) -> DataFrame:
-    """``key, doc, leads, leader``: each node of a bucket with each leader before it.
-
-    The node with the most company leads, and others picked by hash, ``leading`` on
-    average. ``leads`` tells whether the node is a leader as well.
+    The first ``n`` are compared with the others, or with each other if there are none.
     """
-    first = F.max_by("doc", F.struct("company", -F.col("doc"))).alias("first")
-    sizes = open_rows.groupBy("key").agg(first, F.count(F.lit(1)).alias("n"))
-    share = F.pmod(F.xxhash64("key", "doc"), F.lit(1 << 20)) * F.col("n")
-    leads = (F.col("doc") == F.col("first")) | (share < F.lit((leading - 1) << 20))
-    rows = open_rows.join(sizes.filter("n > 1"), "key").select("key", "doc", "company", leads.alias("leads"))
-    leaders = rows.filter("leads").select("key", F.col("doc").alias("leader"))
-    # a leader meets the leaders with smaller ids, any other node meets them all
-    return rows.join(leaders, "key").filter("doc > leader OR (doc < leader AND NOT leads)")
-
-
-def _meet_members(
-    near: DataFrame, links: list[DataFrame], texts: DataFrame, weights: np.ndarray, threshold: float
-) -> DataFrame:
-    """The components of all links, with those between texts that met a leader but not each other.
-
-    ``near`` has ``key, leader, doc, similarity`` for nodes that met a leader. A node
-    unlike the leader can be like one of the leader's copies, which left the bucket
-    when it was linked. One minus the similarity is a distance, so only copies whose
-    distance to the leader is near enough to the node's own can be. A node first meets
-    a few of them. Only if none joins it to the leader does it meet all.
-    """
-    found = components(union_all(links))
-    linked, unlike = near.filter(F.col("similarity") >= threshold), near.filter(F.col("similarity") < threshold)
-    sizes = linked.groupBy("key", "leader").agg(F.count(F.lit(1)).alias("n"))
-    luck = F.pmod(F.xxhash64("leader", "doc"), F.lit(1 << 20)) * F.col("n")
-    few = linked.join(sizes, ["key", "leader"]).filter(luck < F.lit(FIRST_MEMBERS << 20)).drop("n")
-    for members in (few, linked):
-        own = found.select(F.col("node").alias("doc"), F.col("component").alias("own"))
-        theirs = found.select(F.col("node").alias("leader"), F.col("component").alias("theirs"))
-        apart = unlike.join(theirs, "leader").join(own, "doc", "left").filter("own IS NULL OR own != theirs")
-        apart = cut_lineage(apart.select("key", "leader", "doc", F.col("similarity").alias("far")), "apart")
-        if apart.isEmpty():
+    found = list(shingles(pa.array(texts, pa.string())))
+    sizes = np.array([len(own) for own, _ in found])
+    weighed = np.concatenate([weights[slot(own)] * counts for own, counts in found])
+    _, names = np.unique(np.concatenate([own for own, _ in found]), return_inverse=True)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    totals = np.add.reduceat(weighed, starts)
+    groups = Groups(len(texts))
+    own_weights = np.zeros(names.max() + 1, weighed.dtype)
+    for i in range(n):
+        if groups.count == 1:
             break
-        met = members.withColumnRenamed("doc", "member").join(apart, ["key", "leader"])
-        # a little more than the bound, for rounding
-        met = met.filter(F.col("similarity") - F.col("far") <= 1 - threshold + 1e-6)
-        pairs = met.select(F.least("doc", "member").alias("doc"), F.greatest("doc", "member").alias("leader"))
-        compared = _compare(pairs.distinct(), texts, weights).filter(F.col("similarity") >= threshold)
-        found = components(
-            found.unionByName(compared.select(F.col("doc").alias("node"), F.col("leader").alias("component")))
-        )
-    return found
+        # one text against all others at once: the lesser weight of each of their shingles
+        own = slice(starts[i], ends[i])
+        own_weights[names[own]] = weighed[own]
+        first = n if n < len(texts) else i + 1
+        if first < len(texts):
+            rest = slice(starts[first], None)
+            shared = np.add.reduceat(np.minimum(own_weights[names[rest]], weighed[rest]), starts[first:] - starts[first])
+            alike = shared >= threshold * (totals[i] + totals[first:] - shared)
+            for j in np.flatnonzero(alike).tolist():
+                groups.join(i, first + j)
+        own_weights[names[own]] = 0
+    return groups.links
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -230,12 +173,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Returns ``doc_id``, ``class_id`` (the smallest ``doc_id`` of the class),
     ``class_size`` (rows) and ``kept`` (whether the row is the class's smallest).
 
-    Equal texts are one node from the start, so a text that a third of all rows
-    share costs no comparisons. Nodes that agree on a band are compared with a leader
-    among them. Those unlike it go on with more leaders, four times as many a round,
-    until none is left. At last they meet the copies of the leaders they are unlike,
-    as a copy of a copy may be. So most like texts meet a few leaders, not each other,
-    and no link within a band is missed.
+    Equal texts are one node from the start, so a text that a third of all rows share costs
+    no comparisons. All nodes that agree on a band are compared; the comparisons stay in
+    their tasks, which return only the links that join their nodes.
 
     A null or blank text is like other equal texts only. Rows with a null ``doc_id``
     are classes of their own, with a null ``class_id``. Rows that repeat an id are
@@ -251,38 +191,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     own = nodes.filter("doc_id = node").select("doc_id").distinct()
     keys = sketches.join(own, "doc_id", "left_semi").select(
-        F.explode("bands").alias("key"), F.col("doc_id").alias("doc")
+        F.col("doc_id").alias("doc"), F.explode("bands").alias("key")
     )
-    links, near, texts, open_rows, leading = [], [], None, _with_company(keys.distinct()), 1
-    while True:
-        met = cut_lineage(_meet_leaders(open_rows, leading), "met")
-        if met.isEmpty():
-            break
-        if texts is None:
-            wanted = met.select(F.explode(F.array("doc", "leader")).alias("doc")).distinct()
-            texts = named.select(F.col("doc_id").alias("doc"), "text")
-            # always a shuffle: the wanted texts grow with the corpus, so they are never broadcast
-            texts = texts.join(wanted.hint("shuffle_hash"), "doc", "left_semi")
-            texts = cut_lineage(texts.dropDuplicates(["doc"]), "texts")
-        pairs = met.select("doc", "leader").distinct()
-        compared = cut_lineage(_compare(pairs, texts, weights), "compared")
-        similar = F.col("similarity") >= threshold
-        links.append(compared.filter(similar).select("doc", "leader"))
-        judged = met.join(compared, ["doc", "leader"])
-        # a text further from the leader than this is unlike all its copies
-        close = judged.filter(~F.col("leads") & (F.col("similarity") >= 2 * threshold - 1 - 1e-6))
-        near.append(close.select("key", "leader", "doc", "similarity"))
-        judged = judged.groupBy("key", "doc", "company")
-        judged = judged.agg(F.max(similar).alias("linked"), F.max("leads").alias("leads"))
-        open_rows = judged.filter("NOT linked AND NOT leads").select("key", "doc", "company")
-        leading *= 4
-
-    classes = nodes.withColumn("class_id", F.col("node"))
-    if links:
-        found = _meet_members(cut_lineage(union_all(near), "near"), links, texts, weights, threshold)
-        classes = nodes.join(found, nodes["node"] == found["node"], "left").select(
-            "doc_id", F.coalesce("component", nodes["node"]).alias("class_id")
-        )
+    placed, pairs = find_homes(keys.distinct())
+    # a blank text may share its id with another one
+    texts = named.filter(F.col("text").rlike("[^ \\t-\\r]")).select(F.col("doc_id").alias("doc"), F.col("text").alias("body"))
+    # always a shuffle: the documents with company grow with the corpus, so they are never broadcast
+    members = cut_lineage(texts.join(placed.hint("shuffle_hash"), "doc"), "homes")
+    links = compare_homes(members, pairs, lambda texts, n: similar_texts(texts, n, weights, threshold))
+    found = components(links)
+    classes = nodes.join(found, "node", "left").select("doc_id", F.coalesce("component", "node").alias("class_id"))
     sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
     nameless = rows.filter("doc_id IS NULL").select(
         "doc_id", F.lit(None).cast("long").alias("class_id"), F.lit(1).cast("long").alias("class_size")

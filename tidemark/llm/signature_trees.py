@@ -6,8 +6,7 @@ No such pair is missed:
 1. Shingles are put in one order for all documents, the rarest first. Two sets that are
    alike enough share a shingle among the first few of each. Most documents have only
    shingles of their own there, and are done.
-2. The others gather by the most common of those first shingles, their *home*. Homes
-   that share any first shingle are compared, each pair of homes once.
+2. The others gather by those first shingles (:mod:`tidemark.llm.homes`).
 3. Two homes are compared by their signature trees. A node holds the bitmaps of its
    documents' shingles, combined by OR, and the range of their set sizes. Going down
    both trees at once, a pair of nodes is left out when even the largest possible overlap
@@ -30,12 +29,11 @@ from pyspark.sql import functions as F
 from tidemark.llm import blocks as B
 from tidemark.llm.components import components
 from tidemark.llm.hashing import RollingHash, Words
+from tidemark.llm.homes import Groups, compare_homes, find_homes
 from tidemark.operators.scan import cut_lineage
 
 #: Shingles with smaller hashes come first in the order, and only they are counted.
 COUNTED = np.uint64(1 << 63)
-#: Documents in one part of a home; two parts are compared in one task.
-PART_ROWS = 500
 #: Children of a tree node, and pairs of nodes tested at a time.
 FAN_OUT, PAIRS = 8, 1 << 13
 
@@ -183,82 +181,36 @@ def candidate_pairs(a: SignatureTree, b: SignatureTree, percent: int) -> Iterato
     yield from zip((a.order[k] for k in i.tolist()), (b.order[k] for k in j.tolist()))
 
 
-def linked_sets(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
-    """Links that join all sets which are alike enough, from one list or from one to the other.
+def linked_sets(sets: list[np.ndarray], n: int, percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets which are alike enough.
 
-    ``right`` counts on behind ``left``. A pair that other links join already isn't compared.
+    The first ``n`` are compared with the others, or with each other if there are none. A
+    pair that other links join already isn't compared.
     """
-    every = left + (right or [])
-    bits = 1 << max(10, (2 * max(map(len, every))).bit_length())
-    first = SignatureTree(left, bits)
-    second = SignatureTree(right, bits) if right else first
-    root = list(range(len(every)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    links = []
+    bits = 1 << max(10, (2 * max(map(len, sets))).bit_length())
+    first = SignatureTree(sets[:n], bits)
+    second = SignatureTree(sets[n:], bits) if n < len(sets) else first
+    groups = Groups(len(sets))
     for i, j in candidate_pairs(first, second, percent):
-        j += len(left) if right else 0
-        a, b = find(i), find(j)
-        if a == b:
+        j += n if second is not first else 0
+        if groups.find(i) == groups.find(j):
             continue
-        both = len(np.intersect1d(every[i], every[j], assume_unique=True))
-        if 100 * both >= percent * (len(every[i]) + len(every[j]) - both):
-            root[b] = a
-            links.append((i, j))
-    return links
-
-
-def _homes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``digest, home, part, hashes`` of each set with company, and the parts to compare.
-
-    The second table has ``home, part, home2, part2``: two parts, or one with itself.
-    """
-    rows = sets.select("digest", F.explode("firsts").alias("key"))
-    sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    rows = cut_lineage(rows.join(sizes, "key"), "firsts")
-    homes = rows.groupBy("digest").agg(F.max_by("key", F.struct("n", "key")).alias("home"))
-    parts = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("long").alias("parts"))
-    placed = homes.join(parts, "home").withColumn("part", F.pmod(F.xxhash64("digest"), F.col("parts")))
-    members = cut_lineage(placed.drop("parts").join(sets.select("digest", "hashes"), "digest"), "homes")
-
-    # few homes share a shingle: each of their documents has a more common one to go by
-    met = rows.join(homes, "digest").select("key", "home").distinct()
-    several = met.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    met = met.join(several, "key")
-    pairs = met.join(met.withColumnRenamed("home", "home2"), "key").filter("home < home2").select("home", "home2")
-    own = parts.select("home", F.col("home").alias("home2"))
-    pairs = pairs.distinct().unionByName(own).join(parts, "home")
-    pairs = pairs.join(parts.select(F.col("home").alias("home2"), F.col("parts").alias("parts2")), "home2")
-    pairs = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    pairs = pairs.withColumn("part2", F.explode(F.sequence(F.lit(0), F.col("parts2") - 1)))
-    return members, pairs.filter("home < home2 OR part <= part2").select("home", "part", "home2", "part2")
+        both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+            groups.join(i, j)
+    return groups.links
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """``a, b``: digests of sets that are alike enough, as many as join each group."""
-    members, pairs = _homes(sets)
-    cell = ["home", "part", "home2", "part2"]
-    left = members.join(pairs, ["home", "part"]).select(*cell, F.lit(0).alias("side"), "digest", "hashes")
-    others = pairs.filter("home < home2 OR part < part2")
-    theirs = members.select(F.col("home").alias("home2"), F.col("part").alias("part2"), "digest", "hashes")
-    right = theirs.join(others, ["home2", "part2"]).select(*cell, F.lit(1).alias("side"), "digest", "hashes")
-
-    def compare(table: pa.Table) -> pa.Table:
-        sides = table.column("side").to_numpy()
-        order = np.argsort(sides, kind="stable")
-        digests, hashes = (table.column(c).take(pa.array(order)).to_pylist() for c in ("digest", "hashes"))
-        sets = [np.frombuffer(h, np.uint64) for h in hashes]
-        n = int((sides == 0).sum())
-        links = linked_sets(sets[:n], sets[n:] or None, percent)
-        columns = [[digests[link[k]] for link in links] for k in (0, 1)]
-        return pa.table([pa.array(c, pa.binary()) for c in columns], ["a", "b"])
-
-    return left.unionByName(right).groupBy(*cell).applyInArrow(compare, "a binary, b binary")
+    placed, pairs = find_homes(sets.select(F.col("digest").alias("doc"), F.explode("firsts").alias("key")))
+    bodies = sets.select(F.col("digest").alias("doc"), F.col("hashes").alias("body"))
+    members = cut_lineage(placed.join(bodies, "doc"), "homes")
+
+    def link(bodies: list[bytes], n: int) -> list[tuple[int, int]]:
+        return linked_sets([np.frombuffer(body, np.uint64) for body in bodies], n, percent)
+
+    return compare_homes(members, pairs, link)
 
 
 def similar_documents(docs: DataFrame, percent: int = 85, shingle_words: int = 4) -> DataFrame:

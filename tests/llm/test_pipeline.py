@@ -81,3 +81,16 @@ def test_repeated_rows_and_missing_ids(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.cut_lineage(stage(spark, docs, str(tmp_path)), name)
     assert sorted(map(str, docs.collect())) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in rows)
+
+
+def test_columns_may_have_any_name(spark):
+    """A column that sounds like the pipeline's own keeps its values through the stages."""
+    long = " ".join(f"shared{i}" for i in range(60))
+    rows = [(i, f"{long} own text number {i} " + " ".join(f"w{i}x{k}" for k in range(80)), i * 10, f"n{i}") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key int, kept_text string")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeats):
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", "row_key", "kept_text"]
+        assert {(r.doc_id, r.row_key, r.kept_text) for r in docs.collect()} == {(i, i * 10, f"n{i}") for i in range(6)}
+    assert all("shared7" not in r.text and f"w{r.doc_id}x7" in r.text for r in docs.collect())
+    assert corpus_pipeline.cut_repeats(spark, docs.limit(0), "").count() == 0

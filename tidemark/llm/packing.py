@@ -33,7 +33,7 @@ from tidemark.operators.scan import cut_lineage
 #: The split pattern of this family of byte-level vocabularies.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
 class ByteEncoder:
@@ -70,7 +70,8 @@ def cut_documents(
     """Token pieces of at most ``capacity`` ids, each document closed by ``end_id``.
 
     A longer document is cut into full pieces behind a first one that may be shorter.
-    Returns ``doc_id, piece, start, length, ids_crc32, ids``.
+    Returns ``doc_id, piece, start, length, ids_crc32, ids``. The ids are compressed, as
+    they are written and shuffled before they reach their sequence.
     """
     with open(vocabulary, encoding="utf-8") as file:
         spec = file.read()
@@ -86,10 +87,10 @@ def cut_documents(
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for piece, (low, high) in enumerate(zip(cuts, cuts[1:])):
                     own = ids[4 * low : 4 * high]
-                    kept = np.frombuffer(own, "<i4") if with_ids else None
+                    kept = pa.compress(own, "zstd", asbytes=True) if with_ids else None
                     rows.append((doc_id, piece, low, high - low, zlib.crc32(own), kept))
             columns = list(zip(*rows)) or [[]] * 6
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(c), t) for c, t in zip(columns, types)],
                 ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
@@ -99,6 +100,20 @@ def cut_documents(
     return rows.mapInArrow(run, PIECE_SCHEMA)
 
 
+def _spell_out(pieces: DataFrame) -> DataFrame:
+    """The same pieces with their ids as numbers."""
+    at = pieces.columns.index("ids")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            packed = zip(batch.column("ids").to_pylist(), batch.column("length").to_pylist())
+            ids = [np.frombuffer(pa.decompress(own, 4 * n, "zstd"), "<i4") for own, n in packed]
+            yield batch.set_column(at, "ids", pa.array(ids, pa.list_(pa.int32())))
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    return pieces.mapInArrow(run, schema.replace("`ids` binary", "`ids` array<int>"))
+
+
 class _Bins:
     """Bins of equal content are one entry: contents, and how many such bins there are."""
 
@@ -210,7 +225,7 @@ def pack_documents(
     ranked = with_rank(pieces, ["length"], sum(counts.values())).alias("p")
     here = (F.col("p.length") == places["length"]) & F.col("rank").between(places["first"], places["last"] - 1)
     within = F.col("rank") - F.col("first")
-    return ranked.join(places, here).select(
+    placed = ranked.join(places, here).select(
         "doc_id",
         "piece",
         "start",
@@ -220,6 +235,7 @@ def pack_documents(
         (F.col("sequence") + F.floor(within / F.col("each"))).cast("long").alias("sequence_id"),
         (F.col("at") + within % F.col("each") * F.col("p.length")).cast("long").alias("offset"),
     )
+    return _spell_out(placed) if with_ids else placed.withColumn("ids", F.lit(None).cast("array<int>"))
 
 
 def training_sequences(spark, data_dir: str, vocabulary: str | None = None) -> DataFrame:

@@ -41,7 +41,9 @@ class _ByteSequences(Sequences):
         return BYTE_CODES[self.data[low:high]]
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_text: bool = True) -> DataFrame:
+def remove_repeated_strings(
+    docs: DataFrame, length: int = 200, keep_text: bool = True, carry: str | None = None
+) -> DataFrame:
     """Drop each byte inside a ``length``-byte string that also starts anywhere else.
 
     Texts are compared as UTF-8 bytes. Strings never cross documents, may overlap
@@ -50,7 +52,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_text: bool
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (removed stretches), ``kept_text`` (without characters that a cut
-    split; null without ``keep_text``) and ``kept_sha256`` of the remaining bytes.
+    split; null without ``keep_text``) and ``kept_sha256`` of the remaining bytes. The
+    column ``carry``, if given, comes along unchanged.
 
     A null text counts as empty; repeated rows remove each other's text; an empty
     table gives no rows; other columns are ignored.
@@ -64,7 +67,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_text: bool
             spans.append(np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum()))
             kept.append(seq.data[low:high][~gone].tobytes())
         texts = [t.decode("utf-8", "ignore") if keep_text else None for t in kept]
-        return pa.RecordBatch.from_arrays(
+        batch = pa.RecordBatch.from_arrays(
             [
                 table.column("doc_id").combine_chunks(),
                 pa.array(np.diff(seq.bounds), pa.int64()),
@@ -75,10 +78,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_text: bool
             ],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256"],
         )
+        return batch.append_column(carry, table.column(carry).combine_chunks()) if carry else batch
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    others = [carry] if carry else []
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
+    schema = SCHEMA + "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in others)
     k = min(ANCHOR_BYTES, length)
-    return mark_repeats(pack(rows), _ByteSequences, length, k, np.add, finish, SCHEMA, steps=(PART,))
+    return mark_repeats(pack(rows), _ByteSequences, length, k, np.add, finish, schema, steps=(PART,))
 
 
 def repeated_strings(spark, data_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ from tidemark.llm.suffixes import remove_repeated_strings
 from tidemark.operators.scan import cut_lineage
 
 
+#: A column for row keys, by a name that documents don't have.
+KEY = "_pipeline_row_key"
+
+
 def _row_key() -> Column:
     """Tells rows apart whose ids are null or repeated; only equal rows share it."""
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -31,7 +35,8 @@ def _by_key(docs: DataFrame) -> DataFrame:
 
 def _keep(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents with one of the keys, which are small beside the texts."""
-    return docs.withColumn("row_key", _row_key()).join(keys.select("row_key").distinct(), "row_key", "left_semi")
+    chosen = keys.select(F.col("row_key").alias(KEY)).distinct()
+    return docs.withColumn(KEY, _row_key()).join(chosen, KEY, "left_semi").drop(KEY)
 
 
 def _one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def _one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "n")).alias("first")
     chosen = cut_lineage(rows.groupBy("group").agg(first).select("first.row_key", "first.n"), "chosen")
     # only rows that occur more than once are brought together
-    repeated = _keep(docs, chosen.filter("n > 1")).dropDuplicates(["row_key", "text"])
+    repeated = _keep(docs, chosen.filter("n > 1")).dropDuplicates(["doc_id", "text"])
     return _keep(docs, chosen.filter("n = 1")).unionByName(repeated).select(docs.columns)
 
 
@@ -74,10 +79,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Each text stands in one row only, as the stages before leave it.
     """
-    cut = remove_repeated_strings(_by_key(docs)).select(F.col("doc_id").alias("row_key"), F.col("kept_text").alias("text"))
-    rest = docs.withColumn("row_key", _row_key()).drop("text")
+    # the other columns go along with the text, so that no text has to be joined again
+    names = [c for c in docs.columns if c != "text"]
+    rows = docs.select("doc_id", "text", F.struct(*names).alias("row"))
+    cut = remove_repeated_strings(rows, carry="row").select(F.col("kept_text").alias("text"), "row.*")
     columns = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
-    return rest.join(cut, "row_key").withColumns(columns).select(docs.columns)
+    return cut.withColumns(columns).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tidemark.plans import (
     keyed_state,
     layout,
     processing_windows,
+    reports,
     rolling,
     routing,
     streams,
@@ -105,6 +106,12 @@ CASES = [
     (custom.custom_join_pair, custom.CUSTOM_JOIN_PAIR_SQL),
     (custom.custom_two_input, custom.CUSTOM_TWO_INPUT_SQL),
     (layout.partition_custom, layout.PARTITION_CUSTOM_SQL),
+    (reports.daily_gauge_report, reports.DAILY_GAUGE_REPORT_SQL),
+    (reports.pump_run_effect, reports.PUMP_RUN_EFFECT_SQL),
+    (streams.gauge_uptime_stream, streams.GAUGE_UPTIME_STREAM_SQL),
+    (streams.level_percentile_stream, streams.LEVEL_PERCENTILE_STREAM_SQL),
+    (streams.level_spikes_stream, streams.LEVEL_SPIKES_STREAM_SQL),
+    (streams.pump_levels_stream, streams.PUMP_LEVELS_STREAM_SQL),
 ]
 
 

@@ -11,7 +11,16 @@ from pyspark.errors import AnalysisException
 
 from oracle import compare
 from tidemark.plans import custom, event_windows, joins, processing_windows, rolling, streams
-from tidemark.streaming import deadlines, landing_windows, late_joins, late_windows, per_gauge
+from tidemark.streaming import (
+    deadlines,
+    landing_windows,
+    last_levels,
+    late_joins,
+    late_windows,
+    per_gauge,
+    unusual_levels,
+    uptime,
+)
 from tidemark.streaming.carried import previous
 from tidemark.streaming.jobs import StreamPaths
 from tidemark.streaming.timers import timed_output
@@ -56,6 +65,15 @@ JOBS = {
         lambda s, p: landing_windows.written_when_over(s, p, landing_windows.SESSION_SCHEMA, ended=True),
         processing_windows.PROCESSING_SESSIONS_SQL,
     ),
+    "uptime": ("gauge_lines", "line_id", uptime.uptime_stream, uptime.uptime_periods, streams.GAUGE_UPTIME_STREAM_SQL),
+    "percentiles": (
+        "gauge_readings", "seq", unusual_levels.level_percentiles_stream, unusual_levels.level_percentiles,
+        streams.LEVEL_PERCENTILE_STREAM_SQL,
+    ),
+    "spikes": (
+        "gauge_readings", "seq", unusual_levels.level_spikes_stream, unusual_levels.level_spikes,
+        streams.LEVEL_SPIKES_STREAM_SQL,
+    ),
 }
 
 
@@ -82,19 +100,33 @@ def test_too_late_lines_have_their_own_table(spark, data_root):
     assert ok, message
 
 
+TWO_FEEDS = {
+    "late join": (
+        late_joins.late_interval_join_stream, lambda s, p: late_joins.late_interval_pairs(s, p, ended=True),
+        joins.INTERVAL_JOIN_LATE_SQL,
+    ),
+    "last levels": (
+        last_levels.pump_levels_stream, lambda s, p: last_levels.pump_levels(s, p, ended=True),
+        streams.PUMP_LEVELS_STREAM_SQL,
+    ),
+}
+
+
+@pytest.mark.parametrize("job", TWO_FEEDS)
 @pytest.mark.parametrize(
     "shares", [[(0.5, 0.5), (1.0, 1.0)], [(0.7, 0.1), (0.8, 0.9), (1.0, 1.0)], [(0.0, 1.0), (1.0, 1.0)]],
     ids=["together", "one ahead", "one after the other"],
 )
-def test_joined_feeds_may_be_read_at_different_speeds(spark, data_root, shares):
+def test_joined_feeds_may_be_read_at_different_speeds(spark, data_root, shares, job):
+    run, result, sql = TWO_FEEDS[job]
     tables = os.path.join(data_root, "sf0.001")
     feeds = [Landing(spark, tables, table, "line_id") for table in ("gauge_lines", "pump_lines")]
     paths = StreamPaths(tempfile.mkdtemp(prefix="job-"))
     for both in shares:
         for feed, share in zip(feeds, both):
             feed.land(share)
-        late_joins.late_interval_join_stream(spark, feeds[0].folder, feeds[1].folder, paths)
-    ok, message = compare(late_joins.late_interval_pairs(spark, paths, ended=True), joins.INTERVAL_JOIN_LATE_SQL, tables)
+        run(spark, feeds[0].folder, feeds[1].folder, paths)
+    ok, message = compare(result(spark, paths), sql, tables)
     assert ok, message
 
 

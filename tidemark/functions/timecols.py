@@ -30,6 +30,12 @@ def tumbling_start(ts_seconds: Column, size_s: int) -> Column:
     return F.timestamp_seconds(tumbling_start_seconds(ts_seconds, size_s))
 
 
+def utc_day(ts_seconds: Column) -> Column:
+    """The UTC date of ``ts``, whatever the session's time zone; null beyond the calendar."""
+    days = tumbling_start_seconds(ts_seconds, 86_400) / F.lit(86_400)
+    return F.date_from_unix_date(days.try_cast("int"))
+
+
 def micros(ts: Column) -> Column:
     """A timestamp as epoch microseconds (BIGINT)."""
     return F.unix_micros(ts)

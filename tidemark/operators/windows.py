@@ -143,6 +143,27 @@ def sessions(
     )
 
 
+def merged_periods(
+    df: DataFrame, keys: Sequence[str], start: str, end: str, gap: int, sums: Sequence[str]
+) -> DataFrame:
+    """Periods per key, joined wherever one starts at most ``gap`` after the end of those before.
+
+    The whole numbers ``start`` and ``end`` bound each row's period. Periods may overlap, and a
+    single instant is a period too. The columns ``sums`` are added up; others are left out.
+    """
+    totals = [F.sum(c).alias(c) for c in sums]
+    # periods with one start belong together, and a scan needs a total order
+    rows = df.groupBy(*keys, start).agg(F.max(end).alias(end), *totals)
+    reached = prefix_scan(rows, keys, [start], {"_reach": (MAX, F.col(end))}, exclusive=True)
+    distance = F.try_subtract(F.col(start).cast("bigint"), F.col("_reach").cast("bigint"))
+    # no distance: nothing came before, or it lies further back than a number can tell
+    first = F.when(F.coalesce(distance > F.lit(gap), F.lit(True)), F.col(start))
+    begun = between_scans(reached.withColumn("_first", first), keys)
+    labelled = prefix_scan(begun, keys, [start], {"_period": (MAX, F.col("_first"))})
+    out = labelled.groupBy(*keys, "_period").agg(F.max(end).alias(end), *totals)
+    return out.withColumnRenamed("_period", start)
+
+
 def count_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], value_col: str) -> DataFrame:
     """Add ``pos`` (1, 2, ... per key in order) and ``running`` (sum of value)."""
     return prefix_scan(

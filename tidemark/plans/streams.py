@@ -26,10 +26,13 @@ from tidemark.streaming import (
     jobs,
     keyed,
     landing_windows,
+    last_levels,
     late_joins,
     late_windows,
     per_gauge,
     timers,
+    unusual_levels,
+    uptime,
     watermarked,
 )
 
@@ -199,6 +202,36 @@ def count_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_gauge.count_windows(spark, paths)
 
 
+def gauge_uptime_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each gauge sent lines no more than 5 s apart, from streamed lines."""
+    paths = jobs.StreamPaths(run_folder(spark, "uptime"))
+    uptime.uptime_stream(spark, table_stream_path(data_dir, "gauge_lines"), paths)
+    return uptime.uptime_periods(spark, paths)
+
+
+def level_percentile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each streamed reading with the share of its gauge's earlier levels that were lower."""
+    paths = jobs.StreamPaths(run_folder(spark, "percentiles"))
+    unusual_levels.level_percentiles_stream(spark, table_stream_path(data_dir, "gauge_readings"), paths)
+    return unusual_levels.level_percentiles(spark, paths)
+
+
+def level_spikes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each streamed reading with the median of its gauge's last five levels, and whether it is
+    a spike: more than 10 away from that."""
+    paths = jobs.StreamPaths(run_folder(spark, "spikes"))
+    unusual_levels.level_spikes_stream(spark, table_stream_path(data_dir, "gauge_readings"), paths)
+    return unusual_levels.level_spikes(spark, paths)
+
+
+def pump_levels_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each streamed pump line with the water level last known for its gauge, or else the first to come."""
+    paths = jobs.StreamPaths(run_folder(spark, "pump-levels"))
+    feeds = [table_stream_path(data_dir, table) for table in ("gauge_lines", "pump_lines")]
+    last_levels.pump_levels_stream(spark, *feeds, paths)
+    return last_levels.pump_levels(spark, paths, ended=True)
+
+
 def _folded_readings(spark: SparkSession, data_dir: str, name: str, cols: list[str], fold, schema: str) -> DataFrame:
     """Stream the readings with a level through a per-gauge fold in seq order."""
     paths = jobs.StreamPaths(run_folder(spark, name))
@@ -330,6 +363,41 @@ EVENT_DEADLINE_STREAM_SQL = """
     FROM (SELECT DISTINCT sensor_id, deadline, hour FROM r) t
 """
 
+GAUGE_UPTIME_STREAM_SQL = f"""
+    WITH l AS (SELECT sensor_id, ts, ts - lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts) > 5 AS apart
+               FROM ({VALID_GAUGE_LINES_SQL})),
+    p AS (SELECT *, sum(CAST(coalesce(apart, true) AS INT)) OVER (PARTITION BY sensor_id ORDER BY ts) AS period FROM l)
+    SELECT sensor_id, min(ts) AS up_from, max(ts) AS up_to, count(*) AS n FROM p GROUP BY sensor_id, period
+"""
+
+LEVEL_PERCENTILE_STREAM_SQL = """
+    WITH r AS (SELECT seq, sensor_id, vc FROM gauge_readings WHERE vc <> -1)
+    SELECT a.seq, a.sensor_id, a.vc, count(b.seq) AS n_before, count(b.seq) FILTER (b.vc < a.vc) AS n_lower,
+           CASE WHEN count(b.seq) > 0 THEN 100.0::DOUBLE * count(b.seq) FILTER (b.vc < a.vc) / count(b.seq) END AS percentile
+    FROM r a LEFT JOIN r b ON a.sensor_id = b.sensor_id AND b.seq < a.seq
+    GROUP BY 1, 2, 3
+"""
+
+LEVEL_SPIKES_STREAM_SQL = """
+    SELECT seq, sensor_id, ts, vc, smooth, abs(vc - smooth) > 10 AS spike
+    FROM (SELECT *, CAST(median(vc) OVER (PARTITION BY sensor_id ORDER BY seq ROWS 4 PRECEDING) AS DOUBLE) AS smooth
+          FROM gauge_readings WHERE vc <> -1)
+"""
+
+PUMP_LEVELS_STREAM_SQL = f"""
+    WITH g AS (SELECT * FROM ({VALID_GAUGE_LINES_SQL}) WHERE vc <> -1),
+    p AS ({VALID_PUMP_LINES_SQL}),
+    known AS (
+      SELECT p.line_id, arg_max(struct_pack(ts := g.ts, vc := g.vc), struct_pack(ts := g.ts, k := -g.line_id)) AS l
+      FROM p JOIN g ON p.sensor_id = g.sensor_id AND g.landed_at <= p.landed_at GROUP BY 1),
+    later AS (
+      SELECT sensor_id, arg_min(struct_pack(ts := ts, vc := vc), struct_pack(a := landed_at, k := line_id)) AS l
+      FROM g GROUP BY 1)
+    SELECT p.line_id, p.sensor_id, p.ts, p.n, coalesce(known.l.ts, later.l.ts) AS level_ts,
+           coalesce(known.l.vc, later.l.vc) AS level
+    FROM p LEFT JOIN known ON p.line_id = known.line_id LEFT JOIN later ON p.sensor_id = later.sensor_id
+"""
+
 WINDOW_TOP_N_STREAM_SQL = f"""
     WITH v AS (SELECT *, max(ts) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm
                FROM ({VALID_GAUGE_LINES_SQL})),

@@ -68,12 +68,18 @@ class CountWindows(StatefulProcessor):
         pass
 
 
-def _run_per_gauge(
-    spark: SparkSession, source: str, paths: StreamPaths, processor: StatefulProcessor, schema: str, files: int | None
+def run_per_gauge(
+    spark: SparkSession,
+    source: str,
+    paths: StreamPaths,
+    processor: StatefulProcessor,
+    schema: str,
+    files: int | None,
+    where: str = "vc IS NOT NULL",
 ) -> None:
-    """Readings without a level are skipped as if absent."""
+    """Readings that don't meet ``where``, such as those without a level, are skipped as if absent."""
     readings = read_table_stream(spark, source, SCHEMAS["gauge_readings"], files)
-    levels = readings.where(F.col("vc").isNotNull()).select("seq", "sensor_id", "vc")
+    levels = readings.where(where).select("seq", "sensor_id", "ts", "vc")
     out = levels.groupBy("sensor_id").transformWithState(
         statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode="None"
     )
@@ -84,7 +90,7 @@ def histograms_stream(
     spark: SparkSession, source: str, paths: StreamPaths, max_files_per_trigger: int | None = None
 ) -> None:
     """Write each reading with its gauge's histogram of levels up to it."""
-    _run_per_gauge(spark, source, paths, RunningHistogram(), HISTOGRAMS, max_files_per_trigger)
+    run_per_gauge(spark, source, paths, RunningHistogram(), HISTOGRAMS, max_files_per_trigger)
 
 
 def histograms(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -100,7 +106,7 @@ def count_windows_stream(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Write windows over the last ``size`` readings of a gauge, one for every ``slide`` readings."""
-    _run_per_gauge(spark, source, paths, CountWindows(size, slide), COUNT_WINDOWS, max_files_per_trigger)
+    run_per_gauge(spark, source, paths, CountWindows(size, slide), COUNT_WINDOWS, max_files_per_trigger)
 
 
 def count_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -6,7 +6,8 @@ named by the batch id and overwrites it, so a replay rewrites the same files and
 nothing is lost or duplicated.
 
 * :func:`append_batch`: one folder per batch; readers see the union.
-* :func:`upsert_batch`: a table with one row per key, updated in place. Rows lie in
+* :func:`upsert_batch`: a table with one row per key, updated in place, and
+  :func:`merge_batch`: a table whose stored and new rows are merged by a rule. Rows lie in
   buckets by key. A batch rewrites the buckets it touches under its own id and then
   writes a list of which version of each bucket is current. Readers follow the newest
   list, so they see a batch wholly or not at all.
@@ -15,6 +16,7 @@ nothing is lost or duplicated.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
 BUCKET = "bucket"
+NEW = "_new"
 
 
 def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -42,29 +45,49 @@ def upsert_batch(
     """Put the rows of ``batch`` into the table at ``path``, one row per key.
 
     Of a key's rows the one with the largest ``newest`` stays; without it, the batch's
-    row replaces the stored one, and a batch has one row per key. A batch is run again
-    under the same id after a failure, and then starts from the same older versions.
+    row replaces the stored one, and a batch has one row per key.
+    """
+    order = newest if newest is not None else F.col(NEW)
+    values = F.struct(*[F.col(c) for c in batch.columns if c not in keys])
+
+    def newest_rows(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy(BUCKET, *keys).agg(F.max_by(values, order).alias("_row"))
+        return best.select(BUCKET, *keys, "_row.*")
+
+    merge_batch(batch, batch_id, path, keys, newest_rows, buckets)
+
+
+def merge_batch(
+    batch: DataFrame,
+    batch_id: int,
+    path: str,
+    keys: list[str],
+    merge: Callable[[DataFrame], DataFrame],
+    buckets: int = 64,
+) -> None:
+    """Replace the rows that share a bucket with rows of ``batch`` by what ``merge`` makes of both.
+
+    Rows with equal ``keys`` share a bucket. ``merge`` gets the stored and the new rows with two
+    more columns, ``bucket`` and ``_new`` (1 for rows of the batch), and keeps ``bucket``. A batch
+    is run again under the same id after a failure, and then starts from the same older versions.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     batch = batch.withColumn(BUCKET, bucket).persist()
     try:
-        _upsert(batch, batch_id, path, keys, newest)
+        _merge(batch, batch_id, path, merge)
     finally:
         batch.unpersist()
 
 
-def _upsert(batch: DataFrame, batch_id: int, path: str, keys: list[str], newest: Column | None) -> None:
+def _merge(batch: DataFrame, batch_id: int, path: str, merge: Callable[[DataFrame], DataFrame]) -> None:
     spark = batch.sparkSession
     touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]  # one row for each bucket
     current = _current(spark, path, batch_id)
-    order = newest if newest is not None else F.col("_new")
-    rows = batch.withColumn("_new", F.lit(1))
+    rows = batch.withColumn(NEW, F.lit(1))
     if current:
         stored = _read_buckets(spark, path, {b: v for b, v in current.items() if b in touched}, batch.schema)
-        rows = rows.unionByName(stored.withColumn("_new", F.lit(0)))
-    values = F.struct(*[F.col(c) for c in batch.columns if c not in (*keys, BUCKET)])
-    best = rows.groupBy(BUCKET, *keys).agg(F.max_by(values, order).alias("_row"))
-    merged = best.select(*[F.col(c) if c in (*keys, BUCKET) else F.col(f"_row.{c}") for c in batch.columns])
+        rows = rows.unionByName(stored.withColumn(NEW, F.lit(0)))
+    merged = merge(rows).select(batch.columns)
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(os.path.join(path, "rows", f"{BATCH}={batch_id}"))
     versions = current | dict.fromkeys(touched, batch_id)
     listed = spark.createDataFrame(list(versions.items()), "bucket int, version bigint")

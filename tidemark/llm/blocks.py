@@ -28,6 +28,8 @@ from tidemark.operators.scan import cut_lineage
 
 #: Bytes of text in one block. A longer document is a block of its own.
 BLOCK_BYTES = 4 << 20
+#: How hard blocks are compressed: they are written once and shuffled up to twice.
+LEVEL = 5
 #: Blocks whose keys one bucket takes; a bucket is combined in one task's memory.
 BLOCKS_PER_BUCKET = 4
 
@@ -45,7 +47,7 @@ class Blocks:
 
 def _to_bytes(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=LEVEL))
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tidemark.llm import ranks
-from tidemark.llm.packing import ByteEncoder, pack_documents, plan_sequences
+from tidemark.llm.packing import ByteEncoder, pack_documents, plan_sequences, squeeze, unsqueeze
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -41,6 +41,11 @@ def test_plans_are_gapless_and_tight(seed):
     assert len(filled) <= 1.02 * max(-(-total // capacity), half) + 1
 
 
+@pytest.mark.parametrize("ids", [[], [0], [65_535, 7], [65_536, 7], [2**31 - 1] * 9])
+def test_squeezed_ids_come_back(ids):
+    assert unsqueeze(squeeze(np.array(ids, "<u4").tobytes()), len(ids)).tolist() == ids
+
+
 def test_no_pieces():
     assert plan_sequences({}, 100) == []
 

@@ -33,6 +33,9 @@ from tidemark.operators.scan import cut_lineage
 #: The split pattern of this family of byte-level vocabularies.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Ids are written once and shuffled once before they reach their sequence.
+CODEC = pa.Codec("zstd", compression_level=3)
+
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
@@ -64,6 +67,19 @@ class ByteEncoder:
         return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
+def squeeze(ids: bytes) -> bytes:
+    """Ids as they travel: a byte for the width of each id (2 where all fit, else 4), then compressed."""
+    numbers = np.frombuffer(ids, "<u4")
+    width = 2 if numbers.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + CODEC.compress(numbers.astype(f"<u{width}").tobytes(), asbytes=True)
+
+
+def unsqueeze(squeezed: bytes, length: int) -> np.ndarray:
+    """The ``length`` ids that :func:`squeeze` packed."""
+    width = squeezed[0]
+    return np.frombuffer(CODEC.decompress(squeezed[1:], width * length), f"<u{width}").astype(np.int32)
+
+
 def cut_documents(
     docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = True
 ) -> DataFrame:
@@ -87,7 +103,7 @@ def cut_documents(
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for piece, (low, high) in enumerate(zip(cuts, cuts[1:])):
                     own = ids[4 * low : 4 * high]
-                    kept = pa.compress(own, "zstd", asbytes=True) if with_ids else None
+                    kept = squeeze(own) if with_ids else None
                     rows.append((doc_id, piece, low, high - low, zlib.crc32(own), kept))
             columns = list(zip(*rows)) or [[]] * 6
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
@@ -107,7 +123,7 @@ def _spell_out(pieces: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             packed = zip(batch.column("ids").to_pylist(), batch.column("length").to_pylist())
-            ids = [np.frombuffer(pa.decompress(own, 4 * n, "zstd"), "<i4") for own, n in packed]
+            ids = [unsqueeze(own, n) for own, n in packed]
             yield batch.set_column(at, "ids", pa.array(ids, pa.list_(pa.int32())))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 
+from tidemark.operators.scan import SHUFFLE_CLEANUP, cut_lineage
 from tidemark.plans import common, event_windows, feeds, ingest, joins, keyed_state, layout, processing_windows, rolling, routing, words
 
 #: Jobs whose logic is the user's own or a vectorised per-task helper run Python
@@ -67,3 +69,22 @@ def test_single_partition_only_for_chunk_totals(spark, tiny, name, job):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "HashAggregate(keys=[_chunk" in lines[i + 1], line
+
+
+def _shuffle_files(spark) -> set[str]:
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = manager.getAllFiles().mkString("\n").splitlines()
+    return {os.path.basename(f) for f in files if os.path.basename(f).startswith("shuffle_")}
+
+
+def test_written_steps_leave_no_shuffle_files(spark):
+    before, setting = _shuffle_files(spark), spark.conf.get(SHUFFLE_CLEANUP)
+    cut = cut_lineage(spark.range(1000).repartition(3, "id"))
+    # Spark removes them in the background
+    for _ in range(100):
+        if not _shuffle_files(spark) - before:
+            break
+        time.sleep(0.1)
+    assert not _shuffle_files(spark) - before
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert cut.count() == 1000

@@ -44,6 +44,9 @@ ROWS_PER_CHUNK = 1_000_000
 #: Marks a ``_chunk`` column under which these keys have one chunk each.
 WHOLE = "whole_keys"
 
+#: Whether Spark removes a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _AGG = {SUM: F.sum, MAX: F.max, MIN: F.min}
 
 
@@ -175,12 +178,21 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     without it the work before it would be repeated for every reader. Parquet
     (rather than an RDD checkpoint) lets each reader prune columns and push its
     filters into the scan, and survives the loss of any executor.
+
+    The shuffle files behind the table are removed as soon as it is written. Otherwise
+    they would fill the executors' disks until the driver's memory is next cleaned.
     """
     from tidemark.session import run_folder
 
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
 
 
 def prefix_scan(

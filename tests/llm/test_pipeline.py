@@ -65,7 +65,9 @@ def test_pipeline(spark, tmp_path):
     assert ids[0] == clean | {200, 201, 202, 203, 204, 300, 400, 401}
     assert ids[1] == clean | {300, 400}
     assert ids[2] == ids[3] == clean | {400}
-    assert not any(passage[20:60] in (r.text or "") for r in docs.collect())
+    # one document keeps the passage whole
+    left = [r.text or "" for r in docs.collect()]
+    assert sum(passage in t for t in left) == sum(passage[20:60] in t for t in left) == 1
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == ids[3]
 
@@ -92,5 +94,7 @@ def test_columns_may_have_any_name(spark):
         docs = stage(spark, docs, "")
         assert docs.columns == ["doc_id", "text", "row_key", "kept_text"]
         assert {(r.doc_id, r.row_key, r.kept_text) for r in docs.collect()} == {(i, i * 10, f"n{i}") for i in range(6)}
-    assert all("shared7" not in r.text and f"w{r.doc_id}x7" in r.text for r in docs.collect())
+    left = docs.collect()
+    assert sum(long in r.text for r in left) == sum("shared7" in r.text for r in left) == 1
+    assert all(f"w{r.doc_id}x7" in r.text for r in left)
     assert corpus_pipeline.cut_repeats(spark, docs.limit(0), "").count() == 0

@@ -50,16 +50,20 @@ def plain_passages(docs, window):
         yield i, len(words), len(gone), kept, hashlib.sha256(kept.encode()).hexdigest()
 
 
-def plain_strings(docs, length):
-    places = {}
+def plain_strings(docs, length, keep_first=False):
+    largest = float("inf")
+    places, first = {}, {}
     data = [(i, (t or "").encode()) for i, t in docs]
-    for _, text in data:
+    for i, text in data:
         for s in range(len(text) - length + 1):
-            places[text[s : s + length]] = places.get(text[s : s + length], 0) + 1
+            own = text[s : s + length]
+            places[own] = places.get(own, 0) + 1
+            first[own] = min(first.get(own, largest), largest if i is None else i)
     for i, text in data:
         gone = [False] * len(text)
         for s in range(len(text) - length + 1):
-            if places[text[s : s + length]] > 1:
+            own = text[s : s + length]
+            if first[own] < (largest if i is None else i) if keep_first else places[own] > 1:
                 gone[s : s + length] = [True] * length
         spans = sum(g and not (j and gone[j - 1]) for j, g in enumerate(gone))
         kept = bytes(b for b, g in zip(text, gone) if not g)
@@ -90,6 +94,8 @@ def test_strings_match_a_plain_search(spark, small_blocks, seed):
     docs = rows(seed)
     df = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, block int")
     assert ordered(remove_repeated_strings(df, 40).collect()) == ordered(plain_strings(docs, 40))
+    found = remove_repeated_strings(df, 40, keep_first=True).collect()
+    assert ordered(found) == ordered(plain_strings(docs, 40, keep_first=True))
 
 
 def test_empty_tables(spark):

@@ -34,21 +34,27 @@ PART = 12
 class _ByteSequences(Sequences):
     def __init__(self, table: pa.Table):
         self.data, offsets = text_bytes(table.column("text"))
-        ids = np.zeros(table.num_rows, np.int64)
-        super().__init__(self.data, offsets, ids)
+        ids = table.column("doc_id").combine_chunks().fill_null(np.iinfo(np.int64).max)
+        super().__init__(self.data, offsets, ids.to_numpy())
 
     def codes(self, low: int, high: int) -> np.ndarray:
         return BYTE_CODES[self.data[low:high]]
 
 
 def remove_repeated_strings(
-    docs: DataFrame, length: int = 200, keep_text: bool = True, carry: str | None = None
+    docs: DataFrame,
+    length: int = 200,
+    keep_text: bool = True,
+    carry: str | None = None,
+    keep_first: bool = False,
 ) -> DataFrame:
     """Drop each byte inside a ``length``-byte string that also starts anywhere else.
 
     Texts are compared as UTF-8 bytes. Strings never cross documents, may overlap
     themselves, and are judged on the input, not on what is left. All places of a
-    repeated string lose it.
+    repeated string lose it. With ``keep_first``, the document with the smallest ``doc_id``
+    keeps it, as often as it has it there; a null ``doc_id`` then counts as the largest,
+    and documents with the same one don't remove each other's text.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (removed stretches), ``kept_text`` (without characters that a cut
@@ -84,7 +90,8 @@ def remove_repeated_strings(
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
     schema = SCHEMA + "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in others)
     k = min(ANCHOR_BYTES, length)
-    return mark_repeats(pack(rows), _ByteSequences, length, k, np.add, finish, schema, steps=(PART,))
+    how = np.minimum if keep_first else np.add
+    return mark_repeats(pack(rows), _ByteSequences, length, k, how, finish, schema, steps=(PART,))
 
 
 def repeated_strings(spark, data_dir: str) -> DataFrame:

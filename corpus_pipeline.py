@@ -75,14 +75,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the long strings that stand in more than one place.
+    """All documents, without the long strings that a row before them has too.
 
-    Each text stands in one row only, as the stages before leave it.
+    So one document keeps a passage that many share. Each text stands in one row only, as
+    the stages before leave it.
     """
     # the other columns go along with the text, so that no text has to be joined again
     names = [c for c in docs.columns if c != "text"]
-    rows = docs.select("doc_id", "text", F.struct(*names).alias("row"))
-    cut = remove_repeated_strings(rows, carry="row").select(F.col("kept_text").alias("text"), "row.*")
+    # rows are numbered, as ids may be null or repeated; the operator writes the numbers before it uses them
+    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct(*names).alias("row"))
+    cut = remove_repeated_strings(rows, carry="row", keep_first=True).select(F.col("kept_text").alias("text"), "row.*")
     columns = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return cut.withColumns(columns).select(docs.columns)
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import gc
+import tempfile
 from collections import Counter
 
 import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from oracle import canon, compare, duckdb_rows
@@ -18,6 +21,7 @@ from tidemark.operators.udfs import keyed_process
 from tidemark.plans import custom, keyed_state, streams
 from tidemark.sources.tables import SCHEMAS, read_table_stream
 from tidemark.streaming import alarms
+from tidemark.streaming.jobs import StreamPaths
 from tidemark.streaming.timers import run_timed_process, timed_output
 
 
@@ -138,3 +142,23 @@ def test_sustained_alarms_survive_restarts(spark, sf001):
     ok, msg = compare(alarms.sustained_level_alarms(spark, paths, ended=True), streams.SUSTAINED_LEVEL_ALARM_SQL, sf001)
     assert ok, msg
     assert 0 < alarms.sustained_level_alarms(spark, paths).where("cleared_at IS NULL").count()
+
+
+def test_a_busy_gauge_is_not_held_in_memory(spark):
+    """One gauge sends 5,000 readings in a micro-batch; its rows go by one after the other."""
+
+    class RowsInMemory(KeyedLogic):
+        def row(self, key, row, clock, state, timers):
+            if row.seq == 4999:
+                yield (*key, sum(isinstance(o, Row) for o in gc.get_objects()))
+
+    landing, paths = (tempfile.mkdtemp(prefix="job-") for _ in range(2))
+    rows = spark.range(5000).selectExpr(
+        "id AS seq", "'g' AS sensor_id", "id AS ts", "1 AS vc", "timestamp_seconds(id) AS arrived_at"
+    )
+    rows.write.mode("append").parquet(landing)
+    stream = read_table_stream(spark, landing, SCHEMAS["gauge_readings"])
+    schema = "sensor_id string, held int"
+    run_timed_process(stream, ["sensor_id"], "seq", "arrived_at", RowsInMemory(), schema, StreamPaths(paths))
+    (held,) = timed_output(spark, StreamPaths(paths), schema).collect()
+    assert held.held < 100

@@ -49,9 +49,10 @@ def sustained_level_stream(
 ) -> None:
     """Write alarms from streamed readings; readings without a level are skipped."""
     readings = read_table_stream(spark, source, SCHEMAS["gauge_readings"], max_files_per_trigger)
-    levels = readings.where(F.col("vc").isNotNull()).select("seq", "sensor_id", "vc", "arrived_at")
+    arrived = F.unix_micros("arrived_at").alias("arrived_us")
+    levels = readings.where(F.col("vc").isNotNull()).select("seq", "sensor_id", "vc", arrived)
     run_timed_process(
-        levels, ["sensor_id"], "seq", "arrived_at", logic or SustainedLevel(), SustainedLevel.schema, paths
+        levels, ["sensor_id"], "seq", "arrived_us", logic or SustainedLevel(), SustainedLevel.schema, paths
     )
 
 

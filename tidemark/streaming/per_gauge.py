@@ -1,78 +1,48 @@
-"""Running results per gauge on streams, with state that changes in small parts.
+"""Running results per gauge on streams.
 
-A histogram is keyed state with one entry per level: a micro-batch reads a gauge's entries
-once and writes back only the levels that it counted. A count window keeps a list of the
-last levels. Rows of a micro-batch are handled in ``seq`` order.
+Rows of a micro-batch are handled in ``seq`` order. Between micro-batches a gauge keeps what
+its next reading needs: a count for each level, or the last few levels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.timers import KeyedLogic
 from tidemark.sources.tables import SCHEMAS, read_table_stream
 from tidemark.streaming.jobs import StreamPaths
-from tidemark.streaming.sinks import read_appended
-from tidemark.streaming.timers import append_output
+from tidemark.streaming.timers import run_ordered_process, timed_output
 
 HISTOGRAMS = "seq bigint, sensor_id string, histogram map<int,bigint>"
 COUNT_WINDOWS = "sensor_id string, seq bigint, n int, vc_sum bigint"
 
 
-class RunningHistogram(StatefulProcessor):
+class RunningHistogram(KeyedLogic):
     """After each reading, the number of times that each level has occurred."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getMapState("levels", "vc int", "n bigint")
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        counts = {level[0]: n[0] for level, n in self.counts.iterator()} if self.counts.exists() else {}
-        changed = set()
-        for row in sorted(rows, key=lambda r: r["seq"]):
-            counts[row["vc"]] = counts.get(row["vc"], 0) + 1
-            changed.add(row["vc"])
-            yield Row(seq=row["seq"], sensor_id=key[0], histogram=list(counts.items()))
-        for level in changed:
-            self.counts.updateValue((level,), (counts[level],))
-
-    def close(self) -> None:
-        pass
+    def row(self, key, row, clock, state, timers):
+        state[row.vc] = state.get(row.vc, 0) + 1
+        yield (row.seq, *key, list(state.items()))
 
 
-class CountWindows(StatefulProcessor):
+class CountWindows(KeyedLogic):
     """On every ``slide``-th reading, the sum of the last ``size`` levels."""
 
     def __init__(self, size: int, slide: int):
         self.size, self.slide = size, slide
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.recent = handle.getListState("recent", "vc int")
-        self.position = handle.getValueState("position", "n bigint")
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        recent = [level[0] for level in self.recent.get()] if self.recent.exists() else []
-        position = self.position.get()[0] if self.position.exists() else 0
-        for row in sorted(rows, key=lambda r: r["seq"]):
-            position += 1
-            recent = [*recent, row["vc"]][-self.size :]
-            if position % self.slide == 0:
-                yield Row(sensor_id=key[0], seq=row["seq"], n=len(recent), vc_sum=sum(recent))
-        self.recent.put([(level,) for level in recent])
-        self.position.update((position,))
-
-    def close(self) -> None:
-        pass
+    def row(self, key, row, clock, state, timers):
+        position = state["position"] = state.get("position", 0) + 1
+        recent = state["recent"] = [*state.get("recent", ()), row.vc][-self.size :]
+        if position % self.slide == 0:
+            yield (*key, row.seq, len(recent), sum(recent))
 
 
 def run_per_gauge(
     spark: SparkSession,
     source: str,
     paths: StreamPaths,
-    processor: StatefulProcessor,
+    logic: KeyedLogic,
     schema: str,
     files: int | None,
     where: str = "vc IS NOT NULL",
@@ -80,10 +50,7 @@ def run_per_gauge(
     """Readings that don't meet ``where``, such as those without a level, are skipped as if absent."""
     readings = read_table_stream(spark, source, SCHEMAS["gauge_readings"], files)
     levels = readings.where(where).select("seq", "sensor_id", "ts", "vc")
-    out = levels.groupBy("sensor_id").transformWithState(
-        statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode="None"
-    )
-    append_output(out, paths)
+    run_ordered_process(levels, ["sensor_id"], "seq", logic, schema, paths)
 
 
 def histograms_stream(
@@ -94,7 +61,7 @@ def histograms_stream(
 
 
 def histograms(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_appended(spark, paths.table("output"), HISTOGRAMS)
+    return timed_output(spark, paths, HISTOGRAMS)
 
 
 def count_windows_stream(
@@ -110,4 +77,4 @@ def count_windows_stream(
 
 
 def count_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_appended(spark, paths.table("output"), COUNT_WINDOWS)
+    return timed_output(spark, paths, COUNT_WINDOWS)

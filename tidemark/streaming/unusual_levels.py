@@ -1,21 +1,19 @@
 """How unusual each streamed level is: its rank in its gauge's history, and single spikes.
 
 Readings with a sensor error (level -1) are skipped as if absent. Both jobs keep their state
-per gauge in the stream's checkpoint: one count for each level, and the last few levels.
+per gauge between micro-batches: counts of its levels, and the last few levels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from statistics import median
-from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.timers import KeyedLogic
 from tidemark.streaming.jobs import StreamPaths
 from tidemark.streaming.per_gauge import run_per_gauge
-from tidemark.streaming.sinks import read_appended
+from tidemark.streaming.timers import timed_output
 
 PERCENTILES = "seq bigint, sensor_id string, vc int, n_before bigint, n_lower bigint, percentile double"
 SPIKES = "seq bigint, sensor_id string, ts bigint, vc int, smooth double, spike boolean"
@@ -24,81 +22,55 @@ SPIKES = "seq bigint, sensor_id string, ts bigint, vc int, smooth double, spike
 MEASURED = "vc <> -1"
 
 
+#: Levels are 32-bit numbers; this makes them count from 1.
+LOWEST, HIGHEST = 1 + (1 << 31), 1 << 32
+
+
 class LevelRanks:
     """Counts of levels that tell how many are lower than a given one, in logarithmic time.
 
     Entry ``i`` of the tree holds the counts of the levels from ``i - (i & -i)`` up to ``i``.
+    Only entries with a count are there, so the tree grows with the levels that occur.
     """
 
-    def __init__(self, counts: dict[int, int], more: Iterable[int]):
-        """Start from ``counts``; the levels in ``more`` may be added later."""
-        levels = sorted(counts.keys() | set(more))
-        self.place = {level: i for i, level in enumerate(levels, 1)}
-        self.tree = [0, *(counts.get(level, 0) for level in levels)]
-        for i in range(1, len(self.tree)):
-            above = i + (i & -i)
-            if above < len(self.tree):
-                self.tree[above] += self.tree[i]
+    def __init__(self, tree: dict[int, int]):
+        self.tree = tree
 
     def add(self, level: int) -> None:
-        i = self.place[level]
-        while i < len(self.tree):
-            self.tree[i] += 1
+        i = level + LOWEST
+        while i <= HIGHEST:
+            self.tree[i] = self.tree.get(i, 0) + 1
             i += i & -i
 
     def lower(self, level: int) -> int:
-        i, total = self.place[level] - 1, 0
+        i, total = level + LOWEST - 1, 0
         while i:
-            total += self.tree[i]
+            total += self.tree.get(i, 0)
             i -= i & -i
         return total
 
 
-class LevelPercentiles(StatefulProcessor):
+class LevelPercentiles(KeyedLogic):
     """Ranks each level among all that its gauge has reported before."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getMapState("levels", "vc int", "n bigint")
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        counts = {level[0]: n[0] for level, n in self.counts.iterator()} if self.counts.exists() else {}
-        ordered = sorted(rows, key=lambda r: r["seq"])
-        ranks, before = LevelRanks(counts, (r["vc"] for r in ordered)), sum(counts.values())
-        for row in ordered:
-            level = row["vc"]
-            lower = ranks.lower(level)
-            share = 100 * lower / before if before else None
-            yield Row(seq=row["seq"], sensor_id=key[0], vc=level, n_before=before, n_lower=lower, percentile=share)
-            ranks.add(level)
-            counts[level] = counts.get(level, 0) + 1
-            before += 1
-        for level in {r["vc"] for r in ordered}:
-            self.counts.updateValue((level,), (counts[level],))
-
-    def close(self) -> None:
-        pass
-
-
-class LevelSpikes(StatefulProcessor):
+    def row(self, key, row, clock, state, timers):
+        ranks, before = LevelRanks(state.setdefault("ranks", {})), state.get("n", 0)
+        lower = ranks.lower(row.vc)
+        yield (row.seq, *key, row.vc, before, lower, 100 * lower / before if before else None)
+        ranks.add(row.vc)
+        state["n"] = before + 1
+
+
+class LevelSpikes(KeyedLogic):
     """Smooths levels by the median of the last ``size``, and flags those more than ``limit`` off."""
 
     def __init__(self, size: int, limit: int):
         self.size, self.limit = size, limit
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.recent = handle.getListState("recent", "vc int")
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        recent = [level[0] for level in self.recent.get()] if self.recent.exists() else []
-        for row in sorted(rows, key=lambda r: r["seq"]):
-            recent = [*recent, row["vc"]][-self.size :]
-            smooth = float(median(recent))
-            spike = abs(row["vc"] - smooth) > self.limit
-            yield Row(seq=row["seq"], sensor_id=key[0], ts=row["ts"], vc=row["vc"], smooth=smooth, spike=spike)
-        self.recent.put([(level,) for level in recent])
-
-    def close(self) -> None:
-        pass
+    def row(self, key, row, clock, state, timers):
+        recent = state["recent"] = [*state.get("recent", ()), row.vc][-self.size :]
+        smooth = float(median(recent))
+        yield (row.seq, *key, row.ts, row.vc, smooth, abs(row.vc - smooth) > self.limit)
 
 
 def level_percentiles_stream(
@@ -109,7 +81,7 @@ def level_percentiles_stream(
 
 
 def level_percentiles(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_appended(spark, paths.table("output"), PERCENTILES)
+    return timed_output(spark, paths, PERCENTILES)
 
 
 def level_spikes_stream(
@@ -125,4 +97,4 @@ def level_spikes_stream(
 
 
 def level_spikes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_appended(spark, paths.table("output"), SPIKES)
+    return timed_output(spark, paths, SPIKES)

@@ -20,7 +20,7 @@ from tidemark.operators.timers import KeyedLogic, KeyRun, Timers, instant, timed
 from tidemark.operators.udfs import keyed_process
 from tidemark.plans import custom, keyed_state, streams
 from tidemark.sources.tables import SCHEMAS, read_table_stream
-from tidemark.streaming import alarms
+from tidemark.streaming import alarms, per_gauge
 from tidemark.streaming.jobs import StreamPaths
 from tidemark.streaming.timers import run_timed_process, timed_output
 
@@ -144,21 +144,42 @@ def test_sustained_alarms_survive_restarts(spark, sf001):
     assert 0 < alarms.sustained_level_alarms(spark, paths).where("cleared_at IS NULL").count()
 
 
-def test_a_busy_gauge_is_not_held_in_memory(spark):
-    """One gauge sends 5,000 readings in a micro-batch; its rows go by one after the other."""
+def _busy_gauge(spark):
+    """A landing folder with 5,000 readings of one gauge."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    rows = spark.range(5000).selectExpr(
+        "id AS seq", "'g' AS sensor_id", "id AS ts", "1 AS vc", "timestamp_seconds(id) AS arrived_at"
+    )
+    rows.write.mode("append").parquet(landing)
+    return landing
+
+
+@pytest.mark.parametrize("timed", [True, False])
+def test_a_busy_gauge_is_not_held_in_memory(spark, timed):
+    """All its readings come in one micro-batch, and go by one after the other."""
 
     class RowsInMemory(KeyedLogic):
         def row(self, key, row, clock, state, timers):
             if row.seq == 4999:
                 yield (*key, sum(isinstance(o, Row) for o in gc.get_objects()))
 
-    landing, paths = (tempfile.mkdtemp(prefix="job-") for _ in range(2))
-    rows = spark.range(5000).selectExpr(
-        "id AS seq", "'g' AS sensor_id", "id AS ts", "1 AS vc", "timestamp_seconds(id) AS arrived_at"
-    )
-    rows.write.mode("append").parquet(landing)
-    stream = read_table_stream(spark, landing, SCHEMAS["gauge_readings"])
+    landing, paths = _busy_gauge(spark), StreamPaths(tempfile.mkdtemp(prefix="job-"))
     schema = "sensor_id string, held int"
-    run_timed_process(stream, ["sensor_id"], "seq", "arrived_at", RowsInMemory(), schema, StreamPaths(paths))
-    (held,) = timed_output(spark, StreamPaths(paths), schema).collect()
-    assert held.held < 100
+    if timed:
+        stream = read_table_stream(spark, landing, SCHEMAS["gauge_readings"])
+        run_timed_process(stream, ["sensor_id"], "seq", "arrived_at", RowsInMemory(), schema, paths)
+    else:
+        per_gauge.run_per_gauge(spark, landing, paths, RowsInMemory(), schema, None)
+    (found,) = timed_output(spark, paths, schema).collect()
+    assert found.held < 100
+
+
+def test_waiting_rows_lie_in_a_table(spark):
+    """Without pump lines all readings wait, and no gauge has a state yet."""
+    pumps = tempfile.mkdtemp(prefix="landing-")
+    spark.createDataFrame([], SCHEMAS["pump_lines"]).write.mode("append").parquet(pumps)
+    paths = StreamPaths(tempfile.mkdtemp(prefix="job-"))
+    streams.strokes_since_readings(spark, _busy_gauge(spark), pumps, paths)
+    assert spark.read.parquet(paths.table("waiting")).count() == 5000
+    assert spark.read.parquet(paths.table("output")).count() == 0
+    assert streams.strokes_since_readings_output(spark, paths).where("strokes = 0").count() == 5000

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import MAX, MIN, between_scans, prefix_scan
+from tidemark.operators.scan import MAX, prefix_scan
 from tidemark.sources.lines import GAUGE_LINE, PUMP_LINE, LineRule, parse_lines
 from tidemark.sources.tables import SCHEMAS, read_table_stream
 from tidemark.streaming.carried import batches_done, highest, keep_values, previous, previous_values, run_batches
@@ -29,21 +29,25 @@ PUMP_LEVELS = "line_id bigint, sensor_id string, ts int, n int, level_ts bigint,
 ARRIVAL = ["landed_us", "side", "line_id"]
 
 
-def _with_levels(rows: DataFrame) -> DataFrame:
-    """The pump lines with ``level_ts`` and ``level``, null if no row holds a level of their gauge."""
-    keys, is_level = ["sensor_id"], F.col("side") == LEVEL
+def _known_levels(rows: DataFrame) -> DataFrame:
+    """The pump lines with ``level_ts`` and ``level``, null if no level of their gauge landed before."""
     newest = F.struct("ts", (-F.col("line_id")).alias("first"), "amount")
-    to_come = F.struct(*ARRIVAL, "ts", "amount")
-    known = prefix_scan(rows, keys, ARRIVAL, {"_known": (MAX, F.when(is_level, newest))})
-    known = between_scans(known, keys)
-    both = prefix_scan(known, keys, ARRIVAL, {"_next": (MIN, F.when(is_level, to_come))}, reverse=True)
-    return both.where(F.col("side") == PUMP).select(
-        *rows.columns,
-        F.coalesce("_known.ts", "_next.ts").alias("level_ts"),
-        F.coalesce("_known.amount", "_next.amount").alias("level"),
+    known = prefix_scan(rows, ["sensor_id"], ARRIVAL, {"_known": (MAX, F.when(F.col("side") == LEVEL, newest))})
+    return known.where(F.col("side") == PUMP).select(
+        *rows.columns, F.col("_known.ts").alias("level_ts"), F.col("_known.amount").alias("level")
     )
 
 
+def _with_levels(pumps: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pump lines of :func:`_known_levels`; those without a level get their gauge's first one in ``rows``."""
+    levels = rows.where(F.col("side") == LEVEL).withColumnRenamed("sensor_id", "_gauge")
+    first = levels.groupBy("_gauge").agg(F.min(F.struct(*ARRIVAL, "ts", "amount")).alias("_first"))
+    waited = pumps.where("level IS NULL").join(first, F.col("sensor_id").eqNullSafe(F.col("_gauge")), "left")
+    found = [F.col("_first.ts").alias("level_ts"), F.col("_first.amount").alias("level")]
+    own = [pumps[c] for c in pumps.columns if c not in ("level_ts", "level")]
+    return pumps.where("level IS NOT NULL").unionByName(waited.select(*own, *found))
+
+
 def _newest_levels(rows: DataFrame) -> DataFrame:
     """One row for each gauge: its newest level by event time, of equals the first line."""
     levels = rows.where(F.col("side") == LEVEL)
@@ -85,13 +89,14 @@ def pump_levels_stream(
         # a row of the slower stream may still land at the very time that it has reached
         is_ready = F.lit(False) if reached is None else F.col("landed_us") < F.lit(reached)
         ready = rows.where(is_ready).unionByName(previous(spark, paths, KNOWN, batch_id, ROWS))
-        found = _with_levels(ready).persist()
+        judged = _known_levels(ready).persist()
         try:
+            found = _with_levels(judged, ready)
             append_batch(_result(found.where("level IS NOT NULL")), batch_id, paths.table(OUTPUT))
             still_open = found.where("level IS NULL").select(rows.columns)
             append_batch(_newest_levels(ready).unionByName(still_open), batch_id, paths.table(KNOWN))
         finally:
-            found.unpersist()
+            judged.unpersist()
         append_batch(rows.where(~is_ready), batch_id, paths.table(WAITING))
         keep_values(spark, landed, LANDED_SCHEMA, batch_id, paths.table(LANDED))
 
@@ -106,4 +111,5 @@ def pump_levels(spark: SparkSession, paths: StreamPaths, ended: bool = False) ->
         return written
     done = batches_done(spark, paths, LANDED, LANDED_SCHEMA)
     waiting, known = (previous(spark, paths, name, done, ROWS) for name in (WAITING, KNOWN))
-    return written.unionByName(_result(_with_levels(waiting.unionByName(known))))
+    rows = waiting.unionByName(known)
+    return written.unionByName(_result(_with_levels(_known_levels(rows), rows)))

@@ -198,7 +198,7 @@ def timed_output(
     written = _written(spark, paths, schema)
     if ended is None:
         return written
-    saved = _states(spark, paths, batches_done(spark, paths, OUTPUT, f"{SAVED} binary"))
+    saved = _states(spark, paths, batches_done(spark, paths, REACHED, REACHED_SCHEMA))
     if saved is None:
         return written
     arrow = output_schema(saved, schema)
@@ -225,7 +225,7 @@ def co_output(
 ) -> DataFrame:
     """All rows of :func:`run_co_process` once both streams are over: waiting rows are handled too."""
     written = _written(spark, paths, schema)
-    done = batches_done(spark, paths, OUTPUT, f"{SAVED} binary")
+    done = batches_done(spark, paths, REACHED, REACHED_SCHEMA)
     if not done:
         return written
     waiting = spark.read.parquet(os.path.join(paths.table(WAITING), f"{BATCH}={done - 1}"))

@@ -9,8 +9,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from tidemark.llm.scoring import Letters, Speller, mixed, score_documents, spelled, stretched
+from tidemark.llm.hashing import Words
+from tidemark.llm.scoring import Letters, Pairs, Speller, mixed, score_documents, spelled, stretched
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -69,3 +71,21 @@ def test_spelling_probabilities_sum_to_one():
     ends = np.cumsum([len(w) for w in words])
     scores = spelled(Letters(joined, ends - [len(w) for w in words], ends), odds, speller.weights)
     assert (10.0**scores).sum() < 1
+
+
+def test_whole_texts_teach_what_follows_a_word(spark):
+    texts = ["red fox blue owl " * 40, "blue owl red fox " * 40, None, ""]
+    speller = Speller()
+    speller.read_texts(Words(pa.array(texts)))
+    speller.settle()
+    # every place of every word counts: both halves of each letter, and of each text's end
+    assert speller.counts.sum(axis=1).tolist() == [2 * (2 * 17 * 40 + 4)] * len(speller.counts)
+    pairs = Pairs(Words(pa.array(["red fox", "red owl"])))
+    chance = spelled(pairs.letters(np.arange(len(pairs.hashes))), speller.odds, speller.weights)[pairs.index]
+    assert chance[1] > chance[4] + 1  # fox after red, owl after red
+
+
+def test_word_no_double_can_tell_the_probability_of(spark):
+    rows = [(1, "a b a b", False), (2, "a " + "xyzq" * 500, True)]
+    found = score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
+    assert all(math.isfinite(r.score) for r in found)

@@ -2,9 +2,10 @@
 
 Four models predict each word. One knows how often it occurs in the training texts,
 and one how often in those of the same kind: texts that begin with the same common
-word, and so mostly share their language. One spells it: several bit predictors, each with its own hashed context of letters,
-are mixed in the logistic domain by weights that a gate selects, and the weights
-learn online as words are read. One remembers the words of the text so far. Their
+word, and so mostly share their language. One reads the whole text letter by letter: several
+bit predictors, each with its own hashed context of the letters and words before, are mixed in
+the logistic domain by weights that a gate selects. Counts and weights learn online while the
+training texts are read. One remembers the words of the text so far. Their
 shares adapt along each text, so that a text's own vocabulary soon counts.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import blocks as B
-from tidemark.llm.hashing import Words, mix
+from tidemark.llm.hashing import BYTE_CODES, RollingHash, Words, mix
 from tidemark.operators.scan import cut_lineage
 
 #: The end of a text counts as a word of its own.
@@ -33,18 +34,23 @@ SHARE = 0xFFFF
 BLOCK_BYTES = 2 << 20
 #: The first words of a text, of which the commonest tells its kind.
 OPENING = 16
-#: Each predictor's counts are kept by a hash of its context.
-SLOT_BITS = 16
-#: Letters before the current one that each predictor sees; the last one sees them all.
-ORDERS = (1, 2, 3, 5, 64)
+#: Each predictor keeps 16 counts, one for each value of half a letter, by a hash of its context.
+LINE_BITS = 14
+#: Letters that each of the first predictors sees, as far back as the word before. The last two see
+#: the beginning of the word, and that with the word before it.
+ORDERS = (2, 4)
+PREDICTORS = len(ORDERS) + 2
 #: A gate for each bit of a letter, at the first to the fourth and later letters.
 GATES = 32
-#: Words read between two updates of the weights.
+#: Pairs of words read between two updates of the weights.
 STRETCH = 4096
-#: Words spelled at a time.
-SPELLED = 4096
-#: Words whose spelling a task remembers, so that other blocks needn't spell them again.
+#: Letters read between two updates of the predictors' odds, which come sooner at first.
+SETTLED = 1 << 19
+#: Pairs of words whose spelling a task remembers, so that other texts needn't spell them again.
 REMEMBERED = 1 << 21
+#: Rows in which a task hands on its counts.
+PARTS = 64
+PART = ["part", "size", "sums"]
 #: Words of a text between two updates of the shares.
 SEGMENT = 64
 #: Where a text begins, the shares of the corpus's words, its kind's words, its own
@@ -53,57 +59,121 @@ SHARES = np.array([0.15, 0.7, 0.07, 0.08])
 EVIDENCE = 20.0
 
 
+class Pairs:
+    """The distinct pairs of a word and the one before it in its text; an empty word ends a text.
+
+    Letter predictors see no further back, so all places of a pair are read at once.
+    ``hashes`` tell the pairs apart, ``times`` counts them, and ``index`` has the pair of each token.
+    """
+
+    def __init__(self, words: Words):
+        ends = words.bounds[1:]
+        hashes = np.insert(words.hashes, ends, END)
+        starts, stops = np.insert(words.starts, ends, 0), np.insert(words.stops, ends, 0)
+        last = np.roll(hashes, 1)
+        last[words.bounds[:-1] + np.arange(len(ends))] = 0
+        pair = mix(hashes + last * np.uint64(3))
+        self.hashes, self.first, self.index, self.times = np.unique(
+            pair, return_index=True, return_inverse=True, return_counts=True
+        )
+        first = self.first
+        self.data, self.starts, self.stops, self.last = words.data, starts[first], stops[first], last[first]
+        # the end of the word before, its last letter in the lowest byte but one, behind a space
+        at, data = np.maximum(0, first - 1), np.append(words.data, np.uint8(0))
+        sizes = np.where(self.last != 0, stops[at] - starts[at], -1)
+        self.tail = np.where(sizes >= 0, np.uint64(0x20), np.uint64(0))
+        for k in range(1, max(ORDERS)):
+            letter = np.where(sizes >= k, data[stops[at] - k], np.uint8(0)).astype(np.uint64)
+            self.tail |= letter << np.uint64(8 * k)
+
+    def letters(self, at: np.ndarray) -> Letters:
+        return Letters(self.data, self.starts[at], self.stops[at], self.last[at], self.tail[at])
+
+
 class Letters:
-    """The letters of distinct words, each closed by a space, with their contexts.
+    """The letters of words, each closed by a space, with their contexts.
 
-    They stand in four groups: first, second, third and later letters of their words. A gate
+    ``last`` is the hash of the word before each, and ``tail`` its last letters; without them every
+    word begins a text. Letters
+    stand in four groups: first, second, third and later letters of their words. A gate
     serves one group, so that its weights apply to a whole stretch at once.
     """
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray):
+    def __init__(
+        self,
+        data: np.ndarray,
+        starts: np.ndarray,
+        stops: np.ndarray,
+        last: np.ndarray | None = None,
+        tail: np.ndarray | None = None,
+    ):
         sizes = stops - starts + 1
         ends = np.cumsum(sizes)
         self.begins = ends - sizes
-        place = np.arange(int(sizes.sum())) - np.repeat(self.begins, sizes)
-        source = np.minimum(np.repeat(starts, sizes) + place, max(0, len(data) - 1))
-        letters = data[source].astype(np.uint32) if len(data) else np.zeros(len(source), np.uint32)
+        self.word = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(self.word)) - self.begins[self.word]
+        source = np.minimum(starts[self.word] + place, max(0, len(data) - 1))
+        letters = data[source] if len(data) else np.zeros(len(source), np.uint8)
         letters[ends - 1] = 0x20
+        last = np.zeros(len(sizes), np.uint64) if last is None else last
+        tail = np.zeros(len(sizes), np.uint64) if tail is None else tail
+
+        before = np.zeros(len(letters), np.uint64)
+        for k in range(1, max(ORDERS) + 1):
+            before[k:] |= letters[:-k].astype(np.uint64) << np.uint64(8 * (k - 1))
+        for k in range(max(ORDERS)):
+            own = sizes > k
+            at = self.begins[own] + k
+            before[at] = before[at] & np.uint64((1 << 8 * k) - 1) | tail[own] << np.uint64(8 * k)
+        prefix = RollingHash(BYTE_CODES[letters]).runs(self.begins[self.word], np.arange(len(letters)))
+        contexts = [before & np.uint64((1 << 8 * order) - 1) for order in ORDERS]
+        contexts += [prefix, prefix + last[self.word] * np.uint64(3)]
+
         group = np.minimum(place, 3).astype(np.uint8)
         self.order = np.argsort(group, kind="stable")
         self.groups = [slice(*np.searchsorted(group[self.order], [k, k + 1])) for k in range(4)]
         self.letters = letters[self.order]
-        context = np.full(len(place), 0x9E3779B1, np.uint32)
-        self.contexts, behind, inside = [], 0, np.arange(len(place))
-        longest = int(place.max(initial=0))
-        for order in ORDERS:
-            while behind < min(order, longest):
-                behind += 1
-                inside = inside[place[inside] >= behind]
-                context[inside] = (context[inside] ^ letters[inside - behind]) * np.uint32(0x01000193)
-            self.contexts.append(context[self.order] * np.uint32(0x85EBCA6B + 2 * order))
+        self.halves = [(self.letters >> 4).astype(np.int64), (self.letters & 15).astype(np.int64)]
+        upper = self.halves[0].astype(np.uint64) + np.uint64(1)
+        self.lines: list[list[np.ndarray]] = [[], []]
+        for context in contexts:
+            spread = (context[self.order] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+            spread ^= spread >> np.uint64(32)
+            for lines, known in zip(self.lines, (np.uint64(0), upper)):
+                h = (spread + known) * np.uint64(0xC4CEB9FE1A85EC53)
+                lines.append((h >> np.uint64(64 - LINE_BITS) << np.uint64(4)).view(np.int64))
 
     def bits(self) -> Iterator[tuple[np.ndarray, list[np.ndarray], list[tuple[int, slice]]]]:
         """For each of 8 bits: its value, every predictor's slot, and each gate with its letters."""
         for j in range(8):
-            known = np.uint32(1 << j) | (self.letters >> np.uint32(8 - j))
-            tag = known * np.uint32(0xC2B2AE35)
-            slots = []
-            for context in self.contexts:
-                h = context ^ tag
-                h ^= h >> np.uint32(15)
-                slots.append(((h * np.uint32(0x9E3779B1)) >> np.uint32(32 - SLOT_BITS)).astype(np.int64))
+            half, lines = self.halves[j // 4], self.lines[j // 4]
+            depth = j % 4
+            node = (half >> (4 - depth)) + ((1 << depth) - 1)
             gates = [(8 * k + j, group) for k, group in enumerate(self.groups)]
-            yield (self.letters >> np.uint32(7 - j)) & np.uint32(1), slots, gates
+            yield (half >> (3 - depth)) & 1, [line + node for line in lines], gates
+
+    def counted(self) -> list[np.ndarray]:
+        """For each predictor, the counts that these letters raise."""
+        return [np.concatenate([a + self.halves[0], b + self.halves[1]]) for a, b in zip(*self.lines)]
 
 
 def stretched(counts: np.ndarray) -> np.ndarray:
-    """The log odds of a 1 for each predictor and slot, from ``counts[bit]``."""
-    return np.log((counts[1] + 0.4) / (counts[0] + 0.4)).astype(np.float32)
+    """The log odds of a 1 for each predictor and slot, from the counts of half letters.
+
+    The 15 slots of a line are the nodes of a binary tree over its 16 counts.
+    """
+    odds = np.zeros((len(counts), 1 << LINE_BITS, 16), np.float32)
+    ones = counts.reshape(len(counts), -1, 16)
+    for depth in (3, 2, 1, 0):
+        low, high = ones[..., 0::2], ones[..., 1::2]
+        odds[..., (1 << depth) - 1 : (2 << depth) - 1] = np.log((high + 0.4) / (low + 0.4))
+        ones = low + high
+    return odds.reshape(len(counts), -1)
 
 
 def mixed(odds: np.ndarray, weights: np.ndarray, slots: list[np.ndarray], gates: list[tuple[int, slice]]):
     """The predictors' log odds, and the probability of a 1 that the gates' weights give."""
-    inputs = np.stack([table.take(at) for table, at in zip(odds, slots)])
+    inputs = np.stack([table.take(at, mode="clip") for table, at in zip(odds, slots)])
     total = np.concatenate([weights[gate] @ inputs[:, group] for gate, group in gates])
     return inputs, 1 / (1 + np.exp(-np.clip(total, -15, 15)))
 
@@ -122,29 +192,53 @@ def spelled(letters: Letters, odds: np.ndarray, weights: np.ndarray) -> np.ndarr
 
 
 class Speller:
-    """Counts and mixing weights, learned from words in the order they are read."""
+    """Counts and mixing weights, learned from texts in the order they are read."""
 
     def __init__(self):
-        self.counts = np.zeros((2, len(ORDERS), 1 << SLOT_BITS), np.float32)
-        self.weights = np.full((GATES, len(ORDERS)), 0.35, np.float32)
-
-    def read(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray, rate: float = 0.5) -> None:
-        """Predict each stretch of words with what came before it, then learn from it."""
+        self.counts = np.zeros((PREDICTORS, 16 << LINE_BITS), np.float32)
+        self.weights = np.full((GATES, PREDICTORS), 0.35, np.float32)
+        self.odds = stretched(self.counts)
+        self.waiting: list[tuple[list[np.ndarray], np.ndarray]] = []
+        self.read_letters = self.settled = 0
+
+    def settle(self) -> None:
+        """Let the predictors know all letters read so far."""
+        if not self.waiting:
+            return
+        for i in range(PREDICTORS):
+            at = np.concatenate([slots[i] for slots, _ in self.waiting])
+            times = np.concatenate([times for _, times in self.waiting])
+            self.counts[i] += np.bincount(at, times, self.counts.shape[1])
+        self.waiting, self.settled = [], self.read_letters
+        self.odds = stretched(self.counts)
+
+    def learn(self, letters: Letters, times: np.ndarray, rate: float = 0.5) -> None:
+        """Predict the letters of words that occur so many times, then learn from them."""
+        times = times.astype(np.float32)[letters.word][letters.order]
+        totals = [max(1, times[group].sum()) for group in letters.groups]
+        for bit, slots, gates in letters.bits():
+            inputs, p = mixed(self.odds, self.weights, slots, gates)
+            error = (bit.astype(np.float32) - p) * times
+            for (gate, group), total in zip(gates, totals):
+                self.weights[gate] += np.float32(rate / total) * (inputs[:, group] @ error[group])
+        self.waiting.append((letters.counted(), np.tile(times, 2)))
+        self.read_letters += len(times)
+        if self.read_letters - self.settled >= min(SETTLED, self.settled):
+            self.settle()
+
+    def read(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> None:
+        """Learn from words that each stand alone."""
         for low in range(0, len(starts), STRETCH):
-            letters = Letters(data, starts[low : low + STRETCH], stops[low : low + STRETCH])
-            odds = stretched(self.counts)
-            seen: list[list[np.ndarray]] = [[] for _ in ORDERS]
-            for bit, slots, gates in letters.bits():
-                inputs, p = mixed(odds, self.weights, slots, gates)
-                error = bit.astype(np.float32) - p
-                for gate, group in gates:
-                    step = inputs[:, group] @ error[group] / max(1, group.stop - group.start)
-                    self.weights[gate] += np.float32(rate) * step
-                value = bit.astype(np.int64) << SLOT_BITS
-                for own, at in zip(seen, slots):
-                    own.append(value | at)
-            for i, own in enumerate(seen):
-                self.counts[:, i] += np.bincount(np.concatenate(own), minlength=2 << SLOT_BITS).reshape(2, -1)
+            at = slice(low, low + STRETCH)
+            self.learn(Letters(data, starts[at], stops[at]), np.ones(len(starts[at])))
+        self.settle()
+
+    def read_texts(self, words: Words) -> None:
+        """Learn from whole texts: each pair of words where it first stands, as often as it occurs."""
+        pairs = Pairs(words)
+        order = np.argsort(pairs.first)
+        for at in np.split(order, range(STRETCH, len(order), STRETCH)):
+            self.learn(pairs.letters(at), pairs.times[at])
 
 
 class Remembered:
@@ -174,51 +268,41 @@ class Remembered:
         return self.figures[np.searchsorted(self.hashes, hashes)]
 
 
-def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes in order, where each word first stands, and each word's index."""
-    return np.unique(words.hashes, return_index=True, return_inverse=True)
-
-
 def _train_spelling(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The log odds and weights learned from the training words, each once in every task."""
+    """The log odds and weights learned from the whole of all training texts.
+
+    Each task reads its own texts. Counts are added up, and weights averaged by letters read.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller, read, met = Speller(), 0, Remembered()
+        speller = Speller()
         for row in B.block_rows(batches):
             docs = B.unpack(row["docs"])
             words = Words(docs.filter(pc.invert(docs.column("held_out"))).column("text"), lower=True)
-            hashes, first, _ = _distinct(words)
-            new = met.unknown(hashes)
-            met.add(hashes[new], np.zeros(np.count_nonzero(new)))
-            first = first[new]
-            read += len(first)
-            # read in the order of the texts; an empty word at the end closes them
-            first = np.sort(first)
-            speller.read(words.data, np.append(words.starts[first], 0), np.append(words.stops[first], 0))
-        counts = speller.counts.reshape(2, -1)
-        used = np.flatnonzero(counts.any(axis=0))
-        learned = speller.weights.ravel().astype(np.float64) * read
-        slots = np.concatenate([used, -1 - np.arange(len(learned) + 1)])
-        zeros = np.concatenate([counts[0, used], learned, [read]]).astype(np.float32)
-        ones = np.concatenate([counts[1, used], np.zeros(len(learned) + 1)]).astype(np.float32)
-        columns = [pa.array(slots.astype(np.int32)), pa.array(zeros), pa.array(ones)]
-        yield pa.RecordBatch.from_arrays(columns, ["slot", "n0", "n1"])
-
-    found = (
-        blocks.mapInArrow(run, "slot int, n0 float, n1 float")
-        .groupBy("slot")
-        .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-        .toArrow()  # one row for each slot and weight, whatever the corpus
-    )
-    slot = found.column("slot").to_numpy()
-    values = np.stack([found.column(c).to_numpy() for c in ("n0", "n1")])
-    counts = np.zeros((2, len(ORDERS) << SLOT_BITS))
-    counts[:, slot[slot >= 0]] = values[:, slot >= 0]
-    told = np.zeros(GATES * len(ORDERS) + 1)
-    told[-1 - slot[slot < 0]] = values[0, slot < 0]
-    weights = told[:-1] / told[-1] if told[-1] else np.full(len(told) - 1, 0.35)
-    odds = stretched(counts.reshape(2, len(ORDERS), -1))
-    return odds, weights.reshape(GATES, -1).astype(np.float32)
+            speller.read_texts(words)
+        speller.settle()
+        weights = np.append(speller.weights.ravel(), 1).astype(np.float32) * np.float32(speller.read_letters)
+        parts = [*np.split(speller.counts.ravel(), PARTS), weights]
+        packed = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts]
+        sizes = [part.nbytes for part in parts]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(sizes), pa.array(packed)], PART)
+
+    def add(table: pa.Table) -> pa.Table:
+        total = 0.0
+        for size, own in zip(table.column("size").to_pylist(), table.column("sums")):
+            total = total + np.frombuffer(pa.decompress(own.as_py(), size, "zstd"), np.float32).astype(np.float64)
+        summed = pa.array([total.astype(np.float32).tobytes()])
+        return pa.table([table.column("part")[:1], pa.array([4 * len(total)]), summed], PART)
+
+    schema = "part int, size long, sums binary"
+    # the tables have one size, whatever the corpus
+    found = blocks.mapInArrow(run, schema).groupBy("part").applyInArrow(add, schema).collect()
+    sums = [np.frombuffer(r["sums"], np.float32) for r in sorted(found, key=lambda r: r["part"])]
+    fresh = Speller()
+    if not sums or not sums[-1][-1]:
+        return fresh.odds, fresh.weights
+    odds = stretched(np.concatenate(sums[:-1]).reshape(fresh.counts.shape))
+    return odds, (sums[-1][:-1] / sums[-1][-1]).reshape(fresh.weights.shape)
 
 
 def kinds(words: Words) -> np.ndarray:
@@ -368,29 +452,26 @@ def score_documents(docs: DataFrame) -> DataFrame:
         for row in B.block_rows(batches):
             table = B.unpack(row["docs"])
             words = Words(table.column("text"), lower=True)
-            hashes, first, index = _distinct(words)
+            _, index = np.unique(words.hashes, return_inverse=True)
             known, own = _own_counts(words, table.column("held_out"))
             totals = _answers(known, own)
             told, answers = B.read_answers(row["answers"])
             totals[np.searchsorted(known, told)] = answers
-            # the end of a text is spelled as an empty word
-            hashes = np.append(hashes, END)
-            starts, stops = np.append(words.starts[first], 0), np.append(words.stops[first], 0)
+            pairs = Pairs(words)
             if len(remembered.hashes) > REMEMBERED:
                 remembered.forget()
-            new = np.flatnonzero(remembered.unknown(hashes))
-            for own in np.split(new, range(SPELLED, len(new), SPELLED)):
-                letters = Letters(words.data, starts[own], stops[own])
-                remembered.add(hashes[own], spelled(letters, odds, weights))
-            spell = 10.0 ** remembered.of(hashes)
+            new = np.flatnonzero(remembered.unknown(pairs.hashes))
+            for at in np.split(new, range(STRETCH, len(new), STRETCH)):
+                remembered.add(pairs.hashes[at], spelled(pairs.letters(at), odds, weights))
+            spell = remembered.of(pairs.hashes)[pairs.index]
 
             # the tokens of all texts, each text closed by its end
             ends = words.bounds[1:]
-            tokens = np.insert(index, ends, len(first))
+            tokens = np.insert(index, ends, len(index))
             bounds = words.bounds + np.arange(len(words.bounds))
             doc = np.repeat(np.arange(table.num_rows), np.diff(bounds))
             place = np.arange(len(tokens)) - bounds[doc]
-            same = doc * (len(first) + 1) + tokens
+            same = doc * (len(index) + 1) + tokens
             order = np.argsort(same, kind="stable")
             begins = np.flatnonzero(np.diff(same[order], prepend=-1))
             earlier = np.empty(len(tokens), np.int64)
@@ -404,8 +485,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
             corpus = c / max(1, n)
             kind = np.where(place < OPENING, corpus, in_kind / np.maximum(1, of_kind)[doc])
             text = np.where(place == 0, corpus, earlier / np.maximum(1, place))
-            models = np.stack([corpus, kind, text, spell[tokens]])
-            scores = adaptive_score(models, bounds)
+            # a long word that only its letters predict may be less probable than a double can tell
+            lift = np.where(corpus + kind + text > 0, 0, np.maximum(0, -200 - spell))
+            models = np.stack([corpus, kind, text, 10.0 ** (spell + lift)])
+            scores = adaptive_score(models, bounds) - np.add.reduceat(lift, bounds[:-1])
             base = np.add.reduceat(np.log10((c + 0.5) / (n + 0.5 * (v + 1))), bounds[:-1])
             size = np.maximum(1, np.diff(words.offsets))
             yield pa.RecordBatch.from_arrays(

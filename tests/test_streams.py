@@ -204,3 +204,17 @@ def test_upserted_tables_keep_one_row_per_key(spark, tmp_path):
             upsert_batch(spark.createDataFrame(rows, schema), i, path, ["k"], F.col("at"), buckets=3)
     found = sorted(tuple(r) for r in read_upserted(spark, path, schema).collect())
     assert found == [("", 1, 1), ("a", 5, 1), ("b", 3, 4), ("c", 1, 2)]
+
+
+def test_history_join_stream_keeps_its_rows_in_tables(spark):
+    """A row meets those of all earlier runs, without a join state that is searched row by row."""
+    tags, visits = tempfile.mkdtemp(prefix="tags-"), tempfile.mkdtemp(prefix="visits-")
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="job-"))
+    for i in range(2):
+        spark.createDataFrame([(1, f"t{i}"), (1, f"t{i}")], "station_no long, tag string").write.mode("append").parquet(tags)
+        visit = spark.createDataFrame([(1, f"c{i}", i), (2, "c", i)], "station_no long, crew string, visits int")
+        visit.write.mode("append").parquet(visits)
+        jobs.history_join_stream(spark, tags, visits, paths, salts=4)
+    found = sorted((r.tag, r.crew) for r in jobs.history_pairs(spark, paths).collect())
+    assert found == sorted([(f"t{i}", f"c{j}") for i in range(2) for j in range(2)] * 2)
+    assert not os.path.exists(os.path.join(paths.checkpoint, "state"))

@@ -88,3 +88,9 @@ def test_written_steps_leave_no_shuffle_files(spark):
     assert not _shuffle_files(spark) - before
     assert spark.conf.get(SHUFFLE_CLEANUP) == setting
     assert cut.count() == 1000
+
+
+def test_sliding_arrival_windows_do_not_copy_readings(spark, sf001):
+    """A reading copied into all its windows at once makes a task hold that many more groups."""
+    plan = processing_windows.sliding_processing_counts(spark, sf001)._jdf.queryExecution().toString()
+    assert "Expand" not in plan

@@ -13,6 +13,7 @@ Sessions and count windows depend on arrival order inside a key and are built on
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,6 +59,26 @@ def window_aggregate(
     return grouped.select(*keys, *bounds, *rest)
 
 
+def window_aggregate_by_offset(
+    df: DataFrame, keys: Sequence[str], time_col: str, size_s: int, aggs: Sequence[Column], slide_s: int
+) -> DataFrame:
+    """The rows of :func:`window_aggregate` for sliding windows, where most groups are small.
+
+    Windows that don't overlap are grouped together, one set for each offset of the slide. So no
+    row is copied into all its windows at once, which would multiply the groups that a
+    task holds. ``df`` is read once for each offset, so it should be cheap to read.
+    """
+    if size_s % slide_s:
+        return window_aggregate(df, keys, time_col, size_s, aggs, slide_s)
+    sets = []
+    for offset in range(0, size_s, slide_s):
+        window = F.window(F.col(time_col), interval(size_s), interval(size_s), interval(offset))
+        sets.append(df.groupBy(*keys, window.alias("w")).agg(*aggs))
+    grouped = reduce(DataFrame.unionByName, sets)
+    rest = [c for c in grouped.columns if c not in (*keys, "w")]
+    return grouped.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *rest)
+
+
 def window_reduce(
     df: DataFrame,
     keys: Sequence[str],

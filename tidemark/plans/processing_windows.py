@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.windows import sessions, window_aggregate, window_contents, window_reduce
+from tidemark.operators.windows import (
+    sessions,
+    window_aggregate,
+    window_aggregate_by_offset,
+    window_contents,
+    window_reduce,
+)
 from tidemark.plans.common import VALID_GAUGE_LINES_SQL, parsed_gauge_lines, readings
 
 WINDOW_S = 10
@@ -39,7 +45,7 @@ def processing_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_processing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per gauge in 10 s arrival-time windows sliding every 2 s."""
-    return window_aggregate(
+    return window_aggregate_by_offset(
         readings(spark, data_dir), ["sensor_id"], "arrived_at", WINDOW_S,
         [F.count(F.lit(1)).alias("n")], slide_s=2,
     )

@@ -11,8 +11,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from tidemark.llm import scoring
 from tidemark.llm.hashing import Words
 from tidemark.llm.scoring import Letters, Pairs, Speller, mixed, score_documents, spelled, stretched
+from tidemark.operators.scan import BATCH_BYTES, cut_lineage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -89,3 +91,25 @@ def test_word_no_double_can_tell_the_probability_of(spark):
     rows = [(1, "a b a b", False), (2, "a " + "xyzq" * 500, True)]
     found = score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
     assert all(math.isfinite(r.score) for r in found)
+
+
+def test_texts_are_scored_a_stretch_at_a_time(monkeypatch):
+    monkeypatch.setattr(scoring, "SCORED_BYTES", 10)
+    texts = ["four", None, "", "seven 7", "much longer than a stretch", "x", "y"]
+    table = pa.table({"text": texts})
+    parts = [part.column("text").to_pylist() for part in scoring.stretches_of_texts(table)]
+    assert sum(parts, []) == texts
+    assert len(parts) > 2 and all(sum(len(t or "") for t in part[1:]) < 10 for part in parts)
+    assert list(scoring.stretches_of_texts(table.slice(0, 0))) == []
+
+
+def test_large_rows_go_to_python_a_few_at_a_time(spark):
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    rows = spark.range(40, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    before = spark.conf.get(BATCH_BYTES)
+    sizes = [r.n for r in cut_lineage(rows.mapInArrow(count, "n long"), batch_bytes=1 << 20).collect()]
+    assert sum(sizes) == 40 and max(sizes) < 20
+    assert spark.conf.get(BATCH_BYTES) == before

@@ -32,6 +32,8 @@ WORD = np.uint64(0xFFFFFFFFFFFF0000)
 SHARE = 0xFFFF
 #: Bytes of text in a block; scoring holds several figures for each word.
 BLOCK_BYTES = 2 << 20
+#: Bytes of text scored at a time, after a first document of any length.
+SCORED_BYTES = 1 << 19
 #: The first words of a text, of which the commonest tells its kind.
 OPENING = 16
 #: Each predictor keeps 16 counts, one for each value of half a letter, by a hash of its context.
@@ -173,9 +175,17 @@ def stretched(counts: np.ndarray) -> np.ndarray:
 
 def mixed(odds: np.ndarray, weights: np.ndarray, slots: list[np.ndarray], gates: list[tuple[int, slice]]):
     """The predictors' log odds, and the probability of a 1 that the gates' weights give."""
-    inputs = np.stack([table.take(at, mode="clip") for table, at in zip(odds, slots)])
-    total = np.concatenate([weights[gate] @ inputs[:, group] for gate, group in gates])
-    return inputs, 1 / (1 + np.exp(-np.clip(total, -15, 15)))
+    inputs = np.empty((len(odds), len(slots[0])), odds.dtype)
+    for table, at, own in zip(odds, slots, inputs):
+        table.take(at, mode="clip", out=own)
+    chance = np.empty(inputs.shape[1], odds.dtype)
+    for gate, group in gates:
+        np.matmul(weights[gate], inputs[:, group], out=chance[group])
+    np.clip(chance, -15, 15, out=chance)
+    np.negative(chance, out=chance)
+    np.exp(chance, out=chance)
+    chance += 1
+    return inputs, np.reciprocal(chance, out=chance)
 
 
 def spelled(letters: Letters, odds: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -258,10 +268,9 @@ class Remembered:
         return self.hashes[at] != hashes
 
     def add(self, hashes: np.ndarray, figures: np.ndarray) -> None:
-        """Remember new, distinct hashes."""
-        hashes = np.concatenate([self.hashes, hashes])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.figures = hashes[order], np.concatenate([self.figures, figures])[order]
+        """Remember new, distinct hashes in order."""
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.figures = np.insert(self.hashes, at, hashes), np.insert(self.figures, at, figures)
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """The figures of hashes that are all known."""
@@ -423,6 +432,15 @@ def adaptive_score(models: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return score
 
 
+def stretches_of_texts(table: pa.Table) -> Iterator[pa.Table]:
+    """All rows in order, about ``SCORED_BYTES`` of text at a time."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(table.column("text")), 0).to_numpy().astype(np.int64))
+    cuts = np.flatnonzero(np.diff(ends // SCORED_BYTES, prepend=0))
+    for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), table.num_rows]):
+        if low < high:
+            yield table.slice(low, high - low)
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Score every text with a model of the texts whose ``held_out`` is false.
 
@@ -451,61 +469,69 @@ def score_documents(docs: DataFrame) -> DataFrame:
         remembered = Remembered()
         for row in B.block_rows(batches):
             table = B.unpack(row["docs"])
-            words = Words(table.column("text"), lower=True)
-            _, index = np.unique(words.hashes, return_inverse=True)
-            known, own = _own_counts(words, table.column("held_out"))
+            known, own = _own_counts(Words(table.column("text"), lower=True), table.column("held_out"))
             totals = _answers(known, own)
             told, answers = B.read_answers(row["answers"])
             totals[np.searchsorted(known, told)] = answers
-            pairs = Pairs(words)
-            if len(remembered.hashes) > REMEMBERED:
-                remembered.forget()
-            new = np.flatnonzero(remembered.unknown(pairs.hashes))
-            for at in np.split(new, range(STRETCH, len(new), STRETCH)):
-                remembered.add(pairs.hashes[at], spelled(pairs.letters(at), odds, weights))
-            spell = remembered.of(pairs.hashes)[pairs.index]
-
-            # the tokens of all texts, each text closed by its end
-            ends = words.bounds[1:]
-            tokens = np.insert(index, ends, len(index))
-            bounds = words.bounds + np.arange(len(words.bounds))
-            doc = np.repeat(np.arange(table.num_rows), np.diff(bounds))
-            place = np.arange(len(tokens)) - bounds[doc]
-            same = doc * (len(index) + 1) + tokens
-            order = np.argsort(same, kind="stable")
-            begins = np.flatnonzero(np.diff(same[order], prepend=-1))
-            earlier = np.empty(len(tokens), np.int64)
-            earlier[order] = np.arange(len(tokens)) - np.repeat(begins, np.diff(np.append(begins, len(tokens))))
-
-            kind = kinds(words)
-            c, in_kind = _counts(_keys(np.insert(words.hashes, ends, END), kind[doc]), known, totals)
-            _, of_kind = _counts(_keys(np.full(len(kind), EVERY), kind), known, totals)
-
-            # a model that knows nothing yet says what the corpus says
-            corpus = c / max(1, n)
-            kind = np.where(place < OPENING, corpus, in_kind / np.maximum(1, of_kind)[doc])
-            text = np.where(place == 0, corpus, earlier / np.maximum(1, place))
-            # a long word that only its letters predict may be less probable than a double can tell
-            lift = np.where(corpus + kind + text > 0, 0, np.maximum(0, -200 - spell))
-            models = np.stack([corpus, kind, text, 10.0 ** (spell + lift)])
-            scores = adaptive_score(models, bounds) - np.add.reduceat(lift, bounds[:-1])
-            base = np.add.reduceat(np.log10((c + 0.5) / (n + 0.5 * (v + 1))), bounds[:-1])
-            size = np.maximum(1, np.diff(words.offsets))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    table.column("doc_id").combine_chunks(),
-                    table.column("held_out").combine_chunks(),
-                    pa.array(np.diff(bounds), pa.int64()),
-                    pa.array(np.add.reduceat((c > 0).astype(np.int64), bounds[:-1])),
-                    pa.array(np.full(table.num_rows, n), pa.int64()),
-                    pa.array(base),
-                    pa.array(scores),
-                    pa.array(-scores * np.log2(10) / size),
-                ],
-                [f.split()[0] for f in SCHEMA.split(", ")],
-            )
-
-    return B.with_answers(packed.rows, answers).mapInArrow(score, SCHEMA)
+            for part in stretches_of_texts(table):
+                yield scored(part, remembered, known, totals)
+
+    def scored(table: pa.Table, remembered: Remembered, known: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+        words = Words(table.column("text"), lower=True)
+        _, index = np.unique(words.hashes, return_inverse=True)
+        pairs = Pairs(words)
+        if len(remembered.hashes) > REMEMBERED:
+            remembered.forget()
+        new = np.flatnonzero(remembered.unknown(pairs.hashes))
+        figures = np.empty(len(new))
+        for at in np.split(np.arange(len(new)), range(STRETCH, len(new), STRETCH)):
+            figures[at] = spelled(pairs.letters(new[at]), odds, weights)
+        remembered.add(pairs.hashes[new], figures)
+        spell = remembered.of(pairs.hashes)[pairs.index]
+
+        # the tokens of all texts, each text closed by its end
+        ends = words.bounds[1:]
+        tokens = np.insert(index, ends, len(index))
+        bounds = words.bounds + np.arange(len(words.bounds))
+        doc = np.repeat(np.arange(table.num_rows), np.diff(bounds))
+        place = np.arange(len(tokens)) - bounds[doc]
+        same = doc * (len(index) + 1) + tokens
+        order = np.argsort(same, kind="stable")
+        begins = np.flatnonzero(np.diff(same[order], prepend=-1))
+        earlier = np.empty(len(tokens), np.int64)
+        earlier[order] = np.arange(len(tokens)) - np.repeat(begins, np.diff(np.append(begins, len(tokens))))
+
+        kind = kinds(words)
+        c, in_kind = _counts(_keys(np.insert(words.hashes, ends, END), kind[doc]), known, totals)
+        _, of_kind = _counts(_keys(np.full(len(kind), EVERY), kind), known, totals)
+
+        # a model that knows nothing yet says what the corpus says
+        corpus = c / max(1, n)
+        kind = np.where(place < OPENING, corpus, in_kind / np.maximum(1, of_kind)[doc])
+        text = np.where(place == 0, corpus, earlier / np.maximum(1, place))
+        # a long word that only its letters predict may be less probable than a double can tell
+        lift = np.where(corpus + kind + text > 0, 0, np.maximum(0, -200 - spell))
+        models = np.stack([corpus, kind, text, 10.0 ** (spell + lift)])
+        scores = adaptive_score(models, bounds) - np.add.reduceat(lift, bounds[:-1])
+        base = np.add.reduceat(np.log10((c + 0.5) / (n + 0.5 * (v + 1))), bounds[:-1])
+        size = np.maximum(1, np.diff(words.offsets))
+        return pa.RecordBatch.from_arrays(
+            [
+                table.column("doc_id").combine_chunks(),
+                table.column("held_out").combine_chunks(),
+                pa.array(np.diff(bounds), pa.int64()),
+                pa.array(np.add.reduceat((c > 0).astype(np.int64), bounds[:-1])),
+                pa.array(np.full(table.num_rows, n), pa.int64()),
+                pa.array(base),
+                pa.array(scores),
+                pa.array(-scores * np.log2(10) / size),
+            ],
+            [f.split()[0] for f in SCHEMA.split(", ")],
+        )
+
+    # blocks are large rows, so few of them go to Python at a time
+    scores = B.with_answers(packed.rows, answers).mapInArrow(score, SCHEMA)
+    return cut_lineage(scores, "scores", batch_bytes=BLOCK_BYTES)
 
 
 SCHEMA = (

@@ -44,6 +44,17 @@ def test_pairs_of_a_busy_key_are_spread(spark, hot_side):
     assert len(made) >= 12 and max(r["count"] for r in made) <= 2500
 
 
+def test_rows_are_shuffled_once(spark):
+    """The busy keys are known before the rows move, so their join needs no shuffle of its own."""
+    left = spark.createDataFrame([("a", 1, 5), (None, 2, 5)], "sensor_id string, l int, lt int")
+    right = spark.createDataFrame([("a", 3, 6), ("a", 3, 6), (None, 4, 5)], "sensor_id string, r int, rt int")
+    for split in (1, 1_000_000):
+        joined = interval_join(left, right, "sensor_id", "lt", "rt", -2, 2, pairs_per_task=split)
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert [tuple(r) for r in joined.collect()] == [("a", 1, 5, 3, 6)] * 2
+        assert interval_join(left.limit(0), right, "sensor_id", "lt", "rt", -2, 2, pairs_per_task=split).count() == 0
+
+
 def test_history_join_with_salting_matches_brute_force(spark):
     tags = spark.createDataFrame(TAGS, "station_no bigint, tag string")
     visits = spark.createDataFrame(VISITS, "station_no bigint, crew string, visits int")

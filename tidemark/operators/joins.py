@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import tumbling_start_seconds
-from tidemark.operators.scan import MAX, prefix_scan
+from tidemark.operators.scan import MAX, cut_lineage, prefix_scan
 
 
 #: Pairs of one key that one join task should make at most.
@@ -61,7 +61,9 @@ def split_join(
     (``_l.*``, ``_r.*``) for the caller to select from.
     """
     keys = list(keys)
-    busy = split_keys(left, right, keys, pairs_per_task)
+    # Written, so that the pairs are counted once for both sides. Spark then also knows how many keys there are
+    # before it plans the join, and needn't shuffle the rows for a few.
+    busy = cut_lineage(split_keys(left, right, keys, pairs_per_task), "busy-keys")
     across, down = F.coalesce(F.col("_across"), F.lit(1)), F.coalesce(F.col("_down"), F.lit(1))
 
     def cells(side: DataFrame, own: Column, own_name: str, other: Column, other_name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import compare
 from tidemark.operators import scan
@@ -31,6 +32,33 @@ def test_busy_gauges_in_chunks(spark, data_root, monkeypatch, job, sql):
     assert ok, message
 
 
+def _busy_and_quiet(spark):
+    """Gauges with null and repeated names, and long pauses; "b" has one high level early on."""
+    rows = [(i, "a" if i % 3 else None, i * 7 % 40, i * 2 + i // 50 * 9) for i in range(300)]
+    rows += [(1000 + i, "b", 30 if i == 5 else 1, i * 4 if i < 90 else i * 4 + 1) for i in range(100)]
+    rows += [(2000 + i, "c", 20 - i, i) for i in range(4)]
+    readings = spark.createDataFrame(rows, "seq bigint, sensor_id string, vc int, t int")
+    return readings.unionByName(readings.where("seq IN (7, 1005, 2001)")).withColumn("at", F.timestamp_seconds("t"))
+
+
+def _top3(df):
+    return rolling.running_top_k(df, ["sensor_id"], "seq", "vc", 3).select("seq", "sensor_id", "top")
+
+
+@pytest.mark.parametrize("job", [_top3])
+def test_chunks_start_where_the_ones_before_end(spark, monkeypatch, job):
+    """Rows of busy gauges move once and aren't written in between, and nothing is lost at the edges of chunks."""
+    readings = _busy_and_quiet(spark)
+    whole = job(readings).collect()
+    monkeypatch.setattr(scan, "ROWS_PER_CHUNK", 50)
+    written = []
+    monkeypatch.setattr(scan, "cut_lineage", lambda df, *_: written.append(df) or df)
+    cut = job(readings)
+    assert sorted(map(repr, cut.collect())) == sorted(map(repr, whole))
+    assert not written
+    assert job(readings.limit(0)).count() == 0
+
+
 def test_scans_in_a_row_share_one_shuffle(spark, data_root):
     df = spark.read.parquet(os.path.join(data_root, "sf0.001", "gauge_readings.parquet"))
     top = rolling.running_top_k(df.where("vc IS NOT NULL"), ["sensor_id"], "seq", "vc", 3)

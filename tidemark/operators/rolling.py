running_top3: rows of busy gauges are shuffled once and not written in between

Symptom: as soon as one gauge had over a million readings, all readings were shuffled three times and written twice, so cost grew faster than the data.
Evidence: from 2.7 to 27.4 million readings, shuffle grew from 35 to 1701 MB; each of the three scans joined chunk totals onto all rows, and tables were written between scans.
Fix: a chunk of a busy gauge now begins with the three highest levels before it, so the scans run inside chunks and share one shuffle.
Effect: at 1 GB of input CPU 468 -> 320 s, shuffle 1.57 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.71 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 405 -> 235 MB; at 6 GB of input CPU 1800 -> 930 s, shuffle 9.44 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 4.27 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 470 -> 325 s, shuffle 1.61 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.70 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 405 -> 235 MB.

@@ -5,8 +5,10 @@ has no order of its own). Sums, maxima, "first row" and "row holding the maximum
 are associative, so they run on the chunked scan of :mod:`tidemark.operators.scan`
 and a hot key is split across tasks. The running top-k uses k chained running
 maxima (each a scan), which is linear per key instead of the quadratic cumulative
-list. The running histogram carries the histogram of earlier chunks into each
-chunk and finishes inside the chunk with a small fold over its sorted rows.
+list. A chunk of a hot key starts with the k largest values before it, so these
+scans run inside chunks. The running histogram carries the histogram of earlier
+chunks into each chunk and finishes inside the chunk with a small fold over its
+sorted rows.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,10 +24,15 @@ from tidemark.operators.scan import (
     CHUNK,
     MAX,
     MIN,
+    OWN,
     SUM,
+    UNCUT,
+    WHOLE,
     add_key_chunks,
     between_scans,
     prefix_scan,
+    start_chunks,
+    whole_keys,
 )
 
 #: Histograms held in memory at a time while a chunk is folded.
@@ -95,7 +102,10 @@ def running_top_k(
     "before" value is the same running maximum with the row left out. So the
     list takes ``k`` hot-key-safe scans, each computing both frames at once.
     """
-    cur = df if CHUNK in df.columns else add_key_chunks(df, keys, order_col)
+    cur = df if whole_keys(df) == list(keys) else add_key_chunks(df.drop(CHUNK), keys, order_col)
+    if whole_keys(cur) != list(keys):
+        started = start_chunks(cur, keys, _largest_before_chunks(cur, keys, order_col, value_col, k))
+        return running_top_k(started, [*keys, CHUNK], order_col, value_col, k).where(OWN).drop(OWN)
     v = F.col(value_col)
     names = []
     cand = v
@@ -113,6 +123,21 @@ def running_top_k(
     return cur.withColumn("top", top).drop(*names, *[f"_b{j}" for j in range(1, k)])
 
 
+def _largest_before_chunks(
+    df: DataFrame, keys: Sequence[str], order_col: str, value_col: str, k: int
+) -> DataFrame:
+    """For each chunk of a busy key, the ``k`` largest values of its earlier chunks, one a row."""
+    by_value = Window.partitionBy(*keys, CHUNK).orderBy(F.desc(value_col))
+    busy = df.where(F.col(CHUNK) != F.lit(UNCUT)).select(*keys, CHUNK, order_col, value_col)
+    largest = busy.withColumn("_place", F.row_number().over(by_value)).where(F.col("_place") <= F.lit(k))
+    so_far = running_top_k(largest.withMetadata(CHUNK, {WHOLE: list(keys)}), keys, CHUNK, value_col, k)
+    # a list only grows with its key's rows, so a chunk's largest list is its last
+    ends = so_far.groupBy(*keys, CHUNK).agg(F.max("top").alias("top"), F.max(order_col).alias(order_col))
+    following = F.lead(CHUNK).over(Window.partitionBy(*keys).orderBy(CHUNK))
+    starts = ends.withColumn("_next", following).where(F.col("_next").isNotNull())
+    return starts.select(*keys, F.col("_next").alias(CHUNK), order_col, F.explode("top").alias(value_col))
+
+
 def running_histogram(
     df: DataFrame,
     keys: Sequence[str],

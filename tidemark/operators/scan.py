@@ -44,6 +44,12 @@ ROWS_PER_CHUNK = 1_000_000
 #: Marks a ``_chunk`` column under which these keys have one chunk each.
 WHOLE = "whole_keys"
 
+#: The ``_chunk`` of keys that stay whole; those of other keys are higher.
+UNCUT = 0
+
+#: Tells a chunk's own rows from those put before them by :func:`start_chunks`.
+OWN = "_own"
+
 #: Whether Spark removes a query's shuffle files when the query ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -104,7 +110,7 @@ def add_key_chunks(
     rows_per_chunk: int | None = None,
 ) -> DataFrame:
     """Add ``_chunk`` for a scan per key: range buckets of ``order_col`` for
-    keys with more than ``rows_per_chunk`` rows, 0 for every other key."""
+    keys with more than ``rows_per_chunk`` rows, ``UNCUT`` for every other key."""
     keys = list(keys)
     if not keys:
         return add_chunks(df, order_col, chunks)
@@ -115,14 +121,15 @@ def add_key_chunks(
     hot_keys = busy.orderBy(F.desc("_rows")).limit(most).select(*keys)
     found = hot_keys.collect()
     if not found:
-        return df.select("*", F.lit(0).alias(CHUNK, metadata={WHOLE: keys}))
+        return df.select("*", F.lit(UNCUT).alias(CHUNK, metadata={WHOLE: keys}))
     names = [f"_hk{i}" for i in range(len(keys))]
     hot = df.sparkSession.createDataFrame(found, hot_keys.schema).toDF(*names).withColumn("_hot", F.lit(True))
     cond = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]
     marked = df.join(F.broadcast(hot), on=cond, how="left").drop(*names)
     splits = chunk_splits(marked.where("_hot"), order_col, most)
     chunked = add_chunks(marked, order_col, splits=splits)
-    return chunked.withColumn(CHUNK, F.when(F.col("_hot"), F.col(CHUNK)).otherwise(F.lit(0))).drop("_hot")
+    chunk = F.when(F.col("_hot"), F.col(CHUNK) + F.lit(UNCUT + 1)).otherwise(F.lit(UNCUT))
+    return chunked.withColumn(CHUNK, chunk).drop("_hot")
 
 
 def whole_keys(df: DataFrame) -> list[str] | None:
@@ -138,6 +145,17 @@ def between_scans(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df if whole_keys(df) == list(keys) else cut_lineage(df)
 
 
+def start_chunks(df: DataFrame, keys: Sequence[str], starts: DataFrame) -> DataFrame:
+    """``df`` with the rows of ``starts`` added, for scans that run inside each ``(key, chunk)``.
+
+    The rows of ``starts`` stand for all earlier chunks of their key: they have an order before the
+    chunk's own rows, and scans over both give what scans over the whole key would. So each chunk is
+    a whole key to the scans that follow, and they share one shuffle. ``_own`` is false for added rows.
+    """
+    both = df.withColumn(OWN, F.lit(True)).unionByName(starts.withColumn(OWN, F.lit(False)), allowMissingColumns=True)
+    return both.withMetadata(CHUNK, {WHOLE: [*keys, CHUNK]})
+
+
 def _surrogate_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Non-null stand-ins for the keys, so equi-joins keep null-keyed rows."""
     names = []

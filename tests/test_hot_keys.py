@@ -45,7 +45,11 @@ def _top3(df):
     return rolling.running_top_k(df, ["sensor_id"], "seq", "vc", 3).select("seq", "sensor_id", "top")
 
 
-@pytest.mark.parametrize("job", [_top3])
+def _stored(df):
+    return keyed_state.ttl_values(df, ["sensor_id"], "seq", "at", "vc", 10, 5).select("seq", "sensor_id", "stored")
+
+
+@pytest.mark.parametrize("job", [_top3, _stored])
 def test_chunks_start_where_the_ones_before_end(spark, monkeypatch, job):
     """Rows of busy gauges move once and aren't written in between, and nothing is lost at the edges of chunks."""
     readings = _busy_and_quiet(spark)

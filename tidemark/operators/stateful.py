ttl_last_value: rows of busy gauges are shuffled once and not written in between

Symptom: as soon as one gauge had over a million readings, all readings were shuffled twice and written once, so cost grew faster than the data.
Evidence: from 2.7 to 27.4 million readings, shuffle grew from 94 to 1950 MB; both scans joined chunk totals onto all rows, and a table was written between them.
Fix: a chunk of a busy gauge now begins with the reading before it and the value stored by then, so both scans run inside chunks and share one shuffle. Only busy gauges' readings are shuffled once more to find those values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 478 -> 306 s, shuffle 1.91 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 0.93 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 371 -> 302 MB; at 6 GB of input CPU 1752 -> 951 s, shuffle 11.46 -> 5.90 GB, spill 2.28 -> 0.00 GB, read 9.84 -> 5.57 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 940 -> 302 MB; with hot keys, at 1 GB of input CPU 464 -> 333 s, shuffle 1.89 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 0.92 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 371 -> 302 MB.

@@ -18,10 +18,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import MAX, MIN, between_scans, prefix_scan, previous_row
+from tidemark.operators.scan import (
+    CHUNK,
+    MAX,
+    MIN,
+    OWN,
+    UNCUT,
+    WHOLE,
+    add_key_chunks,
+    between_scans,
+    prefix_scan,
+    previous_row,
+    start_chunks,
+    whole_keys,
+)
 
 
 def jump_alerts(
@@ -62,6 +75,7 @@ def ttl_values(
     than the TTL. Read-and-write TTL: every row touches a live value, so a value
     survives exactly until a gap of at least the TTL between consecutive rows
     of the key; the stored value is the last write since the latest such gap.
+    A chunk of a busy key starts with the row before it and the value stored by then.
     """
     ttl_us = int(round(ttl_s * 1_000_000))
     t = F.unix_micros(F.col(time_col))
@@ -74,7 +88,13 @@ def ttl_values(
         alive = (t - F.col("_w.t")) < F.lit(ttl_us)
         return out.withColumn("stored", F.when(alive, F.col("_w.v"))).drop("_w")
 
-    with_prev = previous_row(df.withColumn("_t", t), keys, [order_col], ["_t"])
+    cur = df if whole_keys(df) == list(keys) else add_key_chunks(df.drop(CHUNK), keys, order_col)
+    if whole_keys(cur) != list(keys):
+        started = start_chunks(cur, keys, _stored_before_chunks(cur, keys, order_col, time_col, value_col, write, ttl_us))
+        out = ttl_values(started, [*keys, CHUNK], order_col, time_col, value_col, threshold, ttl_s)
+        return out.where(OWN).drop(OWN)
+
+    with_prev = previous_row(cur.withColumn("_t", t), keys, [order_col], ["_t"])
     gap = F.col("prev_row").isNull() | ((F.col("_t") - F.col("prev__t")) >= F.lit(ttl_us))
     marked = with_prev.withColumn("_break", F.when(gap, F.col(order_col))).drop("prev_row", "prev__t")
     marked = between_scans(marked, keys)
@@ -88,6 +108,40 @@ def ttl_values(
     return out.withColumn("stored", F.when(alive, F.col("_w.v"))).drop("_w", "_since", "_break", "_t")
 
 
+def _stored_before_chunks(
+    df: DataFrame, keys: Sequence[str], order_col: str, time_col: str, value_col: str, write: Column, ttl_us: int
+) -> DataFrame:
+    """For each chunk of a busy key, the row before it, with the value that was stored after that row."""
+    inside = [*keys, CHUNK]
+    busy = df.where(F.col(CHUNK) != F.lit(UNCUT)).select(*inside, order_col, time_col, value_col)
+    rows = previous_row(busy.withMetadata(CHUNK, {WHOLE: inside}), inside, [order_col], [time_col])
+    row = F.struct(order_col, time_col)
+
+    def pause(time: Column, before: Column) -> Column:
+        return F.unix_micros(time) - F.unix_micros(before) >= F.lit(ttl_us)
+
+    ends = rows.groupBy(*inside).agg(
+        F.min(row).alias("first"),
+        F.max(row).alias("last"),
+        F.max(write).alias("written"),
+        F.max(F.when(pause(F.col(time_col), F.col(f"prev_{time_col}")), F.col(order_col))).alias("since"),
+    )
+    by_chunk = Window.partitionBy(*keys).orderBy(CHUNK)
+    so_far = by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    between = pause(F.col(f"first.{time_col}"), F.lag(f"last.{time_col}").over(by_chunk))
+    ends = ends.withColumn("since", F.greatest("since", F.when(between, F.col(f"first.{order_col}"))))
+    ends = ends.select(
+        *keys,
+        F.lead(CHUNK).over(by_chunk).alias(CHUNK),
+        "last.*",
+        F.max("written").over(so_far).alias("written"),
+        F.max("since").over(so_far).alias("since"),
+    )
+    alive = F.col("since").isNull() | (F.col("written.o") >= F.col("since"))
+    starts = ends.where(F.col(CHUNK).isNotNull())
+    return starts.select(*keys, CHUNK, order_col, time_col, F.when(alive, F.col("written.v")).alias(value_col))
+
+
 def event_deadlines(
     df: DataFrame,
     keys: Sequence[str],
